@@ -1,0 +1,179 @@
+"""A hidden Markov model of expanded visits: which field follows which, and what each field's values look like.
+
+Fields are wide names with the hit position folded away. The model is counted from well-formed rows, and then
+names the values of a row whose header is unknown.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from visitloom.concurrency import run_together
+from visitloom.functions.binding import let, once
+from visitloom.functions.text import tidy
+from visitloom.functions.wide_names import field_name, hit_index
+from visitloom.operators.expansion import NESTED_COLUMNS
+from visitloom.storage import checkpoint
+
+# What a tidied value can look like; the first pattern that matches all of it counts.
+_SHAPES = (
+    r"[0-9]{1,2}(\.0)?",
+    r"[0-9]{3,7}(\.0)?",
+    r"[0-9]{8}|[0-9]{1,4}[-/][0-9]{1,2}[-/][0-9].*",
+    r"[0-9]+",
+    r"[-+]?[0-9]*\.?[0-9]+",
+    r"[0-9.]+",
+    r"(?i)true|false",
+    r"/.*",
+    r"\{.*",
+    r"\[.*",
+    r"\p{L}+[0-9]+",
+    r"\S+\.\S+",
+    r"\S+",
+    r".*",
+)
+
+# The model's size is bounded by these two numbers. Rarer values are known by their shape only.
+_VOCABULARY = 2000
+_MAX_FIELDS = 2000
+
+# A shape that less than this share of a field's values has contradicts the field.
+_RARE_SHAPE = 0.002
+
+# The log probability that a value stands under its own name but is damaged.
+_DAMAGE = np.log(1e-4)
+
+
+@dataclass(frozen=True)
+class FieldModel:
+    """Log probabilities: `emission[field, symbol]` and `transition[field, next]`, whose last row is the start.
+
+    Symbols are the shapes followed by the `words`.
+    """
+
+    fields: list[str]
+    words: list[int]
+    emission: np.ndarray
+    transition: np.ndarray
+    usual_shapes: list[str]
+
+    def contradictions(self, cells: Column) -> Column:
+        """How many of the described cells look unlike the values of the column they stand under."""
+
+        def contradicts(cell: Column) -> Column:
+            return cell["field"].isin(self.fields) & ~F.concat_ws(":", cell["shape"], cell["field"]).isin(self.usual_shapes)
+
+        return F.array_size(F.filter(cells, contradicts))
+
+    def infer(self, rows: DataFrame) -> DataFrame:
+        """Add `inferred`: the likeliest field of each cell (Viterbi); null if the header explains the row as well."""
+        fields, emission, transition, damage = self.fields, self.emission, self.transition, _DAMAGE
+        state_of = {field: state for state, field in enumerate(fields)}
+        symbol_of = {word: symbol for symbol, word in enumerate(self.words, len(_SHAPES))}
+
+        def emitted(cell: dict) -> np.ndarray:
+            return emission[:, symbol_of.get(cell["word"], cell["shape"])]
+
+        def decode(written: np.ndarray, natural: np.ndarray) -> list[str] | None:
+            as_headed, state = 0.0, -1
+            for cell in natural:
+                if (following := state_of.get(cell["field"])) is None:
+                    as_headed += damage
+                    continue
+                as_headed += transition[state, following] + max(emitted(cell)[following], damage)
+                state = following
+
+            scores, origins = transition[-1] + emitted(written[0]), []
+            for cell in written[1:]:
+                steps = scores[:, None] + transition[:-1]
+                origins.append(steps.argmax(axis=0))
+                scores = steps.max(axis=0) + emitted(cell)
+            path = [scores.argmax()]
+            for origin in reversed(origins):
+                path.append(origin[path[-1]])
+            return [fields[state] for state in reversed(path)] if scores.max() > as_headed else None
+
+        @F.pandas_udf("array<string>")
+        def decode_rows(written: pd.Series, natural: pd.Series) -> pd.Series:
+            return pd.Series(map(decode, written, natural), dtype=object)
+
+        ordered = rows.withColumn("natural", once(_natural_order(F.col("cells"))))
+        return ordered.withColumn("inferred", decode_rows("cells", "natural")).drop("natural")
+
+
+def describe(cells: Column) -> Column:
+    """Add to each sparse cell its `field`, and the `shape` and `word` (a hash) of its value."""
+
+    def described(cell: Column, text: Column) -> Column:
+        shape = F.coalesce(*[F.when(text.rlike(rf"\A(?:{pattern})\z"), i) for i, pattern in enumerate(_SHAPES)])
+        with_field = cell.withField("field", field_name(cell["column_name"]))
+        return with_field.withField("shape", shape).withField("word", F.hash(F.lower(text)))
+
+    return F.transform(cells, lambda cell: let(tidy(cell["value"]), lambda text: described(cell, text)))
+
+
+def learn(rows: DataFrame) -> FieldModel:
+    """Count the model from rows whose described `cells` mostly stand under their own names."""
+    values = checkpoint(rows.select(F.inline("cells")).groupBy("field", "shape", "word").count())
+    fields = sorted(row.field for row in values.select("field").distinct().take(_MAX_FIELDS + 1))
+    if len(fields) > _MAX_FIELDS:
+        raise ValueError(f"The files have more than {_MAX_FIELDS} different fields; realign them in smaller groups.")
+
+    frequent = values.groupBy("shape", "word").agg(F.sum("count").alias("n")).orderBy(F.desc("n"), "word")
+    sequences = rows.select(_natural_order(F.col("cells"))["field"].alias("fields"))
+    steps = F.transform("fields", lambda field, i: F.struct(F.get("fields", i - 1).alias("after"), field.alias("field")))
+    shapes, words, followers = run_together(
+        rows.sparkSession,
+        values.groupBy("field", "shape").agg(F.sum("count")).collect,
+        values.join(F.broadcast(frequent.limit(_VOCABULARY)), ["shape", "word"], "semi").collect,
+        sequences.select(F.inline(steps)).groupBy("after", "field").count().collect,
+    )
+    return _estimate(fields, shapes, words, followers)
+
+
+def _estimate(fields: list[str], shapes: list, words: list, followers: list) -> FieldModel:
+    """Turn counts into smoothed probabilities. A word that a field never had is as likely as its shape suggests."""
+    state_of = {field: state for state, field in enumerate(fields)}
+    vocabulary = sorted({(row.word, row.shape) for row in words})
+    symbol_of = {entry: symbol for symbol, entry in enumerate(vocabulary, len(_SHAPES))}
+    shape_of = np.array([*range(len(_SHAPES)), *(shape for _, shape in vocabulary)])
+
+    counts = np.zeros((len(fields), len(shape_of)))
+    for field, shape, count in shapes:
+        counts[state_of[field], shape] = count
+    shape_share = _normalized(counts[:, : len(_SHAPES)] + 1e-4)
+    for row in words:
+        counts[state_of[row.field], [row.shape, symbol_of[row.word, row.shape]]] += (-row["count"], row["count"])
+    overall = counts.sum(axis=0) + 1
+    share_within_shape = overall / np.bincount(shape_of, overall)[shape_of]
+
+    steps = np.full((len(fields) + 1, len(fields)), 0.01)
+    for after, field, count in followers:
+        steps[state_of.get(after, -1), state_of[field]] += count
+    return FieldModel(
+        fields=fields,
+        words=[word for word, _ in vocabulary],
+        emission=np.log(_normalized(counts + shape_share[:, shape_of] * share_within_shape)),
+        transition=np.log(_normalized(steps)),
+        usual_shapes=[f"{shape}:{fields[state]}" for state, shape in np.argwhere(shape_share >= _RARE_SHAPE)],
+    )
+
+
+def _normalized(counts: np.ndarray) -> np.ndarray:
+    return counts / counts.sum(axis=1, keepdims=True)
+
+
+def _natural_order(cells: Column) -> Column:
+    """The cells as expansion yields them: plain columns, then by nested column and hit, whatever the header's order."""
+
+    def keyed(cell: Column) -> Column:
+        name = cell["column_name"]
+        source = F.regexp_extract(name, rf"\A({'|'.join(NESTED_COLUMNS)})_", 1)
+        return F.struct(F.array_position(F.lit(list(NESTED_COLUMNS)), source), hit_index(name), cell.alias("cell"))
+
+    return F.sort_array(F.transform(cells, keyed))["cell"]
