@@ -1,22 +1,7 @@
 """Every public query, and the brute-force version of each that has an exact result."""
 
-import importlib
-import inspect
-import pkgutil
-
-import visitloom.queries
 from tests.brute_force import files, flat, visits
+from visitloom.catalog import find_queries
 
-
-def _functions(module):
-    members = inspect.getmembers(module, inspect.isfunction)
-    return {name: f for name, f in members if f.__module__ == module.__name__ and not name.startswith("_")}
-
-
-QUERIES = {
-    name: query
-    for module in pkgutil.iter_modules(visitloom.queries.__path__, "visitloom.queries.")
-    for name, query in _functions(importlib.import_module(module.name)).items()
-    if "data_dir" in inspect.signature(query).parameters
-}
-BRUTE_FORCE = {name: f for module in (files, flat, visits) for name, f in _functions(module).items() if name in QUERIES}
+QUERIES = find_queries()
+BRUTE_FORCE = {name: f for module in (files, flat, visits) for name, f in vars(module).items() if name in QUERIES}

@@ -7,7 +7,7 @@ import pytest
 
 from tests import odd_rows
 from tests.support import LARGE_SCALE_SETTINGS, settings, write_tables
-from visitloom.session import build_session
+from visitloom.session import BLOCK_ROWS_SETTING, build_session
 
 
 def pytest_addoption(parser):
@@ -54,6 +54,12 @@ def large_scale(spark):
         yield
 
 
+@pytest.fixture
+def small_blocks(spark):
+    with settings(spark, {BLOCK_ROWS_SETTING: "16"}):
+        yield 16
+
+
 @pytest.fixture
 def data_dir(request):
     if request.param == "odd_rows":

@@ -96,7 +96,7 @@ def parts(folder):
     def block(path):
         return int(path.parent.name.removeprefix("block=")) if path.parent.name.startswith("block=") else 0
 
-    return sorted(Path(folder).rglob("part-*"), key=lambda path: (block(path), path))
+    return sorted(filter(Path.is_file, Path(folder).rglob("part-*")), key=lambda path: (block(path), path))
 
 
 def read_csv_parts(folder, encoding="utf-8"):

@@ -1,4 +1,4 @@
-"""Submit independent Spark actions at the same time."""
+"""Keep the cluster busy when single steps are small."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -18,3 +18,13 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def use_all_cores(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Spread stored rows that have splits for at most half of the cores. Larger inputs are not shuffled.
+
+    A stream cannot be asked for its splits; pass a batch read of the same files as `like`.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if like is None else like).rdd.getNumPartitions()
+    return rows.repartition(cores) if 2 * splits <= cores else rows

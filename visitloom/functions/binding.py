@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once and hand the result to `body`, however often `body` refers to it."""
-    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+    """Evaluate `value` once and hand the result to `body`, however often `body` refers to it.
+
+    A fold over no elements passes its start value straight to the finishing step, and copies neither.
+    """
+    return F.aggregate(F.array(), value, lambda start, _: start, lambda bound: body(bound))
 
 
 def once(value: Column) -> Column:

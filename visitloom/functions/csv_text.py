@@ -39,8 +39,7 @@ def _unquote_standard(field: Column) -> Column:
 def _unquote_tolerant(raw: Column) -> Column:
     field = F.ltrim(raw)
     return (
-        F.when(raw == "", raw)
-        .when(field.startswith('"'), F.regexp_replace(_between_quotes(field), r'(?s)[\\"](.)', "$1"))
+        F.when(field.startswith('"'), F.regexp_replace(_between_quotes(field), r'(?s)[\\"](.)', "$1"))
         .when(field.contains("\\"), F.regexp_replace(field, r"(?s)\\(.)", "$1"))
         .otherwise(field)
     )
@@ -67,28 +66,39 @@ TOLERANT = Dialect(
 
 
 def split_record(text: Column, dialect: Dialect) -> Column:
-    """The record's unquoted fields; null if its quoting is broken.
+    """The record as runs, each a number of `empty` fields and one more unquoted `field`; null if it is broken.
 
-    A token is a run of commas and the field after it, so the empty stretches of a wide record cost one match
-    each. One more empty field is appended before splitting. A malformed field swallows the rest of the text, so
-    the record is whole exactly if that empty field comes out last.
+    The empty stretches of a wide record thus cost one match each. An extra empty field is appended before
+    splitting. A malformed field swallows the rest of the text, so the record is whole exactly if the extra field
+    comes out last. `count_fields` and `all_fields` leave it out again.
     """
     pattern = rf"(?s),++(?:(?:{dialect.field_pattern})(?=,|\z)|.*+)"
 
-    def fields_of(token: Column) -> Column:
-        def after_empty_fields(raw: Column) -> Column:
-            empty = F.array_repeat(F.lit(""), F.octet_length(token) - F.octet_length(raw) - 1)
-            return F.concat(empty, F.array(dialect.unquote(raw)))
+    def run(token: Column) -> Column:
+        def after(commas: Column) -> Column:
+            field = let(F.substr(token.cast("binary"), commas + 1).cast("string"), dialect.unquote)
+            return F.struct((commas - 1).alias("empty"), field.alias("field"))
 
-        return let(F.regexp_extract(token, r"(?s),++(.*+)", 1), after_empty_fields)
+        leading = F.octet_length(F.regexp_extract(token, ",++", 0))
+        return let(F.when(token.startswith(",,"), leading).otherwise(1), after)
 
     def whole(tokens: Column) -> Column:
-        fields = let(F.flatten(F.transform(tokens, fields_of)), lambda f: F.slice(f, 1, F.array_size(f) - 1))
-        return F.when(F.element_at(tokens, -1).rlike(r"\A,++\z"), fields)
+        return F.when(F.element_at(tokens, -1).rlike(r"\A,++\z"), F.transform(tokens, run))
 
     return let(F.regexp_extract_all(F.concat(F.lit(","), text, F.lit(",")), F.lit(pattern), 0), whole)
 
 
+def count_fields(runs: Column) -> Column:
+    """The number of fields of a split record."""
+    return F.aggregate(runs["empty"], F.array_size(runs) - 1, lambda so_far, empty: so_far + empty)
+
+
+def all_fields(runs: Column) -> Column:
+    """A split record as an array with one text per field."""
+    fields = F.transform(runs, lambda run: F.concat(F.array_repeat(F.lit(""), run["empty"]), F.array(run["field"])))
+    return F.slice(F.flatten(fields), 1, count_fields(runs))
+
+
 def distinct_names(names: Column) -> Column:
     """Header names made unique: each repeat gets the lowest suffix .1, .2, ... that no other column has."""
     width = F.array_size(names)
@@ -114,8 +124,11 @@ def cell(ordinal: Column, name: Column, value: Column) -> Column:
 
 def filled_cells(fields: Column, columns: Column) -> Column:
     """The sparse form of a record: a `cell` for each field that is no missing marker, in column order."""
-    cells = F.transform(fields, lambda field, i: F.when(~is_missing(field), cell(i + 1, F.get(columns, i), field)))
-    return F.array_compact(cells)
+
+    def if_filled(field: Column, i: Column) -> Column:
+        return F.when((F.octet_length(field) > 0) & ~is_missing(field), cell(i + 1, F.get(columns, i), field))
+
+    return F.array_compact(F.transform(fields, if_filled))
 
 
 def dense_values(cells: Column, width: Column) -> Column:

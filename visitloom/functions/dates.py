@@ -8,7 +8,7 @@ raises an exception inside the JVM for each form that does not match.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -79,15 +79,12 @@ def date_forms(formats: Sequence[str] = ()) -> tuple[DateForm, ...]:
 
 def to_timestamp(tidied: Column, forms: Sequence[DateForm] = USUAL_FORMS) -> Column:
     """The time that tidied text names under the first form that gives a real date; otherwise null."""
-    return let(tidied, lambda text: F.coalesce(*[form.read(text) for form in forms]))
+    return _first_of(tidied, lambda text: [form.read(text) for form in forms])
 
 
 def form_number(tidied: Column, forms: Sequence[DateForm] = USUAL_FORMS) -> Column:
     """The number, from 1, of the form that `to_timestamp` uses; null if there is none."""
-    return let(
-        tidied,
-        lambda text: F.coalesce(*[F.when(form.read(text).isNotNull(), n) for n, form in enumerate(forms, 1)]),
-    )
+    return _first_of(tidied, lambda text: [F.when(form.read(text).isNotNull(), n) for n, form in enumerate(forms, 1)])
 
 
 def standard_date(tidied: Column, forms: Sequence[DateForm] = USUAL_FORMS) -> Column:
@@ -103,3 +100,8 @@ def is_date_name(name: str) -> bool:
 def has_date_name(name: Column) -> Column:
     """`is_date_name` for column names that are themselves data."""
     return name.rlike("(?i)" + "|".join(DATE_WORDS))
+
+
+def _first_of(tidied: Column, attempts: Callable[[Column], list[Column]]) -> Column:
+    """The first attempt that is not null. Text without the four digits of a year is not tried at all."""
+    return let(tidied, lambda text: F.when(text.rlike("[0-9]{4}"), F.coalesce(*attempts(text))))

@@ -13,7 +13,7 @@ Names are data, not schema: a cell becomes an array of entries, so the plan is t
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,20 +33,27 @@ class Place:
 
     kinds: tuple[str, ...]
     labels: tuple[Column, ...]
+    name_parts: tuple[Column, ...]
 
     def then(self, kind: str, label: Column | str) -> Place:
         """The place one step further in."""
-        return Place((*self.kinds, kind), (*self.labels, F.lit(label)))
+        label = F.lit(label)
+        return Place((*self.kinds, kind), (*self.labels, label), (*self.name_parts, F.lit("_"), label))
+
+    def named_once(self, body: Callable[[Place], Column]) -> Column:
+        """Evaluate `body` with this place's name computed once, rather than for every value below it."""
+        return let(self.name, lambda name: body(replace(self, name_parts=(name,))))
 
     @property
     def name(self) -> Column:
         """The wide name. Different places can share one."""
-        return F.concat_ws("_", *self.labels)
+        return F.concat(*self.name_parts)
 
     @property
     def source(self) -> Column:
-        """An array that identifies the place itself."""
-        return F.array(F.lit("/".join(self.kinds)), *self.labels)
+        """A text that tells places of the same name apart: the kinds of the steps, the column, the first key."""
+        first_key = [label for kind, label in zip(self.kinds, self.labels) if kind == "key"][:1]
+        return F.concat_ws("/", F.lit("/".join(self.kinds)), self.labels[0], *first_key)
 
 
 Emit = Callable[[Place, Column], Column]
@@ -58,7 +65,7 @@ def wide_entries(column: Column, cell: Column, emit: Emit, index_base: int = 1)
     Values are variants. Null, unreadable and otherwise shaped cells yield an empty array. Of two entries
     with the same name, the one that counts comes last.
     """
-    root = Place(("column",), (column,))
+    root = Place(("column",), (column,), (column,))
     hits = let(parse_objects(cell), lambda parsed: _hits_entries(parsed, root, emit, index_base))
     other = let(parse(cell), lambda value: _inner_entries(value, root, "list_length", f"item{index_base}", emit))
     return or_empty(F.when(column == HITS, hits).otherwise(other))
@@ -76,32 +83,32 @@ def field_name(name: Column) -> Column:
 
 
 def _hits_entries(hits: Column, root: Place, emit: Emit, index_base: int) -> Column:
-    def of_field(field: Column, position: Column) -> Column:
-        place, value = root.then("position", position).then("key", field["key"]), field["value"]
-        return F.coalesce(_inner_entries(value, place, "count", str(index_base), emit), F.array(emit(place, value)))
+    def of_field(place: Place, value: Column) -> Column:
+        inner = _inner_entries(value, place, "count", str(index_base), emit)
+        return F.coalesce(inner, F.array(emit(place, value)))
 
     def of_hit(hit: Column, i: Column) -> Column:
+        place = root.then("position", (i + index_base).cast("string"))
         # The parsed map still holds repeated keys; building it anew keeps the last value of each.
-        fields = or_empty(F.map_entries(F.map_concat(hit)))
-        position = (i + index_base).cast("string")
-        return F.flatten(let(position, lambda bound: F.transform(fields, lambda field: of_field(field, bound))))
+        return or_empty(F.flatten(place.named_once(lambda at: _per_member(F.map_concat(hit), at, of_field))))
 
     count = emit(root.then("length", "count"), _length(hits))
     return F.concat(F.array(count), F.flatten(F.transform(hits, of_hit)))
 
 
+def _per_member(members: Column, place: Place, emit: Emit) -> Column:
+    return F.transform(F.map_entries(members), lambda member: emit(place.then("key", member["key"]), member["value"]))
+
+
 def _inner_entries(value: Column, place: Place, length_label: str, first_label: str, emit: Emit) -> Column:
     """An object's members, or a non-empty list's length and first element's members; null for other values."""
 
-    def members(holder: Column, at: Place) -> Column:
-        return F.transform(F.map_entries(as_object(holder)), lambda m: emit(at.then("key", m["key"]), m["value"]))
-
     def head(items: Column) -> Column:
         length = emit(place.then("length", length_label), _length(items))
-        first = members(F.get(items, 0), place.then("position", first_label))
+        first = _per_member(as_object(F.get(items, 0)), place.then("position", first_label), emit)
         return F.when(F.array_size(items) > 0, F.concat(F.array(length), or_empty(first)))
 
-    return F.coalesce(members(value, place), let(as_list(value), head))
+    return F.coalesce(_per_member(as_object(value), place, emit), let(as_list(value), head))
 
 
 def _length(items: Column) -> Column:

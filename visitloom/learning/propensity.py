@@ -47,7 +47,7 @@ def predict_purchases(visits: DataFrame, train_before: str) -> DataFrame:
 
     hasher = FeatureHasher(inputCols=list(INPUTS), outputCol="features", numFeatures=_HASHED_FEATURES)
     regression = LogisticRegression(
-        weightCol="count", regParam=_PRIOR_PRECISION / visit_count, standardization=False, tol=1e-5
+        weightCol="count", regParam=_PRIOR_PRECISION / visit_count, standardization=False, maxIter=30
     )
     predicted = Pipeline(stages=[hasher, regression]).fit(cases).transform(rows)
     return predicted.select("record_id", "data_split", "purchased", vector_to_array("probability")[1].alias("probability"))

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitloom.functions.numbers import total
-from visitloom.operators.ordering import running_totals
+from visitloom.operators.ordering import running_totals, window_totals
 
 
 def histogram(rows: DataFrame, group: Sequence[str], value: str = "value") -> DataFrame:
@@ -32,16 +32,7 @@ def rank_few(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     List lengths qualify: k distinct lengths need k * (k - 1) / 2 elements, so even a trillion hits make fewer
     than 1.5 million distinct hit counts.
     """
-    ordered = Window.partitionBy(*group).orderBy("value")
-    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return counts.withColumns(
-        {
-            "n_before": F.coalesce(F.sum(_weight()).over(earlier), F.lit(0)),
-            "n_total": F.sum(_weight()).over(whole),
-            "sum_total": F.sum(_weighted_value()).over(whole),
-        }
-    )
+    return counts.withColumns(window_totals(group, "value", {"n": _weight(), "sum": _weighted_value()}))
 
 
 def quantile(p: float) -> Column:

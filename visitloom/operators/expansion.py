@@ -100,15 +100,16 @@ def with_cells(rows: DataFrame, cells: Column, options: ExpansionOptions, render
     """Add `hits_count`, `cells` and `route`, given the rows' nested cells."""
     prepare(rows.sparkSession)
 
-    def expanded(values: Column) -> Column:
-        rendered = F.transform_values(values, lambda _, value: render(value))
-        return F.array(F.struct(values[HITS_COUNT].cast("int").alias(HITS_COUNT), rendered.alias("cells")))
-
     def entry(place: Place, value: Column) -> Column:
         return F.struct(place.name.alias("name"), value.alias("value"))
 
-    values = F.map_from_entries(entries(cells, entry, options))
-    return rows.select("*", F.inline(let(values, expanded))).withColumn("route", route(options.hit_limit))
+    def gather(found: Column) -> Column:
+        count = F.get(found, (F.array_position(found["name"], HITS_COUNT) - 1).cast("int"))["value"]
+        by_name = F.map_from_arrays(found["name"], F.transform(found["value"], render))
+        return F.array(F.struct(count.cast("int").alias(HITS_COUNT), by_name.alias("cells")))
+
+    expanded = rows.select("*", F.inline(let(entries(cells, entry, options), gather)))
+    return expanded.withColumn("route", route(options.hit_limit))
 
 
 def expand(

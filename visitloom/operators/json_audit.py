@@ -15,7 +15,7 @@ from visitloom.functions.strict_json import normalize_json, strict_hits_cell
 from visitloom.functions.wide_names import HITS, HITS_COUNT
 from visitloom.operators.expansion import NESTED_COLUMNS, count_hits, nested_cells
 
-_WALK_STATE = "struct<pending:array<struct<path:string,value:variant>>,seen:array<struct<path:string,kind:string>>>"
+_WALK_STATE = "struct<pending:array<struct<path:string,value:variant>>,seen:array<string>>"
 
 
 def classify_cells(visits: DataFrame, nested: Sequence[str] = NESTED_COLUMNS) -> DataFrame:
@@ -68,11 +68,13 @@ def path_census(visits: DataFrame, nested: Sequence[str] = NESTED_COLUMNS) -> Da
     brackets = F.array_max(F.transform(cells, lambda pair: F.regexp_count(pair["cell"], F.lit(r"[\[{]"))))
     levels = F.sequence(F.lit(0), F.coalesce(brackets, F.lit(0)))
     seen = F.aggregate(levels, start, lambda state, _: _descend(state))["seen"]
+    parts = F.split("item", ":", 2)
     return (
         visits.select(nested_cells(visits, nested).alias("nested_cells"))
         .select(F.inline(tally(seen)))
-        .groupBy(F.col("item.path").alias("json_path"), F.col("item.kind").alias("value_kind"))
+        .groupBy("item")
         .agg(F.sum("n").alias("value_count"), F.count("*").alias("record_count"))
+        .select(parts[1].alias("json_path"), parts[0].alias("value_kind"), "value_count", "record_count")
     )
 
 
@@ -81,7 +83,7 @@ def _node(path: Column, value: Column) -> Column:
 
 
 def _descend(state: Column) -> Column:
-    """Note the kind of every pending value, and make its children the pending ones."""
+    """Note 'kind:path' for every pending value, and make its children the pending ones."""
 
     def next_state(opened: Column) -> Column:
         seen = F.concat(state["seen"], opened["found"])
@@ -95,7 +97,7 @@ def _open(node: Column) -> Column:
     path, value = node["path"], node["value"]
 
     def opened(kind: Column, children: Column) -> Column:
-        return F.struct(F.struct(path.alias("path"), kind.alias("kind")).alias("found"), children.alias("children"))
+        return F.struct(F.concat(kind, F.lit(":"), path).alias("found"), children.alias("children"))
 
     def container(kind: str, children: Column) -> Column:
         return let(children, lambda found: F.when(found.isNotNull(), opened(F.lit(kind), found)))

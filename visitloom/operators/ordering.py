@@ -28,22 +28,32 @@ def running_totals(rows: DataFrame, group: Sequence[str], order: str, weights: M
     subtotal per slice crosses their borders.
     """
     sliced = checkpoint(rows.repartitionByRange(*group, order).withColumn("slice", F.spark_partition_id()))
-    whole_group = Window.partitionBy(*group)
-    earlier_slices = whole_group.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*group, "slice").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    if sliced.rdd.getNumPartitions() <= 1:
+        return sliced.withColumns(window_totals(group, order, weights))
 
     subtotals = sliced.groupBy(*group, "slice").agg(*[F.sum(w).alias(name) for name, w in weights.items()])
-    offsets = subtotals.select(
-        *group,
-        "slice",
-        *[_sum_over(F.col(name), earlier_slices).alias(f"{name}_before") for name in weights],
-        *[_sum_over(F.col(name), whole_group).alias(f"{name}_total") for name in weights],
-    )
+    across = window_totals(group, "slice", {name: F.col(name) for name in weights})
+    within = window_totals([*group, "slice"], order, weights)
+    offsets = subtotals.withColumns(across).drop(*weights)
     return sliced.join(offsets, [*group, "slice"]).withColumns(
-        {f"{name}_before": F.col(f"{name}_before") + _sum_over(w, earlier_rows) for name, w in weights.items()}
+        {f"{name}_before": F.col(f"{name}_before") + within[f"{name}_before"] for name in weights}
     )
 
 
+def window_totals(group: Sequence[str], order: str, weights: Mapping[str, Column]) -> dict[str, Column]:
+    """The columns of `running_totals` from one window per group, for groups that are known to be small."""
+    ordered = Window.partitionBy(*group).orderBy(order)
+    frames = {
+        "before": ordered.rowsBetween(Window.unboundedPreceding, -1),
+        "total": ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    return {
+        f"{name}_{suffix}": F.coalesce(F.sum(weight).over(frame), F.lit(0))
+        for name, weight in weights.items()
+        for suffix, frame in frames.items()
+    }
+
+
 def number_rows(rows: DataFrame, key: str, group: Sequence[str] = (), keys: DataFrame | None = None) -> DataFrame:
     """Add `row_no`: the row's position in its group by the unique integer `key`, from 1 without gaps.
 
@@ -80,10 +90,6 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Column) -> DataF
     return newest.select(*keys, "newest.*")
 
 
-def _sum_over(weight: Column, window: Window) -> Column:
-    return F.coalesce(F.sum(weight).over(window), F.lit(0))
-
-
 def _block_offsets(blocked: DataFrame, group: Sequence[str]) -> DataFrame:
     sizes = blocked.groupBy(*group, "block").count()
     return running_totals(sizes, group, "block", {"rows": F.col("count")}).select(*group, "block", "rows_before")

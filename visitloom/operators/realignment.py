@@ -9,70 +9,54 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitloom.functions.binding import let
-from visitloom.functions.csv_text import filled_cells
-from visitloom.functions.wide_names import HITS
-from visitloom.learning import field_order
-from visitloom.sources.csv_files import is_kept
+from visitloom.functions.csv_text import cell, filled_cells
+from visitloom.learning import field_model
+from visitloom.sources.csv_files import CsvFiles, is_kept
 from visitloom.storage import checkpoint
 
 ALIGNED, REALIGNED, UNRESOLVED = "aligned", "realigned", "unresolved"
 
-_HIT_FIELD = f"{HITS}_n_"
-
 # A row of the header's width is examined only if this many of its values contradict their columns.
 _SUSPICIOUS_IN_FULL_ROW = 3
 
-# After more empty fields than this, a value that does not start a hit could belong to any earlier hit.
-_LONGEST_GAP_IN_HIT = 3
-
 
-def realign(records: DataFrame) -> DataFrame:
-    """One row per record with its `status`, its `text` and, where it can be loaded, `cells`.
+def realign(csv: CsvFiles) -> DataFrame:
+    """One row per record with its `status` and either its `cells` or, if it cannot be loaded, its `text`.
 
-    'aligned' rows are as they were. In 'realigned' ones each cell has its inferred `column_name`, beside the
-    name that it was `found_under`. 'unresolved' rows are shifted, but cannot be named without guessing. The
-    others are 'long' or 'broken'.
+    'aligned' rows are as they were. In 'realigned' ones each cell has its inferred `column_name` beside the name
+    that it was `found_under`. It is not `certain` where another column fits equally well, as when a product
+    could belong to any of several hits. 'unresolved' rows fit no naming. The others are 'long' or 'broken'.
     """
-    cells = F.col("cells")
-    described = field_order.describe(filled_cells(F.col("fields"), F.col("columns")))
-    rows = checkpoint(records.select("file_id", "block", "line_no", "shape", "text", described.alias("cells")))
-    model = field_order.learn(rows.filter(F.col("shape") == "full"))
+    cells, names = F.col("cells"), F.col("names")
+    described = field_model.describe(filled_cells(F.col("fields"), F.col("columns"))).alias("cells")
+    rows = checkpoint(csv.records().select("file_id", "block", "line_no", "shape", "text", described))
+    model = field_model.learn(rows.filter(F.col("shape") == "full"))
 
     needed = F.when(F.col("shape") == "full", _SUSPICIOUS_IN_FULL_ROW).otherwise(1)
     is_suspect = F.coalesce(model.contradictions(cells) >= needed, F.lit(False))
-    decoded = model.infer(rows.filter(is_suspect))
-    named = decoded.withColumn("names", _number_hits(F.col("inferred"), cells["ordinal"]))
+    suspects = csv.with_file_facts(rows.filter(is_suspect))
+    named = suspects.select(*rows.columns, model.better_names(F.col("columns"), cells).alias("names"))
     status = (
-        F.when(F.isnotnull("names"), REALIGNED)
-        .when(F.isnotnull("inferred"), UNRESOLVED)
+        F.when(F.array_size(names) > 0, REALIGNED)
+        .when(names.isNotNull(), UNRESOLVED)
         .when(is_kept(), ALIGNED)
         .otherwise(F.col("shape"))
     )
 
-    def renamed(cell: Column, i: Column) -> Column:
-        name = F.coalesce(F.get("names", i), cell["column_name"]).alias("column_name")
-        return F.struct(cell["ordinal"].alias("ordinal"), name, cell["value"].alias("value"), cell["column_name"].alias("found_under"))
-
-    loadable = F.when(status.isin(ALIGNED, REALIGNED), F.transform(cells, renamed))
-    everything = rows.filter(~is_suspect).unionByName(named, allowMissingColumns=True)
-    return everything.select("file_id", "block", "line_no", status.alias("status"), "text", loadable.alias("cells"))
-
-
-def _number_hits(fields: Column, ordinals: Column) -> Column:
-    """Wide names for a row's fields: a new hit starts where a field repeats. Null if a name is in doubt."""
-
-    def advance(state: Column, i: Column) -> Column:
-        field = F.get(fields, i)
-        in_hit = field.startswith(_HIT_FIELD)
-        starts_hit = in_hit & ((state["hit"] == 0) | F.array_contains(state["seen"], field))
-        hit = state["hit"] + starts_hit.cast("int")
-        after_gap = F.get(ordinals, i) - F.get(ordinals, i - 1) > _LONGEST_GAP_IN_HIT + 1
-        hit_name = F.concat_ws("_", F.lit(HITS), hit, F.substr(field, F.lit(len(_HIT_FIELD) + 1)))
-        name = F.when(~in_hit, field).when(starts_hit | ~after_gap, hit_name)
-        seen = F.when(starts_hit, F.array(field)).otherwise(F.array_append(state["seen"], field))
-        return F.struct(hit.alias("hit"), seen.alias("seen"), F.array_append(state["names"], name).alias("names"))
-
-    start = F.struct(F.lit(0), F.array(), F.array()).cast("struct<hit:int,seen:array<string>,names:array<string>>")
-    names = F.aggregate(F.transform(fields, lambda _, i: i), start, advance)["names"]
-    return let(names, lambda n: F.when(F.array_size(F.array_distinct(F.array_compact(n))) == F.array_size(n), n))
+    def renamed(old: Column, i: Column) -> Column:
+        better = F.get(names, i)
+        return (
+            cell(old["ordinal"], F.coalesce(better["name"], old["column_name"]), old["value"])
+            .withField("found_under", old["column_name"])
+            .withField("certain", F.coalesce(better["certain"], F.lit(True)))
+        )
+
+    loads = status.isin(ALIGNED, REALIGNED)
+    return named.unionByName(rows.filter(~is_suspect), allowMissingColumns=True).select(
+        "file_id",
+        "block",
+        "line_no",
+        status.alias("status"),
+        F.when(loads, F.transform(cells, renamed)).alias("cells"),
+        F.when(~loads, F.col("text")).alias("text"),
+    )

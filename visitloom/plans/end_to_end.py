@@ -19,7 +19,7 @@ from visitloom.operators.cleaning import DEFAULT_CLEANING, CleaningOptions
 from visitloom.operators.expansion import DEFAULT_EXPANSION, ExpansionOptions, main_only
 from visitloom.operators.ordering import with_block
 from visitloom.operators.wide_rows import align_by_name
-from visitloom.plans.clean_files import write_cleaned
+from visitloom.plans.clean_files import CleanedFiles, write_cleaned
 from visitloom.plans.expand_files import FILES_FOLDER, VISITS_FOLDER, report_hits, store_expanded
 from visitloom.sinks.tables import read_stored
 from visitloom.storage import checkpoint, child, require_input
@@ -32,21 +32,21 @@ def expand_and_clean(
     output: str,
     expansion: ExpansionOptions = DEFAULT_EXPANSION,
     cleaning: CleaningOptions = DEFAULT_CLEANING,
-) -> DataFrame:
-    """Run both steps on a table of lines, and return the cleaned rows of the main visits."""
+) -> CleanedFiles:
+    """Run both steps on a table of lines. Only the main visits are cleaned."""
     spark, expanded = lines.sparkSession, child(output, "expanded")
     stored = store_expanded(lines, expanded, expansion)
-    rows, _ = run_together(
+    cleaned, _ = run_together(
         spark,
         lambda: clean_expansion(spark, expanded, child(output, "cleaned"), cleaning),
         lambda: report_hits(stored, expanded, expansion),
     )
-    return rows
+    return cleaned
 
 
 def clean_expansion(
     spark: SparkSession, expanded: str, output: str, options: CleaningOptions = DEFAULT_CLEANING
-) -> DataFrame:
+) -> CleanedFiles:
     """Run step two alone on the main visits that step one stored in the folder `expanded`."""
     require_input(spark, child(expanded, VISITS_FOLDER))
     inputs = spark.read.parquet(child(expanded, FILES_FOLDER)).select("file_id")
@@ -68,4 +68,5 @@ def clean_expansion(
         )
     )
     rows, files = run_together(spark, lambda: checkpoint(wide.rows), lambda: checkpoint(files))
-    return write_cleaned(rows, files, output, options)
+    summary = files.select("file_id", "summary.*", F.array_size("columns").alias("column_count"))
+    return CleanedFiles(summary, write_cleaned(rows, files, output, options))

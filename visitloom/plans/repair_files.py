@@ -32,7 +32,7 @@ def repair_alignment(lines: DataFrame, output: str) -> DataFrame:
     value, and one without a value for each quarantined line.
     """
     csv = CsvFiles(lines, TOLERANT)
-    rows = checkpoint(realign(csv.records()).withColumn("text", F.when(F.isnull("cells"), F.col("text"))))
+    rows = checkpoint(realign(csv))
     loadable, was_moved = rows.filter(F.isnotnull("cells")), F.col("status") == REALIGNED
     headers = Lookup(_extended_headers(csv.files, rows.filter(was_moved)), ["file_id"])
 

@@ -21,7 +21,8 @@ def expand_export_files(spark: SparkSession, data_dir: str, output: str | None =
 
 def expand_then_clean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run both steps on the exports, and return every filled value of the cleaned main visits."""
-    return filled_values(expand_and_clean(_lines(spark, data_dir), output or new_folder(spark, "expand_then_clean")))
+    cleaned = expand_and_clean(_lines(spark, data_dir), output or new_folder(spark, "expand_then_clean"))
+    return filled_values(cleaned.rows)
 
 
 def load_export_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

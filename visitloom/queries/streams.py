@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitloom.concurrency import use_all_cores
 from visitloom.sources import tables
 from visitloom.storage import new_folder
 from visitloom.streaming import jobs
@@ -48,6 +49,4 @@ def stream_latest_visits(spark: SparkSession, data_dir: str, output: str | None
 
 def _arrivals(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     path = tables.table_path(data_dir, name)
-    stream = read_arrivals(spark, path, schema)
-    is_small = tables.leaves_cores_idle(spark.read.schema(schema).parquet(path))
-    return stream.repartition(spark.sparkContext.defaultParallelism) if is_small else stream
+    return use_all_cores(read_arrivals(spark, path, schema), like=spark.read.schema(schema).parquet(path))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from visitloom.functions.csv_text import TOLERANT
 from visitloom.operators import file_audit
 from visitloom.operators.file_tables import unpivot_hits
-from visitloom.plans.clean_files import Method, clean_files, filled_values
+from visitloom.plans.clean_files import Method, clean_files, filled_values, line_outcomes
 from visitloom.plans.repair_files import repair_alignment, repair_encoding
 from visitloom.sinks.tables import replace_table
 from visitloom.sources.csv_files import CsvFiles, is_kept
@@ -29,7 +29,7 @@ def clean_expanded_files(spark: SparkSession, data_dir: str, output: str | None
 def rescue_expanded_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean all files line by line as text, and return what became of every data line."""
     output = output or new_folder(spark, "rescue_expanded_lines")
-    return clean_files(_lines(spark, data_dir), output, Method.LINE_BY_LINE).line_outcomes()
+    return line_outcomes(clean_files(_lines(spark, data_dir), output, Method.LINE_BY_LINE).rows)
 
 
 def read_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitloom.concurrency import use_all_cores
 from visitloom.functions.binding import once
-from visitloom.functions.csv_text import Dialect, split_record
+from visitloom.functions.csv_text import Dialect, all_fields, count_fields, split_record
 from visitloom.functions.encoding import content, decode, is_utf8
 from visitloom.operators.lookup import Lookup
 from visitloom.operators.ordering import with_block
@@ -43,7 +44,8 @@ class CsvFiles:
 
         `line_no` and `block` locate its first line and `line_count` counts its lines. `text` is the decoded
         record and `is_utf8` tells whether its bytes are valid UTF-8. `shape` is 'short', 'full' or 'long' by
-        `field_count` against the header, or 'broken'. Short and full records have their unquoted `fields`.
+        `field_count` against the header, or 'broken'. Unbroken records have their unquoted `fields`, and
+        the same as the `runs` of `split_record`.
 
         A rejected record that runs through whole blocks is never put together: `text` holds the lines of its
         first block, and `quarantine` has all of them.
@@ -63,6 +65,10 @@ class CsvFiles:
             records = records.unionByName(heads, allowMissingColumns=True)
         return _with_shape(records)
 
+    def with_file_facts(self, rows: DataFrame) -> DataFrame:
+        """Join the columns of `files` to rows that have `file_id` and `block`."""
+        return self._files.join(rows, salt="block")
+
     def quarantine(self, records: DataFrame) -> DataFrame:
         """The broken and long ones among `records`: `file_id`, `line_no`, `reason`, `raw_text` and `text_from`.
 
@@ -90,7 +96,7 @@ class CsvFiles:
         line = F.col("line_bytes")
         text = decode(content(line, F.lit(False), self._dialect.allows_crlf), F.col("encoding"))
         return (
-            self._files.join(lines, salt="block")
+            self.with_file_facts(lines)
             .filter(F.col("line_no") > F.col("header_end"))
             .withColumns({"text": text, "is_utf8": is_utf8(line), "line_count": F.lit(1).cast("bigint")})
         )
@@ -111,8 +117,8 @@ class CsvFiles:
         return checkpoint(shaped.filter(~is_kept()).select(*counted.columns))
 
     def _split(self, records: DataFrame) -> DataFrame:
-        split = records.withColumn("fields", once(split_record(F.col("text"), self._dialect)))
-        return split.withColumn("field_count", F.array_size("fields").cast("bigint"))
+        split, runs = records.withColumn("runs", once(split_record(F.col("text"), self._dialect))), F.col("runs")
+        return split.withColumns({"fields": all_fields(runs), "field_count": count_fields(runs).cast("bigint")})
 
 
 def is_kept() -> Column:
@@ -122,9 +128,8 @@ def is_kept() -> Column:
 
 def stage(records: DataFrame) -> DataFrame:
     """Store records that are read several times, with the fields of kept ones and the text of rejected ones."""
-    return checkpoint(
-        records.withColumns({"fields": F.when(is_kept(), F.col("fields")), "text": F.when(~is_kept(), F.col("text"))})
-    )
+    needed = {"fields": F.when(is_kept(), F.col("fields")), "text": F.when(~is_kept(), F.col("text"))}
+    return use_all_cores(checkpoint(records.withColumns(needed).drop("runs")))
 
 
 def _with_shape(records: DataFrame) -> DataFrame:

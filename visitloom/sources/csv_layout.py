@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitloom.functions.arrays import collect_in_order
-from visitloom.functions.csv_text import Dialect, distinct_names, split_record
+from visitloom.functions.binding import let
+from visitloom.functions.csv_text import Dialect, all_fields, distinct_names, split_record
 from visitloom.functions.encoding import BYTE_ORDER_MARK, LATIN_1, UTF_8, content, decode, is_utf8, occurrences
 
 
@@ -78,7 +79,7 @@ def describe_files(lines: DataFrame, blocks: DataFrame, dialect: Dialect) -> Dat
         .filter(line_no.between(F.col("header_start"), F.col("header_end")))
         .groupBy("file_id", "encoding", "all_utf8", "header_end")
         .agg(F.array_join(collect_in_order(line_text, "line_no"), "\n").alias("text"))
-        .withColumn("fields", split_record(text, dialect))
+        .withColumn("fields", let(split_record(text, dialect), all_fields))
         .withColumns({"header_names": names, "header_broken": F.isnull("fields")})
         .withColumns({"columns": distinct_names(F.col("header_names")), "width": F.array_size("header_names")})
         .drop("text", "fields")

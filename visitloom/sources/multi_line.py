@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from visitloom.functions.arrays import collect_in_order
 from visitloom.functions.binding import let
-from visitloom.functions.csv_text import STANDARD, split_record
+from visitloom.functions.csv_text import STANDARD, count_fields, split_record
 from visitloom.sources.csv_layout import has_odd_quotes
 
 RECORD = ["file_id", "record_start"]
@@ -81,7 +81,7 @@ def _outcome(text: Column) -> Column:
     """The separators in the text, and whether it ends in an unquoted field, after a closing quote or before it."""
 
     def if_whole_with(suffix: str, ends: str) -> Column:
-        count = F.array_size(split_record(F.concat(text, F.lit(suffix)), STANDARD))
-        return let(count, lambda fields: F.when(fields.isNotNull(), _state(F.lit(ends), fields - 1)))
+        runs = split_record(F.concat(text, F.lit(suffix)), STANDARD)
+        return let(runs, lambda found: F.when(found.isNotNull(), _state(F.lit(ends), count_fields(found) - 1)))
 
     return F.coalesce(if_whole_with("\n", "unquoted"), if_whole_with("", "closed"), if_whole_with('"', "quoted"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitloom.concurrency import use_all_cores
 from visitloom.session import prepare
 from visitloom.storage import child, require_input
 
@@ -55,10 +56,4 @@ def read_flat_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`read_table` for work that is costly per row: a small table is spread over all cores first."""
-    table = read_table(spark, data_dir, name)
-    return table.repartition(spark.sparkContext.defaultParallelism) if leaves_cores_idle(table) else table
-
-
-def leaves_cores_idle(table: DataFrame) -> bool:
-    """Whether a stored table has splits for at most half of the cores, which only a small one can have."""
-    return 2 * table.rdd.getNumPartitions() <= table.sparkSession.sparkContext.defaultParallelism
+    return use_all_cores(read_table(spark, data_dir, name))

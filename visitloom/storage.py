@@ -54,6 +54,14 @@ def require_input(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"Input does not exist: {path}")
 
 
+def require_apart(spark: SparkSession, source: str, output: str) -> None:
+    """Fail if one path lies inside the other, as a job would then replace its input or later read its output."""
+    resolved = (_resolve(spark, path) for path in (source, output))
+    outer, inner = sorted(child(file_system.makeQualified(path).toString(), "") for file_system, path in resolved)
+    if inner.startswith(outer):
+        raise ValueError(f"Input and output must not lie inside one another: {source}, {output}")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a path names a single file rather than a folder."""
     file_system, location = _resolve(spark, path)
