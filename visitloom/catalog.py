@@ -13,8 +13,9 @@ from visitloom import queries
 
 
 def find_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the modules in `visitloom.queries`."""
-    modules = [found.name for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.") if not found.ispkg]
+    """Every public function of `visitloom.queries`, apart from the modules that hold SQL."""
+    found = pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
+    modules = [module.name for module in found if not module.name.endswith("_sql")]
     return {
         name: function
         for module in modules
