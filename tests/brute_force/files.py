@@ -4,8 +4,9 @@ from collections import Counter, namedtuple
 from functools import cache
 from itertools import count
 from operator import attrgetter, itemgetter
+from types import SimpleNamespace
 
-from tests.brute_force import cells, values
+from tests.brute_force import cells, flat, values, visits
 from tests.brute_force.values import distinct, grouped, integer, known, present, tidy
 
 BOM = b"\xef\xbb\xbf"
@@ -72,7 +73,9 @@ class File:
 
     def _record(self, group, text, tolerant):
         fields, width = split(text, tolerant), len(self.columns)
-        shape = "broken" if fields is None else "short" if len(fields) < width else "long" if len(fields) > width else "full"
+        shape = "broken"
+        if fields is not None:
+            shape = "short" if len(fields) < width else "long" if len(fields) > width else "full"
         return Record(group[0], len(group), text, fields, shape, all(is_utf8(self.raw[n]) for n in group))
 
     def expanded(self):
@@ -142,7 +145,8 @@ def load_export_records(tables):
 
 def detect_file_encoding(tables):
     for file in exports(tables):
-        invalid, size = (len(file.invalid), min(file.invalid, default=None)), sum(len(raw) + 1 for raw in file.raw.values())
+        invalid = len(file.invalid), min(file.invalid, default=None)
+        size = sum(len(raw) + 1 for raw in file.raw.values())
         yield file.id, file.encoding, file.raw[file.start].startswith(BOM), *invalid, len(file.raw) - 1, size
 
 
@@ -178,6 +182,20 @@ def schema_difference(tables):
             yield file.id, name, "removed" if name not in final else "kept" if name in file.columns else "new"
 
 
+def hits_per_export_file(tables):
+    for file in (file for file in exports(tables) if file.kept):
+        rows = [{"hits": row["hits"] if "hits" in file.nested else None} for row in file.kept.values()]
+        yield from ((file.id, *figures) for figures in visits.hits_report(SimpleNamespace(visits=rows)))
+
+
+def profile_wide_file_numbers(tables):
+    for file in wide_files(tables):
+        for name in file.columns:
+            found = [values.number(text) for text in known(row[name] for row in file.kept.values())]
+            if found and None not in found:
+                yield file.id, name, len(found), *flat.numeric_figures(found), *flat.outlier_figures(found)
+
+
 def clean_with_fallback(tables):
     for file in wide_files(tables):
         shapes = Counter(record.shape for record in file.records)

@@ -99,12 +99,27 @@ def write_all_text_csv(tables):
                 yield row["row_id"], name, values.plain_decimal(value) if isinstance(value, float) else str(value)
 
 
+def category_columns_per_batch(tables):
+    for batch, rows in grouped(cleaned(tables, ()), itemgetter("batch_id")).items():
+        for name in names(tables, "string"):
+            yield batch, name, distinct(column(rows, name)), distinct(column(rows, name)) < 20
+
+
+def numeric_figures(found):
+    spread = statistics.stdev(found) if len(found) > 1 else None
+    return (mean(found), quantile(found, 0.5), spread, min(found), max(found)) if found else (0.0,) * 5
+
+
+def outlier_figures(found):
+    lower, upper = fences(found)
+    beyond = sum(x < lower for x in found), sum(x > upper for x in found)
+    return quantile(found, 0.25), quantile(found, 0.75), lower, upper, *beyond
+
+
 def profile_numeric_columns(tables):
     for name in names(tables, "int64", "double", "bool"):
         found = numbers(tables.flat_visits, name)
-        spread = statistics.stdev(found) if len(found) > 1 else None
-        figures = (mean(found), quantile(found, 0.5), spread, min(found), max(found)) if found else (0.0,) * 5
-        yield name, *figures, len(tables.flat_visits) - len(found), found.count(0)
+        yield name, *numeric_figures(found), len(tables.flat_visits) - len(found), found.count(0)
 
 
 def profile_text_columns(tables):
@@ -122,9 +137,7 @@ def top_values(tables):
 def severe_outlier_counts(tables):
     for name in names(tables, "int64", "double"):
         found = numbers(tables.flat_visits, name)
-        lower, upper = fences(found)
-        beyond = sum(x < lower for x in found), sum(x > upper for x in found)
-        yield name, len(found), quantile(found, 0.25), quantile(found, 0.75), lower, upper, *beyond
+        yield name, len(found), *outlier_figures(found)
 
 
 def severe_outliers_per_batch(tables):
@@ -149,7 +162,7 @@ def trim_outliers_until_stable(tables):
 
 def traffic_source_summary(tables):
     channels = Counter(label(row["channel"]) for row in tables.flat_visits)
-    for key, rows in grouped(tables.flat_visits, lambda row: (label(row["channel"]), label(row["traffic_src"]))).items():
+    for key, rows in grouped(tables.flat_visits, lambda r: (label(r["channel"]), label(r["traffic_src"]))).items():
         revenues = numbers(rows, "totals_revenue")
         sales = sum(x > 0 for x in revenues), math.fsum(revenues)
         yield *key, len(rows), distinct(column(rows, "visitor_id")), *sales, len(rows) / channels[key[0]]

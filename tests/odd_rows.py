@@ -36,22 +36,30 @@ HITS_CELLS = [
     """[{"type": "PAGE", "page": "/a?x=1", "time": 5}, 3, null, "{}", {"type": "PAGE", "page": "/a", "time": "9"}]""",
     """[{'type': 'PAGE', 'page': '/b', 'title': 'True story, None such'}, {'type': 'page', 'page': '/c'}]""",
     """[{'type': 'PAGE', 'page': '?', 'isInteraction': True, 'title': null}, [], {"type": "PAGE", "page": 4}]""",
-    """[{"event_label": "first", "event": {"label": "last", "name": "n", "category": 1}, "time": 9223372036854775807}]""",
+    """[{"event_label": "first", "event": {"label": "last", "name": "n", "category": 1},
+        "time": 9223372036854775807}]""",
     """[{"event": {"label": "first"}, "event_label": null, "Event": {"Label": 1}, "time": -63900000000000}]""",
     """["x", {"event_label": "first", "event": {"label": 0.0001}, "k": {"gone": 1}, "k": [], "o": {}}]""",
-    """[{"l": [{"p": 9, "q": {"b": 1, "a": [true]}}, {"p": 8}], "l_count": "x", "m": [1, 2], "title": "a,\\"b\\"\\n"}]""",
+    """[{"l": [{"p": 9, "q": {"b": 1, "a": [true]}}, {"p": 8}], "l_count": "x", "m": [1, 2],
+        "title": "a,\\"b\\"\\n"}]""",
     """[{"action": "add"}, {"action": "view"}, {"action": "checkout"}, {"action": "add"}, {"action": "purchase"}]""",
     """[{'action': 'view', 'isInteraction': False}, {'action': 'add'}, {'action': 'checkout'}, {'action': 'purchase',
         'products': [{'sku': 'A', 'price': '100', 'quantity': 2}, 5, {'sku': 'A', 'price': 'n.d.', 'quantity': 1},
         {'sku': None}, {'sku': 'B', 'name': 'Lamp', 'price': 3}]}]""",
-    """[{"title": "NA", "products": {"sku": "C"}, "update": "1/2/2024"}, {"title": "line\\r\\nbreak\\r", "page": " "}]""",
+    """[{"title": "NA", "products": {"sku": "C"}, "update": "1/2/2024"},
+        {"title": "line\\r\\nbreak\\r", "page": " "}]""",
     """[{"title": "\\True"}]""",
 ]
-DATES = [None, "", "1/2/2024", " 2024-2-29 ", "01-02-2024", "02-13-2024", "31/02/2024", "02/13/2024", "20240801", "zz"]
-DATES += ["1/2/2024\t 3:4:5", "2024-01-01 24:00:00", "2024-01-01 23:59:60", "2024-03-10 02:30:00", "1/1/1677", "2262-1-1"]
-DATES += ["2024-01-01T23:30:00-01:45", "2024-01-01T00:00:00Z", "2024-1-1T00:00:00", "2024-01-01T01:00:00+23:00", "1678-1-1"]
-TEXTS = [None, "", " ", "Direct", "DIRECT", "\x1cDirect\x85", "NA", "a\N{IDEOGRAPHIC SPACE}\xa0b", "\N{ZERO WIDTH SPACE}"]
-TEXTS += ['"quoted", \\', "two\r\nlines\r", "\xc9LITE", "#note", "x" * 50, "\N{GRINNING FACE}" * 51, "\N{FULLWIDTH TILDE}"]
+DATES = [
+    *(None, "", "1/2/2024", " 2024-2-29 ", "01-02-2024", "02-13-2024", "31/02/2024", "02/13/2024", "20240801", "zz"),
+    *("1/2/2024\t 3:4:5", "2024-01-01 24:00:00", "2024-01-01 23:59:60", "2024-03-10 02:30:00", "1/1/1677", "2262-1-1"),
+    *("2024-01-01T23:30:00-01:45", "2024-01-01T00:00:00Z", "2024-1-1T00:00:00", "2024-01-01T01:00:00+23:00"),
+    "1678-1-1",
+]
+TEXTS = [
+    *(None, "", " ", "Direct", "DIRECT", "\x1cDirect\x85", "NA", "a\N{IDEOGRAPHIC SPACE}\xa0b", "\N{ZERO WIDTH SPACE}"),
+    *('"quoted", \\', "two\r\nlines\r", "\xc9LITE", "#note", "x" * 50, "\N{GRINNING FACE}" * 51, "\N{FULLWIDTH TILDE}"),
+]
 NUMBER_TEXTS = [None, "", " 12 ", "+1.", ".5e-3", "1e999", "1,5", "15f", "0x1F", "Infinity", " null ", "9" * 20]
 DOUBLES = [None, math.nan, math.inf, -math.inf, 0.0, -3600.0, 1e-7, 2e23, 0.1 + 0.2, 12345678.9]
 
@@ -135,8 +143,10 @@ def _exports(draw, visits):
     return [
         _csv(rows[:60]).encode(),
         BOM + _csv([row[::-1] for row in rows[:2] + rows[60:]], "\r\n").encode("latin-1", "replace"),
-        b'\n\r\nnotes,notes,notes.1,"de\nvice",geo,geo_a\n1,2,3,4,5,6,7\n"a"b\n\n,NA,"null",x,"{""a"":1}",p\n5\n,,,,{},q',
-        b'visit_id,notes,hits\n1,15" screen,x\n2,17" screen\n3,"long\n\n,\n""\n\n\n\n\n\n\n\nnote",[]\n4,"cut\n' + b"5,6\n" * 20,
+        b'\n\r\nnotes,notes,notes.1,"de\nvice",geo,geo_a\n1,2,3,4,5,6,7\n'
+        b'"a"b\n\n,NA,"null",x,"{""a"":1}",p\n5\n,,,,{},q',
+        b'visit_id,notes,hits\n1,15" screen,x\n2,17" screen\n3,"long\n\n,\n""\n\n\n\n\n\n\n\nnote",[]\n'
+        b'4,"cut\n' + b"5,6\n" * 20,
         b'hits,hits\n"[{""a"":1}]","[{""a"":1}]"\nx,y\n[]',
         BOM + b"\n" + BOM + b"\nvisit_id",
         b'"broken"header,b\n1,2',
@@ -158,7 +168,8 @@ def _wide_files(draw):
         return [i, draw.choice(DATES), draw.choice(["20240101", "1E1"]), *texts, "a, b", *typed, *hits]
 
     table = _csv([header, *map(row, range(60))], "\r\n")
-    damaged = [b"P\xe2\x82G", b"\xed\xa0\x80", b"\xef\xbf\xbd\xc0\xaf", b"\xf4\x90\x80\x80", b"\xf0\x9f\x98", b"\xff" * 60]
+    damaged = [b"P\xe2\x82G", b"\xed\xa0\x80", b"\xef\xbf\xbd\xc0\xaf", b"\xf4\x90\x80\x80"]
+    damaged += [b"\xf0\x9f\x98", b"\xff" * 60]
     return [
         BOM + table.encode(),
         table.encode("latin-1", "replace"),

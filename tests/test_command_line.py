@@ -58,6 +58,18 @@ def test_run_and_clean(spark, export, tmp_path):
     assert read_csv_parts(tmp_path / "again" / "csv") == (header, records)
 
 
+def test_load_with_own_schema(spark, export, tmp_path):
+    assert main(["load", export, str(tmp_path / "out"), "--schema", "visit_id double, absent boolean"]) == 0
+    loaded = rows_of(spark.read.parquet(str(tmp_path / "out" / "records")).orderBy("row_no"))
+    assert loaded == [("january.csv", 1, 2, 1.0, None), ("january.csv", 2, 3, 2.0, None)]
+
+
+def test_files_stored_as_lines_serve_the_queries(spark, export, tmp_path, capsys):
+    assert main(["lines", "export_lines", export, str(tmp_path / "data")]) == 0
+    assert main(["query", "detect_file_encoding", str(tmp_path / "data"), str(tmp_path / "out")]) == 0
+    assert "latin-1" in capsys.readouterr().out
+
+
 def test_query(spark, odd_dir, tmp_path):
     assert main(["query", "daily_kpis", odd_dir, str(tmp_path)]) == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == len(read_csv_parts(tmp_path / "csv")[1])
@@ -72,3 +84,11 @@ def test_a_missing_input_is_named_and_nothing_is_written(spark, tmp_path, capsys
 def test_an_input_inside_the_output_is_refused(spark, export, tmp_path, capsys):
     assert main(["expand", export, str(tmp_path)]) == 1
     assert "inside" in capsys.readouterr().err
+
+
+def test_a_folder_with_other_files_is_not_written_into(spark, export, tmp_path, capsys):
+    kept = tmp_path / "out" / "csv" / "mine.csv"
+    kept.parent.mkdir(parents=True)
+    kept.write_text("a\n")
+    assert main(["expand", export, str(tmp_path / "out")]) == 1
+    assert "no earlier run wrote" in capsys.readouterr().err and kept.exists()

@@ -15,6 +15,9 @@ from visitloom.functions.arrays import tally
 from visitloom.functions.binding import let
 from visitloom.operators.expansion import ExpansionOptions, expand
 
+AWKWARD_TEXT = ["True", ", None", "'", '"', "\\", "x41", "{", "]", "\xa0", "\xe9", "1E5", "1.0"]
+JSON_TOKENS = ["[", "]", "{", "}", ",", ":", "1", '"a"', "'a'", "None", " ", "null"]
+
 
 @pytest.fixture
 def draw():
@@ -44,19 +47,19 @@ def random_cells(draw, count=4000):
             return {draw.choice(["a", "b", "a_b", "a_count", "a_1_b", "A", "it's"]): value(depth - 1) for _ in range(3)}
         if kind > 0.5:
             return [value(depth - 1) for _ in range(draw.randrange(3))]
-        word = "".join(draw.choices(["True", ", None", "'", '"', "\\", "x41", "{", "]", "\xa0", "\xe9", "1E5", "1.0"], k=2))
+        word = "".join(draw.choices(AWKWARD_TEXT, k=2))
         return draw.choice([word, word, True, False, None, -12, 0.25, 1e-9])
 
     def damaged(cell):
         at = draw.randrange(len(cell) + 1)
-        return draw.choice([cell[:at], cell[:at] + cell[at + 1 :], cell[:at] + draw.choice("'\",:]}\\ \tT0") + cell[at:]])
+        return cell[:at] + draw.choice(["", cell[at + 1 :], draw.choice("'\",:]}\\ \tT0") + cell[at:]])
 
     whole = [draw.choice([repr, json.dumps])([value(3), value(2)] if i % 4 else value(3)) for i in range(count)]
     return [damaged(cell) if draw.random() < 0.5 else cell for cell in whole]
 
 
 def test_readable_cells(check, draw):
-    inputs = random_cells(draw) + joined(draw, ["[", "]", "{", "}", ",", ":", "1", '"a"', "'a'", "None", " ", "null"], 7)
+    inputs = random_cells(draw) + joined(draw, JSON_TOKENS, 7)
     check(json_cells.is_unreadable, lambda cell: cells.read(cell) is cells.UNREADABLE, inputs)
     check(json_cells.is_standard_json, lambda cell: cells.read_standard(cell) is not cells.UNREADABLE, inputs)
     check(json_cells.list_length, lambda cell: cells.length(cells.read(cell)), inputs)
@@ -97,7 +100,8 @@ def test_white_space_is_exactly_what_python_splits_on(check):
 
 
 def test_numbers(check, draw):
-    inputs = joined(draw, ["1", "0", "9" * 18, "+", "-", ".", "e", "E", " ", "\n", "f", "\N{ARABIC-INDIC DIGIT ONE}"], 6)
+    pieces = ["1", "0", "9" * 18, "+", "-", ".", "e", "E", " ", "\n", "f", "\N{ARABIC-INDIC DIGIT ONE}"]
+    inputs = joined(draw, pieces, 6)
     check(numbers.to_number, values.number, inputs)
     check(numbers.to_integer, values.integer, inputs)
     check(lambda x: numbers.floor_divide(x, 7), lambda n: n // 7, [-(2**63), -8, -7, -1, 0, 6, 7, 2**63 - 1], "bigint")
@@ -137,7 +141,7 @@ def test_own_date_formats(check):
 def test_ill_formed_bytes_are_replaced_as_unicode_prescribes(check, draw):
     pieces = [bytes([byte]) for byte in b"A\x80\x8f\x90\x9f\xa0\xbd\xbf\xc0\xc2\xe0\xe2\xed\xef\xf0\xf4\xf5"]
     inputs = joined(draw, pieces, 7, 20_000)
-    check(lambda x: encoding.decode(x, F.lit(encoding.UTF_8)), lambda raw: raw.decode(errors="replace"), inputs, "binary")
+    check(lambda x: encoding.decode(x, F.lit("utf-8")), lambda raw: raw.decode(errors="replace"), inputs, "binary")
     check(encoding.is_utf8, files.is_utf8, inputs, "binary")
 
 

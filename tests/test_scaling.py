@@ -29,7 +29,8 @@ def test_quantiles_of_a_hot_group_are_exact_and_spread_over_slices(spark, large_
     table = frame(spark, [(name, float(x)) for name, xs in groups.items() for x in xs], "name string, value double")
     ranked = distribution.rank(distribution.histogram(table, ["name"]), ["name"])
     figures = [distribution.quantile(p) for p in (0, 0.25, 0.5, 0.999, 1)]
-    found = ranked.groupBy("name").agg(F.count_distinct("slice"), distribution.standard_deviation(sample=False), *figures)
+    deviation = distribution.standard_deviation(sample=False)
+    found = ranked.groupBy("name").agg(F.count_distinct("slice"), deviation, *figures)
     for name, slices, spread, *quantiles in rows_of(found):
         assert quantiles == pytest.approx(np.quantile(groups[name], (0, 0.25, 0.5, 0.999, 1)), rel=1e-15)
         assert spread == pytest.approx(np.std(groups[name]), rel=1e-5)

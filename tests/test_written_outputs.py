@@ -98,7 +98,8 @@ def test_step_two_cleans_each_file_by_its_method(spark, run, tables, tmp_path):
 
 def test_a_file_report_has_exact_statistics(spark, tmp_path):
     prices = [1, 2, 2, 3, 0, 900]
-    rows = [f"{price},{tier},{day},true," for price, tier, day in zip(prices, "A a B\t b A NA".split(" "), "1/2/2024 x NA NA NA NA".split())]
+    tiers, days = ["A", "a", "B\t", "b", "A", "NA"], ["1/2/2024", "x", "", "", "", ""]
+    rows = [f"{price},{tier},{day},true," for price, tier, day in zip(prices, tiers, days)]
     clean_files.clean_files(lines_frame(spark, "\n".join(["price,tier,date,flag,none", *rows]).encode()), str(tmp_path))
     (report,) = documents(tmp_path / "report" / "json")
     assert [tuple(change.values()) for change in report["changes"]] == [

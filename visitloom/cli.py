@@ -15,11 +15,12 @@ from visitloom.operators.cleaning import CATEGORY_LIMIT, CleaningOptions
 from visitloom.operators.expansion import HIT_LIMIT, ExpansionOptions
 from visitloom.plans.clean_files import Method, clean_files
 from visitloom.plans.end_to_end import clean_expansion, expand_and_clean
-from visitloom.plans.expand_files import expand_files
+from visitloom.plans.expand_files import expand_files, load_records
 from visitloom.session import build_session
 from visitloom.sinks.tables import replace_table
 from visitloom.sources.lines import read_lines
-from visitloom.storage import child, require_apart
+from visitloom.sources.tables import EXPORT_RECORD_SCHEMA, table_path
+from visitloom.storage import child, claim_folder, require_apart, require_input
 
 _DIALECTS = {"tolerant": TOLERANT, "standard": STANDARD, "own": OWN_OUTPUT}
 _SHOWN_ROWS = 40
@@ -30,7 +31,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session(args.master)
     try:
+        require_input(spark, args.input)
         require_apart(spark, args.input, args.output)
+        claim_folder(spark, args.output)
         args.run(spark, args).show(_SHOWN_ROWS, truncate=60)
     except (FileNotFoundError, ValueError) as error:
         print(f"visitloom: {error}", file=sys.stderr)
@@ -59,6 +62,17 @@ def _reclean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return clean_expansion(spark, args.input, args.output, _cleaning(args)).summary
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load raw CSV exports, unexpanded, into one Parquet table with a declared schema."""
+    return load_records(read_lines(spark, args.input), args.output, args.schema).groupBy("file_id").count()
+
+
+def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store CSV files as a table of lines in a data folder, for the ready-made queries."""
+    stored = replace_table(read_lines(spark, args.input), table_path(args.output, args.table))
+    return stored.groupBy("file_id").count()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on a folder of Parquet tables, and store its result."""
     query = find_queries()[args.name]
@@ -89,6 +103,12 @@ def _parser() -> argparse.ArgumentParser:
     wide_files.add_argument("--method", type=Method, choices=list(Method), help="default: chosen for each file")
     wide_files.add_argument("--dialect", choices=_DIALECTS, default="tolerant", help="how the CSV is quoted")
 
+    declared = argparse.ArgumentParser(add_help=False)
+    declared.add_argument("--schema", default=EXPORT_RECORD_SCHEMA, help="such as 'visit_id bigint, hits string'")
+
+    table = argparse.ArgumentParser(add_help=False)
+    table.add_argument("table", choices=("export_lines", "expanded_lines"), help="raw exports or wide files")
+
     named = argparse.ArgumentParser(add_help=False)
     named.add_argument("name", choices=sorted(find_queries()), metavar="name", help="one of: %(choices)s")
 
@@ -100,6 +120,8 @@ def _parser() -> argparse.ArgumentParser:
         ("clean", _clean, [cleaning, wide_files]),
         ("run", _run, [expansion, cleaning]),
         ("reclean", _reclean, [cleaning]),
+        ("load", _load, [declared]),
+        ("lines", _lines, [table]),
         ("query", _query, [named]),
     ):
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)

@@ -169,7 +169,8 @@ def leading_fields(cells: Column) -> Column:
 
 def pad_record(text: Column, empty_fields: Column) -> Column:
     """Append empty fields. A record of one empty field gets quotes, or readers would skip it as a blank line."""
-    return F.when((text == "") & (empty_fields == 0), '""').otherwise(F.concat(text, F.repeat(F.lit(","), empty_fields)))
+    padded = F.concat(text, F.repeat(F.lit(","), empty_fields))
+    return F.when((text == "") & (empty_fields == 0), '""').otherwise(padded)
 
 
 def _gap(cells: Column, i: Column, ordinal: Column) -> Column:

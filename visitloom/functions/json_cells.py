@@ -30,7 +30,8 @@ def parse(cell: Column, data_type: str = "variant") -> Column:
 
 def parse_standard(cell: Column, data_type: str = "variant") -> Column:
     """Like `parse`, but for standard JSON only."""
-    return _parse_whole(cell, data_type, single_quotes=False)
+    # A failed parse costs an exception, so cells that open with a single quote are ruled out beforehand.
+    return F.when(~cell.rlike(r"\A[\[{]*+'"), _parse_whole(cell, data_type, single_quotes=False))
 
 
 def parse_object(cell: Column, keys: Sequence[str]) -> Column:

@@ -39,7 +39,8 @@ _ELLIPSIS = "..."
 def tidy(text: Column) -> Column:
     """Turn each run of white space into one space and remove it at both ends."""
     # Most values are printable ASCII with single spaces, which a much simpler pattern can rule out.
-    return F.trim(F.when(text.rlike("[^ -~]") | text.contains("  "), F.regexp_replace(text, f"{WHITE_SPACE}+", " ")).otherwise(text))
+    may_change = text.rlike("[^ -~]") | text.contains("  ")
+    return F.trim(F.when(may_change, F.regexp_replace(text, f"{WHITE_SPACE}+", " ")).otherwise(text))
 
 
 def strip(text: Column) -> Column:

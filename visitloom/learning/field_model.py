@@ -43,11 +43,12 @@ _SHAPES = (
     r".*",
 )
 
-# These two numbers bound the size of the model. Values outside the vocabulary are known by their shape.
+# These two numbers bound the size of the model. Rarer values are known by their shape, and rarer fields share one
+# state that fits any value.
 _VOCABULARY = 2000
-_MAX_FIELDS = 1000
+_MODELLED_FIELDS = 500
 
-# Rarer words stay outside the vocabulary, so that they stand in for words that were never seen.
+# Words with fewer uses stay outside the vocabulary, so that they stand in for words that were never seen.
 _LEAST_USES = 5
 
 # A shape that less than this share of a field's values has contradicts the field.
@@ -98,12 +99,15 @@ def learn(rows: DataFrame) -> FieldModel:
     """Count the model from rows whose described `cells` mostly stand under their own names."""
     size = F.count("*").alias("n")
     values = checkpoint(rows.select(F.inline("cells")).groupBy("field", "shape", "word").agg(size))
-    fields = sorted(row.field for row in values.select("field").distinct().take(_MAX_FIELDS + 1))
-    if len(fields) > _MAX_FIELDS:
-        raise ValueError(f"The files have more than {_MAX_FIELDS} different fields; realign them in groups.")
+    by_use = values.groupBy("field").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "field")
+    fields = [row.field for row in by_use.take(_MODELLED_FIELDS)]
+    values = values.filter(F.col("field").isin(fields))
+
+    def modelled(field: Column) -> Column:
+        return F.when(field.isin(fields), field)
 
     def step(field: Column, i: Column) -> Column:
-        return F.struct(F.get("fields", i - 1).alias("after"), field.alias("field"))
+        return F.struct(modelled(F.get("fields", i - 1)).alias("after"), modelled(field).alias("field"))
 
     frequent = values.groupBy("shape", "word").agg(F.sum("n").alias("n")).filter(F.col("n") >= _LEAST_USES)
     vocabulary = frequent.orderBy(F.desc("n"), "word").limit(_VOCABULARY)
@@ -135,7 +139,7 @@ def _estimate(states: dict[str, int], shapes: list[Row], words: list[Row], steps
 
     followers = np.full((len(fields), len(fields)), 0.01)
     for after, field, n in steps:
-        followers[states.get(after, -1), states[field]] += n
+        followers[states.get(after, -1), states.get(field, -1)] += n
 
     filled, in_hit = seen.sum(axis=1), np.char.startswith(fields, "hits_n_")
     most = np.where(in_hit, filled[in_hit].max(initial=1), filled[~in_hit].max(initial=1))

@@ -50,7 +50,8 @@ def predict_purchases(visits: DataFrame, train_before: str) -> DataFrame:
         weightCol="count", regParam=_PRIOR_PRECISION / visit_count, standardization=False, maxIter=30
     )
     predicted = Pipeline(stages=[hasher, regression]).fit(cases).transform(rows)
-    return predicted.select("record_id", "data_split", "purchased", vector_to_array("probability")[1].alias("probability"))
+    probability = vector_to_array("probability")[1]
+    return predicted.select("record_id", "data_split", "purchased", probability.alias("probability"))
 
 
 def evaluate(predictions: DataFrame) -> DataFrame:

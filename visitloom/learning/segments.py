@@ -29,8 +29,7 @@ def segment_visits(flat_visits: DataFrame, count: int = 5) -> DataFrame:
     points = checkpoint(usable.groupBy(*FEATURES).agg(F.count("*").alias("n")))
     centres = _equal_group_means(usable, count)
     if not centres:
-        nothing = F.lit(None)
-        return rows.select("row_id", "usable", nothing.cast("int").alias("segment"), nothing.cast("double").alias("distance"))
+        return rows.selectExpr("row_id", "usable", "int(NULL) AS segment", "double(NULL) AS distance")
 
     centres, means = _refine(points, centres, count)
     numbers = [sorted(means).index(mean) + 1 for mean in means]

@@ -102,7 +102,8 @@ def name_collisions(visits: DataFrame) -> DataFrame:
     """
 
     def describe(place: Place, _: Column) -> Column:
-        return F.struct(F.lower(place.name).alias("folded_name"), place.name.alias("name"), place.source.alias("source"))
+        folded_name = F.lower(place.name).alias("folded_name")
+        return F.struct(folded_name, place.name.alias("name"), place.source.alias("source"))
 
     def mark_repeats(ordered: Column) -> Column:
         def mark(entry: Column, i: Column) -> Column:

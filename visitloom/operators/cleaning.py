@@ -148,3 +148,10 @@ def list_categories(table: DataFrame, limit: int = CATEGORY_LIMIT) -> DataFrame:
         .agg(F.sum("n").alias("row_count"), F.count("*").cast("int").alias("spellings"))
         .withColumn("column_spellings", F.sum("spellings").over(Window.partitionBy("column_name")).cast("int"))
     )
+
+
+def categories_per_group(table: DataFrame, group: str, options: CleaningOptions = DEFAULT_CLEANING) -> DataFrame:
+    """Per group and string column: its distinct values, and whether cleaning the group alone would lower-case it."""
+    values = stack(table, prepared_text(table.drop(group), options), [group])
+    counted = values.groupBy(group, "column_name").agg(F.count_distinct("value").alias("distinct_count"))
+    return counted.withColumn("is_category", F.col("distinct_count") < options.category_limit)

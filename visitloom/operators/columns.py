@@ -34,7 +34,8 @@ def numeric_columns(table: DataFrame, *, booleans: bool = False) -> dict[str, Co
 
 def column_names(spark: SparkSession, names: Iterable[str]) -> DataFrame:
     """One row per name, in `column_name`."""
-    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names)).cast("array<string>")).alias("column_name"))
+    listed = F.lit(list(names)).cast("array<string>")
+    return spark.range(1, numPartitions=1).select(F.explode(listed).alias("column_name"))
 
 
 def stack(table: DataFrame, values: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitloom.functions.binding import let, once
+from visitloom.functions.csv_text import field_named
 from visitloom.functions.json_cells import is_enclosed, list_length
 from visitloom.functions.json_values import value_text
 from visitloom.functions.strict_json import strict_cell, strict_hits_cell
@@ -96,6 +97,11 @@ def is_filled(value: Column) -> Column:
     return ~F.is_variant_null(value)
 
 
+def no_value(_: Column) -> Column:
+    """A `render` for callers that need the names only."""
+    return F.lit(None).cast("string")
+
+
 def with_cells(rows: DataFrame, cells: Column, options: ExpansionOptions, render: Render = value_text) -> DataFrame:
     """Add `hits_count`, `cells` and `route`, given the rows' nested cells."""
     prepare(rows.sparkSession)
@@ -151,7 +157,9 @@ def find_nested_columns(records: DataFrame, options: ExpansionOptions = DEFAULT_
     return Lookup(found.groupBy("file_id").agg(nested.alias("nested")), ["file_id"])
 
 
-def expand_records(records: DataFrame, nested: Lookup, options: ExpansionOptions = DEFAULT_EXPANSION) -> DataFrame:
+def expand_records(
+    records: DataFrame, nested: Lookup, options: ExpansionOptions = DEFAULT_EXPANSION, render: Render = value_text
+) -> DataFrame:
     """Expand kept CSV records. Headers differ from file to file, so the plain columns go into `cells` too."""
 
     def is_nested(field: Column) -> Column:
@@ -159,11 +167,17 @@ def expand_records(records: DataFrame, nested: Lookup, options: ExpansionOptions
 
     named = nested.join(records, salt="block").withColumn("named", _named_fields())
     plain = F.map_from_entries(F.filter("named", lambda field: ~is_nested(field)))
-    return with_cells(named, F.filter("named", is_nested), options).select(
+    return with_cells(named, F.filter("named", is_nested), options, render).select(
         "file_id", "line_no", HITS_COUNT, F.map_concat(plain, "cells").alias("cells"), "route"
     )
 
 
+def count_record_hits(records: DataFrame, nested: Lookup) -> DataFrame:
+    """Add `hits_count` to kept CSV records. They have one only if their file's hits column is nested."""
+    cell = F.when(F.array_contains("nested", HITS), field_named(F.col("fields"), F.col("columns"), HITS))
+    return count_hits(nested.join(records, salt="block").withColumn(HITS, cell))
+
+
 def _named_fields() -> Column:
     """A record's fields as `column_name` and `cell`, with null for missing markers and absent fields."""
     return F.zip_with("columns", "fields", lambda name, field: _named_cell(name, null_if_missing(field)))

@@ -45,7 +45,8 @@ def normalize_cells(visits: DataFrame, nested: Sequence[str]) -> DataFrame:
         visits.select("record_id", F.inline(nested_cells(visits, nested)))
         .filter(cell.isNotNull())
         .withColumn("json_text", normalize_json(cell))
-        .select("record_id", "column_name", text, (text != cell).alias("changed"), is_standard_json(text).alias("is_valid"))
+        .withColumns({"changed": text != cell, "is_valid": is_standard_json(text)})
+        .drop("cell")
     )
 
 
@@ -102,6 +103,7 @@ def _open(node: Column) -> Column:
     def container(kind: str, children: Column) -> Column:
         return let(children, lambda found: F.when(found.isNotNull(), opened(F.lit(kind), found)))
 
-    members = F.transform(F.map_entries(as_object(value)), lambda m: _node(F.concat_ws(".", path, m["key"]), m["value"]))
+    entries = F.map_entries(as_object(value))
+    members = F.transform(entries, lambda entry: _node(F.concat(path, F.lit("."), entry["key"]), entry["value"]))
     elements = F.transform(as_list(value), lambda element: _node(F.concat(path, F.lit("[]")), element))
     return F.coalesce(container("object", members), container("list", elements), opened(scalar_kind(value), F.array()))

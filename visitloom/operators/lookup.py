@@ -30,10 +30,15 @@ class Lookup:
         size = self.frame.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
         return size <= broadcast_limit(self.frame.sparkSession)
 
-    def join(self, rows: DataFrame, salt: str, how: str = "inner") -> DataFrame:
-        """Join the facts to `rows`. `salt` names a column of `rows` that cuts every key into bounded pieces."""
+    def join(self, rows: DataFrame, salt: str | None, how: str = "inner") -> DataFrame:
+        """Join the facts to `rows`.
+
+        `salt` names a column of `rows` that cuts every key into bounded pieces; None if the keys do so already.
+        """
         if self.is_small:
             return rows.join(F.broadcast(self.frame), self.keys, how)
+        if salt is None:
+            return rows.join(self.frame.hint("merge"), self.keys, how)
         per_piece = rows.select(*self.keys, salt).distinct().join(self.frame.hint("merge"), self.keys)
         return rows.join(per_piece.hint("merge"), [*self.keys, salt], how)
 

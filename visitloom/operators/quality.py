@@ -20,7 +20,7 @@ _HOUR_US = 3600 * _SECOND_US
 
 def score_deliveries(visits: DataFrame) -> DataFrame:
     """Per delivery: records with missing ids, unreadable cells, bad or contradictory dates, repeats, and delay."""
-    date = F.col("date")
+    date, delay = F.col("date"), _microseconds(F.col("start_time"), F.col("exported_at"))
     checked = visits.withColumns(
         {
             "date": to_timestamp(tidy(F.col("visit_date"))),
@@ -34,7 +34,7 @@ def score_deliveries(visits: DataFrame) -> DataFrame:
         F.count_if(F.isnotnull("visit_date") & date.isNull()).alias("bad_dates"),
         F.count_if(F.to_date(date) != F.to_date("start_time")).alias("date_conflicts"),
         F.count("visit_id").alias("repeats"),
-        floor_divide(F.max(_microseconds(F.col("start_time"), F.col("exported_at"))), _HOUR_US).alias("max_delay_hours"),
+        floor_divide(F.max(delay), _HOUR_US).alias("max_delay_hours"),
     )
     # Every identified record is a repeat except each visit's first, so no record has to be joined to its visit.
     first_batches = visits.filter(F.isnotnull("visit_id")).groupBy("visit_id").agg(

@@ -66,6 +66,11 @@ def fold_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.list_categories(read_table(spark, data_dir, "flat_visits"))
 
 
+def category_columns_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that each delivery, cleaned by itself, would lower-case. Where deliveries differ, cases mix."""
+    return cleaning.categories_per_group(read_table(spark, data_dir, "flat_visits"), "batch_id")
+
+
 def write_all_text_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the table uncleaned with all columns as text, and return every filled data cell as read back."""
     path = child(output or new_folder(spark, "write_all_text_csv"), "csv")

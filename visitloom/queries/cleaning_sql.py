@@ -12,7 +12,8 @@ from visitloom.queries.shared_sql import (
     tidy,
 )
 
-_TIDIED = f"(SELECT *, {tidy('value')} AS tidied, regexp_matches(column_name, 'date|fecha') AS is_date FROM {TEXT_CELLS})"
+_TIDIED = f"""(
+    SELECT *, {tidy("value")} AS tidied, regexp_matches(column_name, 'date|fecha') AS is_date FROM {TEXT_CELLS})"""
 
 _STAGES = f"""(
     SELECT *, count(DISTINCT prepared) OVER (PARTITION BY column_name) < 20 AS is_category

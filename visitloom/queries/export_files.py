@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitloom.functions.csv_text import STANDARD
 from visitloom.operators import file_audit
+from visitloom.operators.expansion import count_record_hits, find_nested_columns
+from visitloom.operators.hit_statistics import REPORT_FIGURES, hit_distribution
 from visitloom.plans.clean_files import filled_values
 from visitloom.plans.end_to_end import expand_and_clean
 from visitloom.plans.expand_files import expand_files, load_records
-from visitloom.sources.csv_files import CsvFiles
+from visitloom.sources.csv_files import CsvFiles, is_kept, stage
 from visitloom.sources.tables import read_table
 from visitloom.storage import new_folder
 
@@ -55,6 +57,13 @@ def schema_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_audit.expansion_changes(_files(spark, data_dir))
 
 
+def hits_per_export_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hit report's figures for each export that has kept records, without expanding or writing anything."""
+    records = stage(_files(spark, data_dir).records().filter(is_kept()))
+    counts = count_record_hits(records, find_nested_columns(records))
+    return hit_distribution(counts, ["file_id"]).select("file_id", *REPORT_FIGURES)
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "export_lines")
 

@@ -28,7 +28,8 @@ def hits_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
 def number_and_route_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's number in export order, its hit count, and whether it is a main or an outlier visit."""
     visits = read_for_parsing(spark, data_dir, "visits")
-    return number_rows(count_hits(visits), "record_id", keys=visits).select("record_id", "row_no", "hits_count", "route")
+    numbered = number_rows(count_hits(visits), "record_id", keys=visits)
+    return numbered.select("record_id", "row_no", "hits_count", "route")
 
 
 def top_outlier_visits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,11 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_audit.column_types(_files(spark, data_dir))
 
 
+def profile_wide_file_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics and severe outliers of every numeric column of every file, before it is cleaned."""
+    return file_audit.numeric_column_profiles(_files(spark, data_dir))
+
+
 def first_errors_digest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the registry of all faulty lines, and return each file's first ten with the number remaining."""
     path = child(output or new_folder(spark, "first_errors_digest"), "errors")

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_MARKER = "_VISITLOOM"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,6 +63,14 @@ def require_apart(spark: SparkSession, source: str, output: str) -> None:
         raise ValueError(f"Input and output must not lie inside one another: {source}, {output}")
 
 
+def claim_folder(spark: SparkSession, output: str) -> None:
+    """Mark a new or empty folder as the library's, and refuse one that holds other files, which a job could replace."""
+    marker = child(output, _MARKER)
+    if exists(spark, child(output, "*")) and not exists(spark, marker):
+        raise ValueError(f"The output folder holds files that no earlier run wrote: {output}")
+    write_document(spark, marker, "")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a path names a single file rather than a folder."""
     file_system, location = _resolve(spark, path)

@@ -8,15 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitloom.functions.json_cells import is_unreadable
-from visitloom.functions.numbers import total
+from visitloom.functions.numbers import floor_divide, total
 from visitloom.functions.wide_names import HITS, HITS_COUNT
 from visitloom.operators import expansion
 from visitloom.operators.cleaning import DEFAULT_CLEANING, CleaningOptions, clean_table
 from visitloom.operators.expansion import DEFAULT_EXPANSION, HIT_LIMIT, NESTED_COLUMNS, OUTLIER, ExpansionOptions
-from visitloom.operators.ordering import with_block
 from visitloom.storage import child
 from visitloom.streaming.stored_streams import StoredStream, append_rows, upsert_rows
 
+# Part of the key of stored state; a change would count known records again.
+_IDS_PER_STATE_ROW = 2**16
+
 
 def expand_arrivals(visits: DataFrame, output: str, options: ExpansionOptions = DEFAULT_EXPANSION) -> StoredStream:
     """Append expanded visits to the main and outlier tables. A new key needs no restart: it is only a map key."""
@@ -59,7 +61,7 @@ def count_hourly(visits: DataFrame, output: str, hit_limit: int = HIT_LIMIT) ->
 
 def register_columns(visits: DataFrame, output: str, options: ExpansionOptions = DEFAULT_EXPANSION) -> StoredStream:
     """Keep, per wide name, when it was first and last exported and how many records yield it."""
-    expanded = expansion.expand(visits, options=options, render=expansion.is_filled)
+    expanded = expansion.expand(visits, options=options, render=expansion.no_value)
     names = (
         expansion.to_long(expanded, "exported_at")
         .groupBy("column_name")
@@ -76,20 +78,21 @@ def keep_latest(reexports: DataFrame, output: str) -> StoredStream:
     """Keep each visit's newest record and its number of `versions`; records without a visit go to quarantine/.
 
     To count a row once however far apart its copies come, the state remembers record ids. It is kept per visit
-    and block of ids, which bounds each set, and copies merge before the shuffle. The state grows with the
-    records, so large streams should use the RocksDB state store. The block size must not change between runs.
+    and range of ids, which bounds each set, and copies merge before the shuffle. The state grows with the
+    records, so large streams should use the RocksDB state store.
     """
     record = F.struct("exported_at", "record_id", "visitor_id", "campaign", HITS_COUNT)
-    per_block = (
-        with_block(expansion.count_hits(reexports.filter(F.isnotnull("visit_id"))), "record_id")
-        .groupBy("visit_id", "block")
+    per_range = (
+        expansion.count_hits(reexports.filter(F.isnotnull("visit_id")))
+        .groupBy("visit_id", floor_divide(F.col("record_id"), _IDS_PER_STATE_ROW).alias("id_range"))
         .agg(F.max(record).alias("newest"), F.size(F.collect_set("record_id")).alias("versions"))
     )
-    stored = upsert_rows(per_block, output, ["visit_id", "block"])
+    stored = upsert_rows(per_range, output, ["visit_id", "id_range"])
     quarantine = append_rows(reexports.filter(F.isnull("visit_id")), child(output, "quarantine"))
 
     def current_visits() -> DataFrame:
-        visits = stored.read().groupBy("visit_id").agg(F.max("newest").alias("newest"), F.sum("versions").alias("versions"))
+        totals = F.max("newest").alias("newest"), F.sum("versions").alias("versions")
+        visits = stored.read().groupBy("visit_id").agg(*totals)
         fields = [f"newest.{name}" for name in ("record_id", "exported_at", "visitor_id", "campaign", HITS_COUNT)]
         return visits.select("visit_id", *fields, "versions")
 
