@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from visitloom.functions.numbers import total
 from visitloom.functions.text import label
+from visitloom.operators.columns import stack
 from visitloom.operators.ordering import running_totals
 from visitloom.operators.typed_tables import with_visit_fields
 from visitloom.storage import checkpoint
@@ -45,7 +46,8 @@ def predict_purchases(visits: DataFrame, train_before: str) -> DataFrame:
     if purchases in (0, visit_count):
         return rows.drop(*INPUTS).withColumn("probability", F.lit(float(purchases > 0)))
 
-    hasher = FeatureHasher(inputCols=list(INPUTS), outputCol="features", numFeatures=_HASHED_FEATURES)
+    inputs = sorted({"channel", *_informative_inputs(cases, purchases / visit_count)})
+    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_HASHED_FEATURES)
     regression = LogisticRegression(
         weightCol="count", regParam=_PRIOR_PRECISION / visit_count, standardization=False, maxIter=30
     )
@@ -66,3 +68,18 @@ def evaluate(predictions: DataFrame) -> DataFrame:
         F.sum("positives").alias("purchases"),
         F.try_divide(ordered_pairs, F.sum("positives").cast("double") * F.sum("negatives")).alias("area_under_roc"),
     )
+
+
+def _informative_inputs(cases: DataFrame, rate: float) -> list[str]:
+    """The inputs whose values differ in purchase rate clearly more than by chance; the others would add noise.
+
+    An input passes if its chi-squared statistic lies three standard deviations above what chance gives.
+    """
+    per_value = (
+        stack(cases, {name: F.col(name) for name in INPUTS}, ["label", "count"])
+        .groupBy("column_name", "value")
+        .agg(F.sum("count").alias("n"), F.sum(F.col("count") * (F.col("label") - rate)).alias("excess"))
+    )
+    statistic, freedom = F.sum(F.col("excess") ** 2 / (F.col("n") * rate * (1 - rate))), F.count("*") - 1
+    tested = per_value.groupBy("column_name").agg(statistic > freedom + 3 * F.sqrt(2 * freedom))
+    return [name for name, passes in tested.collect() if passes]
