@@ -1,7 +1,5 @@
 """Every public query, with the brute-force version and the SQL of those that have them."""
 
-from functools import cache
-
 from tests.brute_force import files, flat, visits
 from visitloom.catalog import find_queries
 from visitloom.queries import cleaning_sql, dashboard_sql, expanding_sql, hits_sql, profiles_sql, streams_sql
@@ -14,9 +12,3 @@ def _named_like_queries(*modules):
 QUERIES = find_queries()
 BRUTE_FORCE = _named_like_queries(files, flat, visits)
 SQL = _named_like_queries(cleaning_sql, dashboard_sql, expanding_sql, hits_sql, profiles_sql, streams_sql)
-
-
-@cache
-def result_of(name, spark, data_dir):
-    """A query's result as an Arrow table, computed once for all the tests that compare it."""
-    return QUERIES[name](spark, data_dir).toArrow()

@@ -1,11 +1,14 @@
 """One Spark session for all tests, and the data folders that the queries are checked on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
 
 from tests import odd_rows
+from tests.catalog import QUERIES
 from tests.support import LARGE_SCALE_SETTINGS, settings, write_tables
 from visitloom.session import BLOCK_ROWS_SETTING, build_session
 
@@ -68,3 +71,25 @@ def data_dir(request):
     if request.param == "no_rows":
         return request.getfixturevalue("empty_dir")
     return str(Path(os.environ["TEST_DATA_DIR"], request.param))
+
+
+@pytest.fixture(scope="session")
+def results_on(request, spark):
+    """Run the selected queries on a data folder once, several at a time, as each is too small to fill the cores."""
+    names = sorted({item.callspec.params["name"] for item in request.session.items if "result" in item.fixturenames})
+
+    def run(name, folder):
+        return QUERIES[name](spark, folder).toArrow()
+
+    @cache
+    def run_all(folder):
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(run, name, folder) for name in names}
+
+    return run_all
+
+
+@pytest.fixture
+def result(results_on, data_dir, name):
+    """The named query's result as an Arrow table."""
+    return results_on(data_dir)[name].result()

@@ -2,13 +2,12 @@
 
 import pytest
 
-from tests.catalog import BRUTE_FORCE, QUERIES, result_of
+from tests.catalog import BRUTE_FORCE, QUERIES
 from tests.support import assert_same_rows, load_tables, rows_of
 
 
 @pytest.mark.parametrize("name", sorted(BRUTE_FORCE))
-def test_query_matches_brute_force(spark, data_dir, name):
-    result = result_of(name, spark, data_dir)
+def test_query_matches_brute_force(result, data_dir, name):
     # Output sizes depend on the number of parts; they are checked against the written files instead.
     result = result.select([column for column in result.column_names if column != "output_bytes"])
     assert_same_rows(rows_of(result), BRUTE_FORCE[name](load_tables(data_dir)))

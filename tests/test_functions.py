@@ -91,6 +91,16 @@ def test_splitting_records(check, draw, dialect):
     )
 
 
+def test_repeated_header_names(check, draw):
+    def expected(names):
+        return files.File(0, [{"line_no": 1, "line_bytes": ",".join(names).encode()}], tolerant=True).columns
+
+    headers = [draw.choices(["a", "a", "A", "a.1", "a.2", "a.1.1", "b"], k=draw.randrange(9)) for _ in range(500)]
+    check(csv_text.distinct_names, expected, headers, "array<string>")
+    wide = ["a", *(f"a.{n}" for n in range(1, 60_000))]
+    check(csv_text.distinct_names, lambda _: wide, [["a"] * len(wide), [*wide[:-1], "a"]], "array<string>")
+
+
 def test_white_space_is_exactly_what_python_splits_on(check):
     spaces = [chr(point) for point in range(sys.maxunicode) if chr(point).isspace()]
     inputs = [f"{char}a{char} {char}b{char}" for char in (*spaces, *map(chr, range(0x3100)))]

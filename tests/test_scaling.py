@@ -1,6 +1,8 @@
 """Hot keys stay split, broadcasts stay checked, and cells are parsed once."""
 
+import json
 import re
+import time
 
 import numpy as np
 import pytest
@@ -13,6 +15,7 @@ from visitloom.concurrency import use_all_cores
 from visitloom.functions.csv_text import STANDARD
 from visitloom.operators import distribution, ordering
 from visitloom.operators.expansion import expand, main_only, to_long
+from visitloom.operators.json_audit import path_census
 from visitloom.operators.lookup import Lookup
 from visitloom.sources.csv_files import CsvFiles
 from visitloom.sources.tables import read_table
@@ -90,6 +93,15 @@ def test_no_filter_parses_again_and_no_join_is_a_product(spark, odd_dir, capsys,
     assert not re.search(r"Filter .*(from_json|regexp_extract_all)|CartesianProduct|NestedLoop|Python", plan)
 
 
+def test_the_path_census_takes_very_long_and_very_deep_cells(spark):
+    long_cell, deep_cell = json.dumps([{"products": [{"sku": "A"}]}] * 20_000), "[" * 300 + "]" * 300
+    started = time.monotonic()
+    found = rows_of(path_census(frame(spark, [(long_cell, deep_cell)], "hits string, geo string")))
+    assert {("hits[].products[].sku", "string", 20_000, 1), ("geo" + "[]" * 299, "list", 1, 1)} <= set(found)
+    # Work that grows with the square of the cell's length takes minutes here.
+    assert time.monotonic() - started < 60
+
+
 def test_large_inputs_are_not_reshuffled(spark):
     enough = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
     assert use_all_cores(enough) is enough

@@ -3,14 +3,13 @@
 import duckdb
 import pytest
 
-from tests.catalog import SQL, result_of
+from tests.catalog import SQL
 from tests.odd_rows import SCHEMAS
 from tests.support import assert_same_rows, rows_of
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_sql(spark, data_dir, name):
-    result = result_of(name, spark, data_dir)
+def test_query_matches_sql(result, data_dir, name):
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)

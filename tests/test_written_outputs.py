@@ -138,6 +138,8 @@ def test_wide_export_has_every_value_under_its_name_and_replaces_earlier_output(
     for route, rows in values.grouped(tables.visits, visits.route).items():
         header, records = read_csv_parts(tmp_path / "csv" / f"route={route}")
         assert header[:9] == list(tables.columns["visits"])[:9]
+        own, per_hit = header[9 : header.index("hits_count")], header[header.index("hits_count") + 1 :]
+        assert own == sorted(own) and per_hit == sorted(per_hit, key=lambda name: (int(name.split("_")[1]), name))
         assert sizes[route] == sum(part.stat().st_size for part in parts(tmp_path / "csv" / f"route={route}"))
         assert len(records) == len(rows)
         by_id = {int(record["record_id"]): record for record in records}

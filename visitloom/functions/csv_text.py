@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from visitloom.functions.arrays import or_empty, tally
 from visitloom.functions.binding import let
 from visitloom.functions.text import is_missing
 
@@ -100,16 +101,22 @@ def all_fields(runs: Column) -> Column:
 
 
 def distinct_names(names: Column) -> Column:
-    """Header names made unique: each repeat gets the lowest suffix .1, .2, ... that no other column has."""
-    width = F.array_size(names)
+    """Header names made unique: each repeat gets the lowest suffix .1, .2, ... that no other column has.
 
-    def rename(name: Column, i: Column) -> Column:
-        earlier = F.array_size(F.filter(F.slice(names, 1, i), lambda other: other == name))
-        suffixed = F.transform(F.sequence(F.lit(1), width), lambda n: F.concat_ws(".", name, n))
-        is_first = F.array_position(names, name) == i + 1
-        return F.when(is_first, name).otherwise(F.element_at(F.array_except(suffixed, names), earlier))
+    Equal names are brought together by sorting, so that very wide headers need no search per name.
+    """
+
+    def spellings(name: Column, uses: Column, taken: Column) -> Column:
+        suffixed = F.transform(F.sequence(F.lit(1), uses + F.array_size(taken)), lambda n: F.concat_ws(".", name, n))
+        repeats = F.when(uses > 1, F.slice(F.array_except(suffixed, taken), 1, uses - 1))
+        return F.concat(F.array(name), or_empty(repeats))
+
+    def in_name_order(taken: Column) -> Column:
+        return F.flatten(F.transform(tally(names), lambda equal: spellings(equal["item"], equal["n"], taken)))
 
-    return F.when(F.array_size(F.array_distinct(names)) == width, names).otherwise(F.transform(names, rename))
+    places = F.sort_array(F.transform(names, lambda name, i: F.struct(name, i.alias("place"))))["place"]
+    renamed = let(F.filter(names, lambda name: name.contains(".")), in_name_order)
+    return F.sort_array(F.zip_with(places, renamed, lambda place, name: F.struct(place, name.alias("name"))))["name"]
 
 
 def field_named(fields: Column, columns: Column, name: str) -> Column:

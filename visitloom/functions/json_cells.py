@@ -60,12 +60,12 @@ def parse_objects(cell: Column, keys: Sequence[str] | None = None) -> Column:
 
 def list_length(cell: Column) -> Column:
     """The number of elements of a list cell; null unless the cell is a readable list."""
-    return F.array_size(parse(cell, "array<string>"))
+    return F.array_size(_parse_structure(cell, "array<string>"))
 
 
 def is_unreadable(cell: Column) -> Column:
     """Whether the cell holds text that cannot be read; false for a null cell."""
-    return cell.isNotNull() & parse(cell).isNull()
+    return cell.isNotNull() & _parse_structure(cell, "variant").isNull()
 
 
 def is_standard_json(cell: Column) -> Column:
@@ -95,6 +95,19 @@ def is_enclosed(text: Column) -> Column:
     return F.coalesce(braces | brackets, F.lit(False))
 
 
+def replace_words(text: Column) -> Column:
+    """True, False and None in their JSON spellings everywhere, also inside strings."""
+    for literal, standard in LITERAL_WORDS.items():
+        text = F.replace(text, F.lit(literal), F.lit(standard))
+    return text
+
+
+def _parse_structure(cell: Column, data_type: str) -> Column:
+    """A faster `parse` for callers that ignore what strings hold. Only after a backslash could that matter."""
+    text = F.when(cell.contains("\\"), _to_lenient_json(cell)).otherwise(replace_words(cell))
+    return _parse_whole(text, data_type, single_quotes=True)
+
+
 def _object_type(keys: Sequence[str] | None) -> str:
     if keys is None:
         return "map<string,variant>"

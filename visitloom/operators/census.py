@@ -1,6 +1,7 @@
 """Which columns expansion creates, who uses them, and how the set grows and drifts.
 
-Each census is one pass that reduces to counts per name before the shuffle.
+Each census is one pass that reduces to counts per name before the shuffle. The windows without a partition see one
+row per delivery or per distinct hit count.
 """
 
 from __future__ import annotations

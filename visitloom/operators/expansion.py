@@ -160,7 +160,7 @@ def find_nested_columns(records: DataFrame, options: ExpansionOptions = DEFAULT_
 def expand_records(
     records: DataFrame, nested: Lookup, options: ExpansionOptions = DEFAULT_EXPANSION, render: Render = value_text
 ) -> DataFrame:
-    """Expand kept CSV records. Headers differ from file to file, so the plain columns go into `cells` too."""
+    """Expand kept CSV records. Headers differ by file, so the `plain_count` plain columns lead the `cells`."""
 
     def is_nested(field: Column) -> Column:
         return F.array_contains("nested", field["column_name"])
@@ -168,7 +168,12 @@ def expand_records(
     named = nested.join(records, salt="block").withColumn("named", _named_fields())
     plain = F.map_from_entries(F.filter("named", lambda field: ~is_nested(field)))
     return with_cells(named, F.filter("named", is_nested), options, render).select(
-        "file_id", "line_no", HITS_COUNT, F.map_concat(plain, "cells").alias("cells"), "route"
+        "file_id",
+        "line_no",
+        HITS_COUNT,
+        (F.array_size("columns") - F.array_size("nested")).alias("plain_count"),
+        F.map_concat(plain, "cells").alias("cells"),
+        "route",
     )
 
 

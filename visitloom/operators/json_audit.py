@@ -17,6 +17,10 @@ from visitloom.operators.expansion import NESTED_COLUMNS, count_hits, nested_cel
 
 _WALK_STATE = "struct<pending:array<struct<path:string,value:variant>>,seen:array<string>>"
 
+# A fold cannot stop early and copies its state at every step, so the walk goes in growing stretches and skips
+# those it does not need. Together they exceed the 1,000 levels that Spark's JSON reader accepts.
+_LEVELS_PER_STRETCH = (5, 20, 100, 900)
+
 
 def classify_cells(visits: DataFrame, nested: Sequence[str] = NESTED_COLUMNS) -> DataFrame:
     """One row per visit and nested column, with the `cell`, its `status` and its `shape`."""
@@ -62,17 +66,17 @@ def path_census(visits: DataFrame, nested: Sequence[str] = NESTED_COLUMNS) -> Da
 
     Each row is walked level by level within one expression, so cells of any depth take a single pass.
     """
-    cells = F.col("nested_cells")
-    roots = F.transform(cells, lambda pair: _node(pair["column_name"], parse(pair["cell"])))
+    roots = F.transform(nested_cells(visits, nested), lambda pair: _node(pair["column_name"], parse(pair["cell"])))
     start = F.struct(F.filter(roots, lambda node: node["value"].isNotNull()), F.array()).cast(_WALK_STATE)
-    # A value cannot lie deeper than its cell has opening brackets.
-    brackets = F.array_max(F.transform(cells, lambda pair: F.regexp_count(pair["cell"], F.lit(r"[\[{]"))))
-    levels = F.sequence(F.lit(0), F.coalesce(brackets, F.lit(0)))
-    seen = F.aggregate(levels, start, lambda state, _: _descend(state))["seen"]
+
+    def walk(state: Column, levels: Column) -> Column:
+        needed = F.when(F.array_size(state["pending"]) > 0, levels).otherwise(0)
+        return F.aggregate(F.array_repeat(F.lit(0), needed), state, lambda so_far, _: _descend(so_far))
+
+    seen = F.aggregate(F.lit(list(_LEVELS_PER_STRETCH)), start, walk)["seen"]
     parts = F.split("item", ":", 2)
     return (
-        visits.select(nested_cells(visits, nested).alias("nested_cells"))
-        .select(F.inline(tally(seen)))
+        visits.select(F.inline(tally(seen)))
         .groupBy("item")
         .agg(F.sum("n").alias("value_count"), F.count("*").alias("record_count"))
         .select(parts[1].alias("json_path"), parts[0].alias("value_kind"), "value_count", "record_count")
@@ -90,8 +94,7 @@ def _descend(state: Column) -> Column:
         seen = F.concat(state["seen"], opened["found"])
         return F.struct(F.flatten(opened["children"]).alias("pending"), seen.alias("seen"))
 
-    pending = state["pending"]
-    return F.when(F.array_size(pending) > 0, let(F.transform(pending, _open), next_state)).otherwise(state)
+    return let(F.transform(state["pending"], _open), next_state)
 
 
 def _open(node: Column) -> Column:

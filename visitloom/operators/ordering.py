@@ -28,12 +28,12 @@ def running_totals(rows: DataFrame, group: Sequence[str], order: str, weights: M
     subtotal per slice crosses their borders.
     """
     sliced = checkpoint(rows.repartitionByRange(*group, order).withColumn("slice", F.spark_partition_id()))
+    within = window_totals([*group, "slice"], order, weights)
     if sliced.rdd.getNumPartitions() <= 1:
-        return sliced.withColumns(window_totals(group, order, weights))
+        return sliced.withColumns(within)
 
     subtotals = sliced.groupBy(*group, "slice").agg(*[F.sum(w).alias(name) for name, w in weights.items()])
     across = window_totals(group, "slice", {name: F.col(name) for name in weights})
-    within = window_totals([*group, "slice"], order, weights)
     offsets = subtotals.withColumns(across).drop(*weights)
     return sliced.join(offsets, [*group, "slice"]).withColumns(
         {f"{name}_before": F.col(f"{name}_before") + within[f"{name}_before"] for name in weights}

@@ -24,7 +24,7 @@ from visitloom.plans.expand_files import FILES_FOLDER, VISITS_FOLDER, report_hit
 from visitloom.sinks.tables import read_stored
 from visitloom.storage import checkpoint, child, require_input
 
-_VISIT_COLUMNS = "line_no bigint, cells map<string,string>, route string"
+_VISIT_COLUMNS = "line_no bigint, plain_count int, cells map<string,string>, route string"
 
 
 def expand_and_clean(

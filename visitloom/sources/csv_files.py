@@ -18,7 +18,7 @@ from visitloom.functions.encoding import content, decode, is_utf8
 from visitloom.operators.lookup import Lookup
 from visitloom.operators.ordering import with_block
 from visitloom.sources import multi_line
-from visitloom.sources.csv_layout import describe_blocks, describe_files
+from visitloom.sources.csv_layout import describe_blocks, describe_files, is_blank
 from visitloom.sources.multi_line import RECORD
 from visitloom.storage import checkpoint
 
@@ -51,7 +51,7 @@ class CsvFiles:
         first block, and `quarantine` has all of them.
         """
         lines = self._data_lines
-        whole = lines.filter(F.isnull("record_start") & (F.col("text") != "")).select(*_RECORD_COLUMNS)
+        whole = lines.filter(F.isnull("record_start") & ~is_blank(F.col("line_bytes"))).select(*_RECORD_COLUMNS)
         if not self._dialect.multi_line:
             return _with_shape(self._split(whole))
 

@@ -11,6 +11,11 @@ from visitloom.functions.csv_text import Dialect, all_fields, distinct_names, sp
 from visitloom.functions.encoding import BYTE_ORDER_MARK, LATIN_1, UTF_8, content, decode, is_utf8, occurrences
 
 
+def is_blank(line: Column) -> Column:
+    """Whether the line holds nothing but its ending."""
+    return line.isin(b"", b"\r")
+
+
 def has_odd_quotes(line: Column) -> Column:
     """Whether the line opens or closes a record of several lines."""
     return occurrences(line, '"') % 2 == 1
@@ -94,7 +99,7 @@ def _scan_blocks(lines: DataFrame, dialect: Dialect) -> DataFrame:
         "block",
         "line_no",
         is_utf8(line).alias("is_utf8"),
-        F.when(~line.isin(b"", b"\r") & ~only_mark, line_no).alias("filled"),
+        F.when(~is_blank(line) & ~only_mark, line_no).alias("filled"),
         F.when(only_mark, line_no).alias("mark"),
         F.when(F.lit(dialect.multi_line) & has_odd_quotes(line), line_no).alias("odd"),
     )
