@@ -60,6 +60,7 @@ def random_cells(draw, count=4000):
 
 def test_readable_cells(check, draw):
     inputs = random_cells(draw) + joined(draw, JSON_TOKENS, 7)
+    inputs += [f"['{word}']" for word in joined(draw, ["\\", "\\", "x", "u00", "4", "True", "False", "None"], 6)]
     check(json_cells.is_unreadable, lambda cell: cells.read(cell) is cells.UNREADABLE, inputs)
     check(json_cells.is_standard_json, lambda cell: cells.read_standard(cell) is not cells.UNREADABLE, inputs)
     check(json_cells.list_length, lambda cell: cells.length(cells.read(cell)), inputs)

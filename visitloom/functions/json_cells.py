@@ -6,7 +6,7 @@ and True, False and None. A cell is readable if it is exactly one value in eithe
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,10 @@ LITERAL_WORDS = {"True": "true", "False": "false", "None": "null"}
 # A string in double or in single quotes. Possessive quantifiers keep the match linear and off the stack.
 QUOTED_STRING = "|".join(rf"{quote}[^{quote}\\]*+(?:\\.[^{quote}\\]*+)*+{quote}" for quote in "\"'")
 
+# Replacements that alter strings but keep a cell's structure, and whether it is readable. The spaces and the
+# question mark keep the invalid escapes \T, \N and \F from turning into valid ones.
+_SAME_STRUCTURE = {"\\x": "\\u00", "\\F": "\\?", "True": " true", "False": "false", "None": " null"}
+
 _END_KEY = "end-of-cell-7c1f0b9e54d2"
 
 
@@ -95,17 +99,16 @@ def is_enclosed(text: Column) -> Column:
     return F.coalesce(braces | brackets, F.lit(False))
 
 
-def replace_words(text: Column) -> Column:
-    """True, False and None in their JSON spellings everywhere, also inside strings."""
-    for literal, standard in LITERAL_WORDS.items():
-        text = F.replace(text, F.lit(literal), F.lit(standard))
+def replace_all(text: Column, replacements: Mapping[str, str]) -> Column:
+    """Apply plain replacements in order, inside strings too."""
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
     return text
 
 
 def _parse_structure(cell: Column, data_type: str) -> Column:
-    """A faster `parse` for callers that ignore what strings hold. Only after a backslash could that matter."""
-    text = F.when(cell.contains("\\"), _to_lenient_json(cell)).otherwise(replace_words(cell))
-    return _parse_whole(text, data_type, single_quotes=True)
+    """A faster `parse` for callers that ignore what the strings hold."""
+    return _parse_whole(replace_all(cell, _SAME_STRUCTURE), data_type, single_quotes=True)
 
 
 def _object_type(keys: Sequence[str] | None) -> str:
@@ -120,11 +123,9 @@ def _to_lenient_json(cell: Column) -> Column:
     One scan that steps over strings puts a tab before every word outside them. A tab is white space there and
     is never valid inside a string, so plain replacement can then tell the constant True from 'True story'.
     """
-    words = F.regexp_replace(cell, rf"""\G((?:[^"'TFN]++|{QUOTED_STRING})*+)([TFN])""", "$1\t$2")
-    has_words = F.lit(False)
-    for literal, standard in LITERAL_WORDS.items():
-        words = F.replace(words, F.lit(f"\t{literal}"), F.lit(f"\t{standard}"))
-        has_words = has_words | cell.contains(literal)
+    marked = F.regexp_replace(cell, rf"""\G((?:[^"'TFN]++|{QUOTED_STRING})*+)([TFN])""", "$1\t$2")
+    words = replace_all(marked, {f"\t{literal}": f"\t{standard}" for literal, standard in LITERAL_WORDS.items()})
+    has_words = cell.contains("True") | cell.contains("False") | cell.contains("None")
     escapes = F.regexp_replace(words, r"(?<!\\)((?:\\\\)*+\\)x(?=\p{XDigit}{2})", "$1u00")
     return F.when(cell.contains("\\x"), escapes).when(has_words, words).otherwise(cell)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from visitloom.functions.binding import let
-from visitloom.functions.json_cells import QUOTED_STRING, is_standard_json, is_unreadable, replace_words
+from visitloom.functions.json_cells import LITERAL_WORDS, QUOTED_STRING, is_standard_json, is_unreadable, replace_all
 from visitloom.functions.text import WHITE_SPACE
 
 # Quote replacements in the order applied: escape double quotes, requote keys, requote everything else.
@@ -26,7 +26,7 @@ def normalize_json(cell: Column) -> Column:
     text = cell
     for pattern, replacement in _QUOTE_REPLACEMENTS:
         text = F.regexp_replace(text, pattern, replacement)
-    return F.when(is_standard_json(cell), cell).otherwise(replace_words(text))
+    return F.when(is_standard_json(cell), cell).otherwise(replace_all(text, LITERAL_WORDS))
 
 
 def strict_cell(cell: Column) -> Column:
@@ -43,7 +43,7 @@ def strict_hits_cell(cell: Column) -> Column:
     mentions_boolean = cell.contains("True") | cell.contains("False")
     no_json_constants = cell.rlike(rf"""\A(?:[^"'tfnN]++|None|{QUOTED_STRING})*+\z""")
     pure_literal = cell.startswith("[{") & mentions_boolean & no_json_constants & ~is_unreadable(cell)
-    return F.when(pure_literal, cell).otherwise(_if_standard(replace_words(cell)))
+    return F.when(pure_literal, cell).otherwise(_if_standard(replace_all(cell, LITERAL_WORDS)))
 
 
 def _if_standard(text: Column) -> Column:
