@@ -13,14 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitloom.functions.binding import let, once
-from visitloom.functions.csv_text import field_named
-from visitloom.functions.json_cells import is_enclosed, list_length
+from visitloom.functions.json_cells import list_length
 from visitloom.functions.json_values import value_text
 from visitloom.functions.strict_json import strict_cell, strict_hits_cell
-from visitloom.functions.text import null_if_missing
 from visitloom.functions.wide_names import HITS, HITS_COUNT, Emit, Place, wide_entries
 from visitloom.operators.columns import column
-from visitloom.operators.lookup import Lookup
 from visitloom.session import prepare
 
 NESTED_COLUMNS = ("device", "geo", "totals", "custom_dims", HITS)
@@ -74,9 +71,14 @@ def split_columns(visits: DataFrame, nested: Sequence[str] = NESTED_COLUMNS) ->
     return [name for name in names if name not in nested], [name for name in names if name in nested]
 
 
+def named_cell(name: Column, cell: Column) -> Column:
+    """A struct of `column_name` and `cell`."""
+    return F.struct(name.alias("column_name"), cell.alias("cell"))
+
+
 def nested_cells(visits: DataFrame, nested: Sequence[str] = NESTED_COLUMNS) -> Column:
-    """A row's nested cells as an array of `column_name` and `cell`."""
-    pairs = [_named_cell(F.lit(name), column(name)) for name in split_columns(visits, nested)[1]]
+    """A row's nested cells as an array of `named_cell`s."""
+    pairs = [named_cell(F.lit(name), column(name)) for name in split_columns(visits, nested)[1]]
     return F.array(*pairs).cast("array<struct<column_name:string,cell:string>>")
 
 
@@ -103,7 +105,7 @@ def no_value(_: Column) -> Column:
 
 
 def with_cells(rows: DataFrame, cells: Column, options: ExpansionOptions, render: Render = value_text) -> DataFrame:
-    """Add `hits_count`, `cells` and `route`, given the rows' nested cells."""
+    """Add `hits_count`, `cells` and `route`, given the rows' nested cells. A ready `hits_count` is replaced."""
     prepare(rows.sparkSession)
 
     def entry(place: Place, value: Column) -> Column:
@@ -114,7 +116,7 @@ def with_cells(rows: DataFrame, cells: Column, options: ExpansionOptions, render
         by_name = F.map_from_arrays(found["name"], F.transform(found["value"], render))
         return F.array(F.struct(count.cast("int").alias(HITS_COUNT), by_name.alias("cells")))
 
-    expanded = rows.select("*", F.inline(let(entries(cells, entry, options), gather)))
+    expanded = rows.drop(HITS_COUNT).select("*", F.inline(let(entries(cells, entry, options), gather)))
     return expanded.withColumn("route", route(options.hit_limit))
 
 
@@ -141,52 +143,3 @@ def to_long(expanded: DataFrame, *keep: Column | str) -> DataFrame:
 def to_wide(expanded: DataFrame, names: Sequence[str]) -> DataFrame:
     """Turn chosen wide names into columns of their own. For all names at once, use the wide CSV sink."""
     return expanded.select("*", *[F.col("cells")[name].alias(name) for name in names]).drop("cells")
-
-
-def find_nested_columns(records: DataFrame, options: ExpansionOptions = DEFAULT_EXPANSION) -> Lookup:
-    """For each file that has kept CSV records, the names of its `nested` columns."""
-    if options.nested_share is None:
-        enclosed = F.filter(_named_fields(), lambda field: is_enclosed(field["cell"]))["column_name"]
-        found = records.select("file_id", "line_no", enclosed.alias("names"))
-        nested = F.min_by("names", "line_no")
-    else:
-        share = F.try_divide(F.count_if(is_enclosed(F.col("cell"))), F.count("cell"))
-        fields = records.select("file_id", F.inline(_named_fields()))
-        found = fields.groupBy("file_id", "column_name").agg(share.alias("share"))
-        nested = F.collect_list(F.when(F.col("share") >= options.nested_share, F.col("column_name")))
-    return Lookup(found.groupBy("file_id").agg(nested.alias("nested")), ["file_id"])
-
-
-def expand_records(
-    records: DataFrame, nested: Lookup, options: ExpansionOptions = DEFAULT_EXPANSION, render: Render = value_text
-) -> DataFrame:
-    """Expand kept CSV records. Headers differ by file, so the `plain_count` plain columns lead the `cells`."""
-
-    def is_nested(field: Column) -> Column:
-        return F.array_contains("nested", field["column_name"])
-
-    named = nested.join(records, salt="block").withColumn("named", _named_fields())
-    plain = F.map_from_entries(F.filter("named", lambda field: ~is_nested(field)))
-    return with_cells(named, F.filter("named", is_nested), options, render).select(
-        "file_id",
-        "line_no",
-        HITS_COUNT,
-        (F.array_size("columns") - F.array_size("nested")).alias("plain_count"),
-        F.map_concat(plain, "cells").alias("cells"),
-        "route",
-    )
-
-
-def count_record_hits(records: DataFrame, nested: Lookup) -> DataFrame:
-    """Add `hits_count` to kept CSV records. They have one only if their file's hits column is nested."""
-    cell = F.when(F.array_contains("nested", HITS), field_named(F.col("fields"), F.col("columns"), HITS))
-    return count_hits(nested.join(records, salt="block").withColumn(HITS, cell))
-
-
-def _named_fields() -> Column:
-    """A record's fields as `column_name` and `cell`, with null for missing markers and absent fields."""
-    return F.zip_with("columns", "fields", lambda name, field: _named_cell(name, null_if_missing(field)))
-
-
-def _named_cell(name: Column, cell: Column) -> Column:
-    return F.struct(name.alias("column_name"), cell.alias("cell"))

@@ -1,6 +1,7 @@
 """Step one from files: raw CSV exports in, expanded visits and the hit report out.
 
     visits/route=main|outlier/                       the expanded visits as Parquet
+    files/                                           each input's encoding, columns and nested columns
     csv/route=main|outlier/file_id=.../block=.../    the same as wide CSV, in each input's encoding
     quarantine/                                      broken and long records
     hit_report/                                      figures per file, outlier listing, HTML page
@@ -16,16 +17,10 @@ from pyspark.sql import functions as F
 from visitloom.concurrency import run_together
 from visitloom.functions.csv_text import STANDARD
 from visitloom.functions.wide_names import HITS_COUNT
-from visitloom.operators.expansion import (
-    DEFAULT_EXPANSION,
-    MAIN,
-    OUTLIER,
-    ExpansionOptions,
-    expand_records,
-    find_nested_columns,
-)
+from visitloom.operators.expansion import DEFAULT_EXPANSION, MAIN, OUTLIER, ExpansionOptions
 from visitloom.operators.file_tables import to_schema
 from visitloom.operators.ordering import with_block
+from visitloom.operators.record_expansion import expand_records, find_nested_columns
 from visitloom.operators.wide_rows import align_by_name
 from visitloom.sinks.reports import write_hit_report
 from visitloom.sinks.tables import replace_table

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitloom.functions.csv_text import STANDARD
 from visitloom.operators import file_audit
-from visitloom.operators.expansion import count_record_hits, find_nested_columns
 from visitloom.operators.hit_statistics import REPORT_FIGURES, hit_distribution
+from visitloom.operators.record_expansion import count_record_hits, find_nested_columns
 from visitloom.plans.clean_files import filled_values
 from visitloom.plans.end_to_end import expand_and_clean
 from visitloom.plans.expand_files import expand_files, load_records

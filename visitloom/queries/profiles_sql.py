@@ -1,19 +1,27 @@
 """The results of `profiles`, stated in DuckDB SQL."""
 
-from visitloom.queries.shared_sql import FINITE, NUMBER_CELLS, TEXT_CELLS, flat_cells
+from visitloom.queries.shared_sql import FINITE, TEXT_CELLS, flat_cells, flat_columns
+
+
+def _every_column(value: str, *types: str) -> str:
+    """The cells, and a row without `row_id` for each column of an empty table."""
+    names = f"(SELECT unnest({flat_columns(*types)}) AS column_name)"
+    return f"{names} LEFT JOIN {flat_cells(value, *types)} USING (column_name)"
+
 
 PROFILE_NUMERIC_COLUMNS = f"""
 SELECT column_name, coalesce(avg(value), 0) AS mean_value, coalesce(median(value), 0) AS median_value,
        CASE WHEN count(value) = 0 THEN 0 ELSE stddev_samp(value) END AS std_value,
        coalesce(min(value), 0) AS min_value, coalesce(max(value), 0) AS max_value,
-       count(*) - count(value) AS null_count, count(*) FILTER (value = 0) AS zero_count
-FROM {flat_cells(FINITE, "bigint", "double", "boolean")} GROUP BY column_name
+       count(row_id) - count(value) AS null_count, count(*) FILTER (value = 0) AS zero_count
+FROM {_every_column(FINITE, "bigint", "double", "boolean")} GROUP BY column_name
 """
 
 PROFILE_TEXT_COLUMNS = f"""
-SELECT column_name, count(*) - count(value) AS null_count, count(*) FILTER (value = '') AS empty_count,
-       count(DISTINCT value) AS distinct_count, avg(coalesce(length(value), 0)) AS mean_length
-FROM {TEXT_CELLS} GROUP BY column_name
+SELECT column_name, count(row_id) - count(value) AS null_count, count(*) FILTER (value = '') AS empty_count,
+       count(DISTINCT value) AS distinct_count,
+       avg(coalesce(length(value), 0)) FILTER (row_id IS NOT NULL) AS mean_length
+FROM {_every_column("{0}", "string")} GROUP BY column_name
 """
 
 TOP_VALUES = f"""
@@ -29,7 +37,7 @@ def _fenced(group: str) -> str:
     return f"""(
         SELECT *, quantile_cont(value, 0.25) OVER peers AS q1, quantile_cont(value, 0.75) OVER peers AS q3,
                q1 - 3 * (q3 - q1) AS lower_fence, q3 + 3 * (q3 - q1) AS upper_fence
-        FROM {NUMBER_CELLS} WINDOW peers AS (PARTITION BY {group}))"""
+        FROM {_every_column(FINITE, "bigint", "double")} WINDOW peers AS (PARTITION BY {group}))"""
 
 
 SEVERE_OUTLIER_COUNTS = f"""

@@ -126,4 +126,3 @@ def flat_cells(value: str, *types: str) -> str:
 
 FINITE = "CASE WHEN isfinite({0}::DOUBLE) THEN {0}::DOUBLE END"
 TEXT_CELLS = flat_cells("{0}", "string")
-NUMBER_CELLS = flat_cells(FINITE, "bigint", "double")

@@ -24,7 +24,7 @@ _CSV_OPTIONS = {
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of an earlier one, and return it as stored."""
-    rows.write.partitionBy(*partition_by).parquet(path, mode="overwrite")
+    rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
