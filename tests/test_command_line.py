@@ -7,6 +7,7 @@ import pytest
 from tests.support import read_csv_parts, rows_of, settings
 from visitloom.cli import main
 from visitloom.sources.lines import read_lines
+from visitloom.storage import claim_folder
 
 # A made-up export.
 EXPORT = """visit_id,visit_date,channel,device,hits\r
@@ -86,6 +87,13 @@ def test_an_input_inside_the_output_is_refused(spark, export, tmp_path, capsys):
     assert "inside" in capsys.readouterr().err
 
 
+def test_a_claimed_folder_and_its_subfolders_can_be_written_again(spark, tmp_path):
+    claim_folder(spark, str(tmp_path))
+    (tmp_path / "cleaned" / "csv").mkdir(parents=True)
+    claim_folder(spark, str(tmp_path))
+    claim_folder(spark, str(tmp_path / "cleaned"))
+
+
 def test_a_folder_with_other_files_is_not_written_into(spark, export, tmp_path, capsys):
     kept = tmp_path / "out" / "csv" / "mine.csv"
     kept.parent.mkdir(parents=True)

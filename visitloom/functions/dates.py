@@ -19,7 +19,7 @@ from visitloom.functions.binding import let
 # A column holds dates if its lower-cased name contains one of these words (English and Spanish).
 DATE_WORDS = ("date", "fecha")
 
-# The years 1678 to 2261: those that fit a nanosecond timestamp, which dashboard tools read dates into.
+# The years 1678 to 2261: those that a reader with 64-bit nanosecond timestamps can still hold.
 _YEAR = r"167[89]|16[89][0-9]|1[7-9][0-9]{2}|2[01][0-9]{2}|22[0-5][0-9]|226[01]"
 _OFFSET = r"[+-](?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _DIRECTIVES = "YmdHMS"

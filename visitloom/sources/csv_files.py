@@ -56,12 +56,12 @@ class CsvFiles:
             return _with_shape(self._split(whole))
 
         pieces, runaways = self._pieces, self._rejected_runaways
-        joinable = pieces if runaways is None else pieces.join(runaways, RECORD, "anti")
+        joinable = pieces if runaways is None else runaways.join(pieces, salt="block", how="anti")
         joined = with_block(multi_line.join_texts(joinable, RECORD, _FILE_FACTS), "line_no")
         records = self._split(whole.unionByName(joined.select(*_RECORD_COLUMNS)))
         if runaways is not None:
             heads = pieces.filter(F.col("line_no") == F.col("record_start")).drop("line_count")
-            heads = heads.join(runaways, RECORD).select(*_RECORD_COLUMNS, "field_count")
+            heads = runaways.join(heads, salt=None).select(*_RECORD_COLUMNS, "field_count")
             records = records.unionByName(heads, allowMissingColumns=True)
         return _with_shape(records)
 
@@ -84,7 +84,8 @@ class CsvFiles:
         )
         if not self._dialect.multi_line or self._rejected_runaways is None:
             return rejected
-        rest = self._pieces.filter(F.col("line_no") > F.col("record_start")).join(self._rejected_runaways, RECORD)
+        later_pieces = self._pieces.filter(F.col("line_no") > F.col("record_start"))
+        rest = self._rejected_runaways.join(later_pieces, salt="block")
         return rejected.union(_with_shape(rest).select(*RECORD, "shape", "text", "line_no"))
 
     @cached_property
@@ -108,13 +109,15 @@ class CsvFiles:
         return multi_line.join_texts(continued, [*RECORD, "block"], _FILE_FACTS)
 
     @cached_property
-    def _rejected_runaways(self) -> DataFrame | None:
+    def _rejected_runaways(self) -> Lookup | None:
+        """The counts of the long and broken records that run through whole blocks; None if there is no runaway."""
         starts = multi_line.runaway_starts(self._blocks)
         if starts.isEmpty():
             return None
-        counted = multi_line.count_fields_in_pieces(self._pieces.join(starts, RECORD, "semi"))
+        pieces = Lookup(starts.distinct(), RECORD).join(self._pieces, salt="block")
+        counted = multi_line.count_fields_in_pieces(pieces)
         shaped = _with_shape(counted.join(self.files.select("file_id", "width"), "file_id"))
-        return checkpoint(shaped.filter(~is_kept()).select(*counted.columns))
+        return Lookup(shaped.filter(~is_kept()).select(*counted.columns), RECORD)
 
     def _split(self, records: DataFrame) -> DataFrame:
         split, runs = records.withColumn("runs", once(split_record(F.col("text"), self._dialect))), F.col("runs")

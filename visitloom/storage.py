@@ -66,7 +66,8 @@ def require_apart(spark: SparkSession, source: str, output: str) -> None:
 def claim_folder(spark: SparkSession, output: str) -> None:
     """Mark a new or empty folder as the library's, and refuse one that holds other files, which a job could replace."""
     marker = child(output, _MARKER)
-    if exists(spark, child(output, "*")) and not exists(spark, marker):
+    is_claimed = exists(spark, marker) or exists(spark, child(output, "..", _MARKER))
+    if exists(spark, child(output, "*")) and not is_claimed:
         raise ValueError(f"The output folder holds files that no earlier run wrote: {output}")
     write_document(spark, marker, "")
 
