@@ -2,7 +2,15 @@
 
 from tests.brute_force import files, flat, visits
 from visitloom.catalog import find_queries
-from visitloom.queries import cleaning_sql, dashboard_sql, expanding_sql, hits_sql, profiles_sql, streams_sql
+from visitloom.queries import (
+    cleaning_sql,
+    dashboard_sql,
+    expanding_sql,
+    hits_sql,
+    profiles_sql,
+    streams_sql,
+    structure_sql,
+)
 
 
 def _named_like_queries(*modules):
@@ -11,4 +19,6 @@ def _named_like_queries(*modules):
 
 QUERIES = find_queries()
 BRUTE_FORCE = _named_like_queries(files, flat, visits)
-SQL = _named_like_queries(cleaning_sql, dashboard_sql, expanding_sql, hits_sql, profiles_sql, streams_sql)
+SQL = _named_like_queries(
+    cleaning_sql, dashboard_sql, expanding_sql, hits_sql, profiles_sql, streams_sql, structure_sql
+)

@@ -2,6 +2,7 @@
 
 from visitloom.queries.shared_sql import (
     HITS,
+    WIDE_NAMES,
     boolean_field,
     counted,
     elements,
@@ -67,6 +68,13 @@ SELECT record_id, hit_index, product_index, hit_action,
 FROM products WHERE json_type(product) = 'OBJECT'
 """
 
+EXPAND_WITH_RESTART = f"""
+SELECT batch_id, count(*) FILTER (route = 'main') AS main_rows, count(*) FILTER (route = 'outlier') AS outlier_rows,
+       coalesce(sum(hits_count), 0)::BIGINT AS hit_total, coalesce(sum(names), 0)::BIGINT AS cell_count
+FROM {counted()} LEFT JOIN (SELECT record_id, count(*) AS names FROM {WIDE_NAMES} GROUP BY ALL) USING (record_id)
+GROUP BY batch_id
+"""
+
 BOTH_EXPORTS = counted(
     "(SELECT *, false AS is_reexport FROM visits UNION ALL BY NAME SELECT *, true AS is_reexport FROM visit_reexports)"
 )

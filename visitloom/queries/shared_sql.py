@@ -108,6 +108,35 @@ HITS = f"""(
         FROM {counted()})
     WHERE json_type(hit) = 'OBJECT')"""
 
+_OTHER_CELLS = " UNION ALL ".join(
+    f"SELECT record_id, '{name}', {parsed(name)}, 0, false FROM visits"
+    for name in ("device", "geo", "totals", "custom_dims")
+)
+
+# One row per visit and wide name, with the visit's columns and whether the name is `filled`.
+WIDE_NAMES = f"""(
+    WITH members AS (
+        SELECT record_id, 'hits_' || hit_index || '_' || unnest(json_keys(hit)) AS name,
+               unnest(json_extract(hit, '$.*')) AS value, generate_subscripts(json_keys(hit), 1) AS place
+        FROM {HITS}),
+    holders AS (
+        SELECT *, true AS in_hit FROM members QUALIFY place = max(place) OVER (PARTITION BY record_id, name)
+        UNION ALL {_OTHER_CELLS}),
+    lists AS (FROM (SELECT *, {elements("value")} AS items FROM holders) WHERE len(items) > 0),
+    objects AS (
+        SELECT record_id, name, value, place FROM holders
+        UNION ALL SELECT record_id, name || if(in_hit, '_1', '_item1'), items[1], place FROM lists),
+    cells AS (
+        SELECT record_id, name || '_' || unnest(json_keys(value)) AS column_name, place,
+               json_type(unnest(json_extract(value, '$.*'))) <> 'NULL' AS filled
+        FROM objects
+        UNION ALL SELECT record_id, name || if(in_hit, '_count', '_list_length'), place, true FROM lists
+        UNION ALL SELECT record_id, name, place, json_type(value) <> 'NULL' FROM holders
+                  WHERE in_hit AND json_type(value) <> 'OBJECT' AND json_array_length(value) = 0
+        UNION ALL SELECT record_id, 'hits_count', 0, true FROM {counted()} WHERE hits_count IS NOT NULL)
+    FROM (SELECT record_id, column_name, arg_max(filled, place) AS filled FROM cells GROUP BY ALL)
+    JOIN {counted()} USING (record_id))"""
+
 
 def flat_columns(*types: str) -> list[str]:
     """The data columns of the flat visits that have one of the Spark types."""

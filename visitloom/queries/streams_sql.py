@@ -1,7 +1,7 @@
 """The final results of `streams`, stated in DuckDB SQL."""
 
 from visitloom.queries.cleaning_sql import cleaned_table
-from visitloom.queries.shared_sql import counted
+from visitloom.queries.shared_sql import WIDE_NAMES, counted
 
 STREAM_CLEAN_ROWS = cleaned_table("column_name IN ('channel', 'member_tier', 'device_category', 'device_auto_update')")
 
@@ -12,6 +12,11 @@ SELECT date_trunc('hour', start_time) AS hour_start, count(*) AS record_count, c
 FROM {counted()} WHERE start_time IS NOT NULL GROUP BY ALL
 """
 
+STREAM_NEW_COLUMNS = f"""
+SELECT column_name, min(exported_at) AS first_exported, max(exported_at) AS last_exported, count(*) AS record_count
+FROM {WIDE_NAMES} GROUP BY column_name
+"""
+
 STREAM_LATEST_VISITS = f"""
 SELECT visit_id, record_id, exported_at, visitor_id, campaign, hits_count,
        count(DISTINCT record_id) OVER (PARTITION BY visit_id) AS versions
