@@ -43,6 +43,12 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute URI of a path, with the file system that Spark takes it to be on."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path, or any match of a glob pattern, exists."""
     file_system, location = _resolve(spark, path)
@@ -57,8 +63,7 @@ def require_input(spark: SparkSession, path: str) -> None:
 
 def require_apart(spark: SparkSession, source: str, output: str) -> None:
     """Fail if one path lies inside the other, as a job would then replace its input or later read its output."""
-    resolved = (_resolve(spark, path) for path in (source, output))
-    outer, inner = sorted(child(file_system.makeQualified(path).toString(), "") for file_system, path in resolved)
+    outer, inner = sorted(child(qualified(spark, path), "") for path in (source, output))
     if inner.startswith(outer):
         raise ValueError(f"Input and output must not lie inside one another: {source}, {output}")
 
