@@ -6,21 +6,47 @@ The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitloom.llm.decontamination import with_benchmark_matches
 from visitloom.llm.documents import whole_text
 from visitloom.llm.html_text import with_main_text
+from visitloom.llm.jaccard_join import jaccard_classes
+from visitloom.llm.line_dedup import remove_repeated_lines
 from visitloom.llm.packing import cut_pieces, place_pieces
+from visitloom.llm.quality import quality_scores
+from visitloom.llm.substring_dedup import remove_repeated_substrings
 from visitloom.llm.tokens import with_token_counts
 from visitloom.llm.top_k import quantize, top_k
+from visitloom.llm.toxicity import TOXIC_SCORE, learn_toxicity
 from visitloom.sources.tables import read_for_parsing, read_table
 
 CONTEXT_TOKENS = 2048
 QUERY_SPACING = 50
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the runs of lines that stood earlier, with the number and the longest of these."""
+    return remove_repeated_lines(read_for_parsing(spark, data_dir, "documents")).select(
+        "doc_id",
+        "text",
+        F.size("removed_runs").alias("n_runs"),
+        F.coalesce(F.array_max("removed_runs.n_lines"), F.lit(0)).alias("longest_run"),
+    )
+
+
+def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in 50-byte strings of earlier documents, and a digest of what is left."""
+    return remove_repeated_substrings(read_for_parsing(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every vector whose id is divisible by 50, the five others with the highest inner product at 8-bit scale."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantize(F.col("embedding")).alias("vector"))
@@ -46,6 +72,24 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class and number of links, at a Jaccard similarity of 0.8 between five-word shingles."""
+    return jaccard_classes(read_for_parsing(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned without the held-out third, and its nearest examples as evidence."""
+    docs = read_for_parsing(spark, data_dir, "documents")
+    scored = learn_toxicity(docs, training_labels(spark, data_dir)).with_scores(docs)
+    return scored.select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        "evidence",
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and tokens of every document, and whether it is longer than a context of 2,048 tokens."""
     return with_token_counts(read_for_parsing(spark, data_dir, "documents")).select(
@@ -60,3 +104,18 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document stands in sequences of 4,096 tokens, with a checksum of its ids."""
     pieces = cut_pieces(read_for_parsing(spark, data_dir, "documents"))
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality by text, by metadata and by both, learned without the held-out third."""
+    scores = quality_scores(read_for_parsing(spark, data_dir, "documents"), training_labels(spark, data_dir))
+    return scores.withColumns({"keep": F.col("score") >= 0.5, "held_out": _is_held_out()})
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels without a fixed third, which is held out so that the models can be measured."""
+    return read_table(spark, data_dir, "labels").filter(~_is_held_out())
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
