@@ -24,9 +24,10 @@ SLICE_BYTES = 3 * MEGABYTE
 _STEM_LETTERS = (4, 6)
 _STEM_MARK = "*"
 
-# A candidate is in this many positive examples at least, and these are this share of all examples that have it.
+# A candidate is in this many positive examples at least, and lifts the share of positives among its examples this much
+# of the way from their overall share to 1. Weak candidates do no harm, as the negative examples that have them vote too.
 _LEAST_EXAMPLES = 3
-_LEAST_PRECISION = 0.6
+_LEAST_LIFT = 0.25
 _CANDIDATES_PER_TERM = 16
 
 # The weight of the term for all other words. It lets texts without telling terms find one another, and little more.
@@ -51,15 +52,16 @@ def choose_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     """At most `max_terms` terms that go with `label` 1 in the stored examples.
 
     The rare words of a positive text that was copied a few times look as telling as real insults. So each positive
-    example shares one vote among its candidates by their strength, and a term must win half a vote in all.
+    example shares one vote among its candidates by their strength, and a term must win a whole vote in all.
     """
-    positives, holders = F.sum("positives"), F.sum("holders")
+    base_rate = examples.agg(F.avg("label")).first()[0] or 0.0
+    lift = F.try_divide(F.sum("positives") / F.sum("holders") - base_rate, F.lit(1 - base_rate))
     candidates = (
         map_slices(examples, _count_candidates, "term string, positives bigint, holders bigint", "text", SLICE_BYTES)
         .groupBy("term")
-        .agg(positives.alias("positives"), (positives / holders).alias("precision"))
-        .filter((F.col("positives") >= _LEAST_EXAMPLES) & (F.col("precision") >= _LEAST_PRECISION))
-        .select("term", (F.col("positives") * F.col("precision") ** 2).alias("strength"))
+        .agg(F.sum("positives").alias("positives"), lift.alias("lift"))
+        .filter((F.col("positives") >= _LEAST_EXAMPLES) & (F.col("lift") >= _LEAST_LIFT))
+        .select("term", (F.col("positives") * F.col("lift") ** 2).alias("strength"))
         .orderBy(F.desc("strength"), "term")
         .limit(_CANDIDATES_PER_TERM * max_terms)
         .toArrow()
@@ -72,7 +74,7 @@ def choose_terms(examples: DataFrame, max_terms: int) -> pa.Array:
         return terms.take(term), strengths[term] / np.bincount(text, strengths[term])[text]
 
     votes = map_slices(examples.filter(F.col("label") == 1), vote, "term string, votes double", "text", SLICE_BYTES)
-    chosen = votes.groupBy("term").agg(F.round(F.sum("votes"), 6).alias("votes")).filter(F.col("votes") >= 0.5)
+    chosen = votes.groupBy("term").agg(F.round(F.sum("votes"), 6).alias("votes")).filter(F.col("votes") >= 1)
     return chosen.orderBy(F.desc("votes"), "term").limit(max_terms).toArrow()["term"].combine_chunks()
 
 
