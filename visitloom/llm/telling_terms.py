@@ -25,7 +25,7 @@ _STEM_LETTERS = (4, 6)
 _STEM_MARK = "*"
 
 # A candidate is in this many positive examples at least, and lifts the share of positives among its examples this much
-# of the way from their overall share to 1. Weak candidates do no harm, as the negative examples that have them vote too.
+# of the way from their overall share to 1. Weak ones do no harm, as the negative examples that have them vote too.
 _LEAST_EXAMPLES = 3
 _LEAST_LIFT = 0.25
 _CANDIDATES_PER_TERM = 16
