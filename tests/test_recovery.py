@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
 from tests.brute_force import visits as brute_force
-from tests.support import assert_same_rows, load_tables, parts, rows_of
+from tests.support import assert_same_rows, frame, load_tables, parts, rows_of
+from visitloom.plans.dashboard_model import DIMENSIONS, DashboardModel
 from visitloom.plans.deliveries import DeliveryExpansion
 from visitloom.plans.visit_store import VisitStore
+from visitloom.sinks.ranged_tables import RangedTables
 from visitloom.sources.tables import read_table
 
 
@@ -40,6 +42,7 @@ def test_a_half_written_delivery_is_invisible_and_then_replaced(spark, odd_dir,
     job().run(deliveries_per_commit=1)
     all_files = parts(tmp_path)
     assert set(first_files) <= set(all_files)
+    assert all(len(parts(delivery)) == 1 for delivery in tmp_path.glob("visits/*/batch_id=*"))
     assert_same_rows(rows_of(job().totals()), brute_force.expand_with_restart(load_tables(odd_dir)))
     job().run()
     assert parts(tmp_path) == all_files
@@ -49,18 +52,21 @@ def test_an_interrupted_merge_changes_nothing_and_can_be_repeated(spark, odd_dir
     tables, reexports = load_tables(odd_dir), read_table(spark, odd_dir, "visit_reexports")
     records = {(row["record_id"], "campaign" in row): row for row in tables.visits + tables.visit_reexports}
 
-    def state(store):
+    def state():
         columns = ("visit_id", "record_id", "exported_at", "visitor_id", "hits_count", "route", "outcome")
-        return rows_of(store.visits().select(*columns)) + rows_of(store.hits().drop("merge_id"))
+        visits, hits = (spark.read.parquet(str(tmp_path / "store" / name)) for name in ("visits", "hits"))
+        return rows_of(visits.select(*columns)) + rows_of(hits.drop("range_start"))
 
-    store = VisitStore(spark, str(tmp_path / "store"))
+    store = VisitStore(spark, str(tmp_path / "store"), range_rows=8)
     store.load(read_table(spark, odd_dir, "visits"))
-    loaded = state(store)
-    with stopped_before_writing("visits"):
+    loaded = state()
+    with stopped_before_writing("_staging/visits"):
         store.merge(reexports)
-    assert_same_rows(state(store), loaded)
+    assert_same_rows(state(), loaded)
+    for table in ("store/visits", "store/hits", "store/quarantine"):
+        with stopped_before_writing(table):
+            store.merge(reexports)
 
-    store.merge(reexports)
     store.merge(reexports)
     winners = list(brute_force.upsert_reexported_visits(tables))
     hits = [
@@ -69,9 +75,46 @@ def test_an_interrupted_merge_changes_nothing_and_can_be_repeated(spark, odd_dir
         for name, value in brute_force.wide(records[record_id, outcome != "kept"]).items()
         if name.startswith("hits_") and name != "hits_count"
     ]
-    assert_same_rows(state(store), winners + hits)
-
-    store.compact_into(str(tmp_path / "compact"))
-    assert_same_rows(rows_of(spark.read.parquet(str(tmp_path / "compact" / "hits")).drop("merge_id")), hits)
+    assert_same_rows(state(), winners + hits)
     unidentified = sum(row["visit_id"] is None for row in tables.visits + tables.visit_reexports)
     assert spark.read.parquet(str(tmp_path / "store" / "quarantine")).count() == unidentified
+
+
+def test_an_upsert_rewrites_only_its_ranges_and_splits_or_empties_them(spark, tmp_path):
+    def rows(keys, label):
+        return frame(spark, [(key, label) for key in keys], "id bigint, label string")
+
+    def stored(name):
+        return dict(rows_of(spark.read.parquet(str(tmp_path / name)).drop("range_start")))
+
+    tables = RangedTables(spark, str(tmp_path), ["heads", "details"], "id", range_rows=10)
+    tables.start_anew(rows(range(40), "old"), rows([0, 20], "old"))
+    before = set(parts(tmp_path / "heads"))
+    changed = [0, *range(100, 140)]
+    tables.upsert(rows(changed, "new"), rows([139], "new"))
+
+    assert stored("heads") == dict.fromkeys(range(40), "old") | dict.fromkeys(changed, "new")
+    assert stored("details") == {20: "old", 139: "new"}
+    after = set(parts(tmp_path / "heads"))
+    assert (len(before), len(before & after), len(after)) == (4, 2, 8)
+
+
+def test_dashboard_keys_outlast_later_stopped_and_repeated_loads(spark, odd_dir, tmp_path):
+    visits, model = read_table(spark, odd_dir, "visits"), DashboardModel(spark, str(tmp_path))
+
+    def stored():
+        return {name: rows_of(spark.read.parquet(str(tmp_path / name))) for name in ("facts", *DIMENSIONS)}
+
+    model.load(visits.filter("batch_id = 5"))
+    first = stored()
+    with stopped_before_writing("source"):
+        model.load(visits)
+    model.load(visits)
+
+    last = stored()
+    assert all(set(first[name]) <= set(rows) for name, rows in last.items()) and len(last["facts"]) == visits.count()
+    for rows in map(last.get, DIMENSIONS):
+        assert len(rows) == len({row[0] for row in rows}) == len({row[1:] for row in rows})
+    model.dimension("device").limit(1).write.parquet(str(tmp_path / "device"), mode="append")
+    with pytest.raises(ValueError, match="device dimension has 2 rows"):
+        model.validate(model.facts())

@@ -39,7 +39,10 @@ def test_restart_after_every_delivery(spark, odd_dir, tmp_path, name):
     arguments = (spark, str(tmp_path / "in"), str(tmp_path / "out"))
     for _ in deliver(odd_dir, INPUTS[name], tmp_path / "in", 3):
         QUERIES[name](*arguments)
-    assert_same_rows(rows_of(QUERIES[name](*arguments)), BRUTE_FORCE[name](load_tables(odd_dir)))
+    result = QUERIES[name](*arguments)
+    stored = spark.read.parquet(str(tmp_path / "out" / "table")).select(*result.columns)
+    for rows in (result, stored):
+        assert_same_rows(rows_of(rows), BRUTE_FORCE[name](load_tables(odd_dir)))
 
 
 def test_a_batch_that_is_written_but_not_committed_counts_once(spark, odd_dir, tmp_path, monkeypatch):

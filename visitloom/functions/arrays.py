@@ -27,6 +27,30 @@ def tally(items: Column) -> Column:
     return let(F.sort_array(items), runs)
 
 
+def running_sums(numbers: Column) -> Column:
+    """For each element, the sum up to and including it. Each pass doubles the stretch that the sums cover."""
+
+    def widen(sums: Column, stretch: Column) -> Column:
+        return F.transform(sums, lambda own, i: own + F.coalesce(F.get(sums, i - stretch), F.lit(0)))
+
+    return let(numbers.cast("array<int>"), lambda start: F.aggregate(_powers_of_two(start), start, widen))
+
+
+def last_at_most(ordered: Column, value: Column) -> Column:
+    """The greatest element of a sorted array that is at most `value`, or else its first, by binary search."""
+
+    def advance(place: Column, step: Column) -> Column:
+        return F.when(F.get(ordered, place + step) <= value, place + step).otherwise(place)
+
+    return F.get(ordered, F.aggregate(F.reverse(_powers_of_two(ordered)), F.lit(0), advance))
+
+
 def collect_in_order(item: Column, *order: Column | str) -> Column:
     """Aggregate: the group's items as an array sorted by `order`. For groups of bounded size only."""
     return F.sort_array(F.collect_list(F.struct(*order, item.alias("item"))))["item"]
+
+
+def _powers_of_two(items: Column) -> Column:
+    """1, 2, 4, ... up to the length of the array."""
+    powers = F.expr(f"array({', '.join(str(2**level) for level in range(31))})")
+    return F.slice(powers, 1, F.length(F.bin(F.array_size(items))))

@@ -9,16 +9,18 @@ next run writes any other delivery again, in place of whatever a stopped run lef
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitloom.functions.numbers import total
+from visitloom.functions.numbers import floor_divide, total
 from visitloom.functions.wide_names import HITS_COUNT
 from visitloom.operators.expansion import DEFAULT_EXPANSION, MAIN, OUTLIER, ExpansionOptions, expand
 from visitloom.operators.lookup import Lookup
-from visitloom.operators.ordering import with_block
-from visitloom.sinks.tables import read_stored
-from visitloom.storage import checkpoint, child
+from visitloom.operators.ordering import number_rows, with_block
+from visitloom.sinks.tables import read_stored, replace_partitions
+from visitloom.storage import checkpoint, child, new_folder
 
 DELIVERIES_PER_COMMIT = 512
 
@@ -27,8 +29,7 @@ class DeliveryExpansion:
     """The resumable expansion of `visits` into the folder `output`. A delivery must not change once it is seen."""
 
     def __init__(self, visits: DataFrame, output: str, options: ExpansionOptions = DEFAULT_EXPANSION) -> None:
-        self._spark = visits.sparkSession
-        self._expanded = expand(visits, options=options).withColumn("cell_count", F.size("cells"))
+        self._spark, self._visits, self._options = visits.sparkSession, visits, options
         self._deliveries = checkpoint(visits.select("batch_id").distinct())
         self._visits_path, self._finished_path = child(output, "visits"), child(output, "finished")
 
@@ -37,24 +38,37 @@ class DeliveryExpansion:
         return self._deliveries.join(self._finished(), "batch_id", "anti")
 
     def run(self, deliveries_per_commit: int = DELIVERIES_PER_COMMIT) -> None:
-        """Expand all pending deliveries. A stop loses the work of one commit at most."""
-        while self.run_next(deliveries_per_commit) == deliveries_per_commit:
-            pass
+        """Expand all pending deliveries. A stop loses the work of one commit at most.
+
+        The source is scanned once. For several commits, its pending rows are first sorted into a folder for each.
+        """
+        pending = checkpoint(self.pending())
+        commits = math.ceil(pending.count() / deliveries_per_commit)
+        if commits <= 1:
+            self.run_next(deliveries_per_commit)
+            return
+        commit = floor_divide(F.col("row_no") - 1, deliveries_per_commit).alias("commit")
+        plan = Lookup(number_rows(pending, "batch_id").select("batch_id", commit), ["batch_id"])
+        rows = plan.join(with_block(self._visits, "record_id"), salt="block").drop("block")
+        staged = new_folder(self._spark, "pending")
+        rows.hint("rebalance", "commit").write.partitionBy("commit").parquet(staged)
+        for number in range(commits):
+            own = read_stored(self._spark, child(staged, f"commit={number}"), self._visits.schema)
+            self._commit(own, plan.frame.filter(F.col("commit") == number).select("batch_id"))
 
     def run_next(self, count: int) -> int:
         """Expand and commit up to `count` pending deliveries, and return how many there were."""
         batch_ids = [row.batch_id for row in self.pending().orderBy("batch_id").take(count)]
         if batch_ids:
             chosen = F.col("batch_id").isin(batch_ids)
-            writer = self._expanded.filter(chosen).write.partitionBy("route", "batch_id")
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self._visits_path, mode="overwrite")
-            self._deliveries.filter(chosen).write.parquet(self._finished_path, mode="append")
+            self._commit(self._visits.filter(chosen), self._deliveries.filter(chosen))
         return len(batch_ids)
 
     def stored(self) -> DataFrame:
         """The expanded visits of the finished deliveries."""
-        written = with_block(read_stored(self._spark, self._visits_path, self._expanded.schema), "record_id")
-        return Lookup(self._finished(), ["batch_id"]).join(written, salt="block").select(*self._expanded.columns)
+        schema = self._expand(self._visits).schema
+        written = with_block(read_stored(self._spark, self._visits_path, schema), "record_id")
+        return Lookup(self._finished(), ["batch_id"]).join(written, salt="block").select(*schema.names)
 
     def totals(self) -> DataFrame:
         """Per finished delivery, from the stored tables: its main and outlier rows, hits and expanded cells."""
@@ -69,5 +83,12 @@ class DeliveryExpansion:
             )
         )
 
+    def _expand(self, visits: DataFrame) -> DataFrame:
+        return expand(visits, options=self._options).withColumn("cell_count", F.size("cells"))
+
+    def _commit(self, visits: DataFrame, deliveries: DataFrame) -> None:
+        replace_partitions(self._expand(visits), self._visits_path, ["route", "batch_id"])
+        deliveries.write.parquet(self._finished_path, mode="append")
+
     def _finished(self) -> DataFrame:
         return read_stored(self._spark, self._finished_path, self._deliveries.schema).distinct()

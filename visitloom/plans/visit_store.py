@@ -1,25 +1,23 @@
 """A table of current visits and a table of their hits, into which re-exports are merged.
 
-    visits/                   one row per version of a visit that was the newest when it was merged
-    hits/                     the expanded hit cells of those versions
-    quarantine/source=.../    records without a visit_id
+    visits/range_start=.../    one row per visit
+    hits/range_start=.../      the expanded hit cells of these rows
+    quarantine/source=.../     records without a visit_id
 
-A merge appends only the visits that it changes, so its writing grows with the re-export and not with the tables.
-Hits are written first and carry the id of their merge. They take the place of a visit's earlier hits at the moment
-its new row appears, so an interrupted merge leaves every visit whole and can simply be run again.
+Any Parquet reader can use the two tables as they stand. A merge reads and rewrites only the ranges of visit ids that
+it touches, and an interrupted one can simply be run again; see `RangedTables`.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitloom.concurrency import run_together
 from visitloom.functions.wide_names import HITS, HITS_COUNT
 from visitloom.operators.expansion import DEFAULT_EXPANSION, ExpansionOptions, expand, to_long
 from visitloom.operators.ordering import newest_per_key
+from visitloom.sinks.ranged_tables import RANGE_ROWS, RangedTables
+from visitloom.sinks.tables import replace_partitions, replace_table
 from visitloom.storage import checkpoint, child
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
@@ -28,12 +26,20 @@ KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 class VisitStore:
     """The tables in the folder `output`. Only one load or merge may run on them at a time."""
 
-    def __init__(self, spark: SparkSession, output: str, options: ExpansionOptions = DEFAULT_EXPANSION) -> None:
-        self._spark, self._output, self._options = spark, output, options
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        options: ExpansionOptions = DEFAULT_EXPANSION,
+        range_rows: int = RANGE_ROWS,
+    ) -> None:
+        self._tables = RangedTables(spark, output, ["visits", "hits"], "visit_id", range_rows=range_rows)
+        self._quarantine, self._options = child(output, "quarantine"), options
 
     def load(self, visits: DataFrame) -> None:
         """Start the tables anew with the newest record of each visit."""
-        self._write(visits, "first_load", _newest_records(visits).withColumn("outcome", F.lit(KEPT)), "overwrite")
+        self._tables.start_anew(*self._expanded(_newest_records(visits).withColumn("outcome", F.lit(KEPT))))
+        replace_table(_unidentified(visits, "first_load"), self._quarantine, ["source"])
 
     def merge(self, reexports: DataFrame, name: str = "reexports") -> None:
         """Replace each visit for which `reexports` has a newer record, and insert the unknown ones.
@@ -41,49 +47,33 @@ class VisitStore:
         The latest `exported_at` wins; ties go to a re-export, then to the highest `record_id`. `name` tells
         this re-export's quarantine from that of others.
         """
-        stored = self.visits().select("visit_id", _precedence().alias("stored"), F.col("outcome").alias("before"))
+        stored = self._tables.rows_near("visits", reexports)
+        stored = stored.select("visit_id", _precedence().alias("stored"), F.col("outcome").alias("before"))
         outcome = F.when(F.col("before").isin(KEPT, UPDATED), UPDATED).otherwise(INSERTED)
         candidates = _newest_records(reexports).join(stored, "visit_id", "left").withColumn("outcome", outcome)
         winners = candidates.filter(F.isnull("stored") | (_precedence() > F.col("stored"))).drop("stored", "before")
-        self._write(reexports, name, winners, "append")
+        self._tables.upsert(*self._expanded(winners))
+        replace_partitions(_unidentified(reexports, name), self._quarantine, ["source"])
 
     def visits(self) -> DataFrame:
         """One row per visit: plain columns, `cells` without the hits, `hits_count`, `route` and `outcome`."""
-        versions = self._spark.read.parquet(child(self._output, "visits"), mergeSchema=True)
-        # A visit has at most one version per merge, so these windows are small.
-        place = F.row_number().over(Window.partitionBy("visit_id").orderBy(_precedence().desc()))
-        return versions.withColumn("place", place).filter(F.col("place") == 1).drop("place")
+        return self._tables.read("visits")
 
     def hits(self) -> DataFrame:
         """The hit cells of the current visits: `visit_id`, `column_name` and `cell_value`."""
-        written = self._spark.read.parquet(child(self._output, "hits"))
-        return written.join(self.visits(), ["visit_id", "merge_id"], "semi")
-
-    def compact_into(self, output: str) -> VisitStore:
-        """Copy only the current visits and hits to a new folder, where any Parquet reader can use them as is."""
-        self.hits().write.parquet(child(output, "hits"))
-        self.visits().write.parquet(child(output, "visits"))
-        return VisitStore(self._spark, output, self._options)
+        return self._tables.read("hits")
 
-    def _write(self, records: DataFrame, source: str, winners: DataFrame, mode: str) -> None:
+    def _expanded(self, winners: DataFrame) -> tuple[DataFrame, DataFrame]:
         def is_hit_cell(name: Column) -> Column:
             return name.startswith(f"{HITS}_") & (name != HITS_COUNT)
 
-        def write_tables() -> None:
-            expanded = checkpoint(expand(winners, options=self._options))
-            expanded = expanded.withColumn("merge_id", F.lit(uuid.uuid4().hex))
-            hits = to_long(expanded, "visit_id", "merge_id").filter(is_hit_cell(F.col("column_name")))
-            hits.write.parquet(child(self._output, "hits"), mode=mode)
-            visits = expanded.withColumn("cells", F.map_filter("cells", lambda name, _: ~is_hit_cell(name)))
-            visits.write.parquet(child(self._output, "visits"), mode=mode)
-
-        def write_quarantine() -> None:
-            unidentified = records.filter(F.isnull("visit_id")).withColumn("source", F.lit(source))
-            writer = unidentified.write.partitionBy("source")
-            writer = writer.option("partitionOverwriteMode", "dynamic" if mode == "append" else "static")
-            writer.parquet(child(self._output, "quarantine"), mode="overwrite")
-
-        run_together(self._spark, write_tables, write_quarantine)
+        expanded = checkpoint(expand(winners, options=self._options))
+        visits = expanded.withColumn("cells", F.map_filter("cells", lambda name, _: ~is_hit_cell(name)))
+        return visits, to_long(expanded, "visit_id").filter(is_hit_cell(F.col("column_name")))
+
+
+def _unidentified(records: DataFrame, source: str) -> DataFrame:
+    return records.filter(F.isnull("visit_id")).withColumn("source", F.lit(source))
 
 
 def _newest_records(records: DataFrame) -> DataFrame:

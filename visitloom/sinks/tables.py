@@ -28,6 +28,12 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
+def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions of a Parquet table that `rows` fall into. Each gets as many files as its size needs."""
+    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+
+
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet table of known schema; empty if nothing has been written to it yet."""
     paths = [path] if exists(spark, path) else []

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _MARKER = "_VISITLOOM"
+_RENAMING_THREADS = 16
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -93,6 +96,61 @@ def write_document(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def read_document(spark: SparkSession, path: str) -> str | None:
+    """The text of a short document; None if there is none."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def change_suffix(spark: SparkSession, pattern: str, suffix: str) -> None:
+    """Give the files that match a glob pattern, and were just written, another suffix."""
+    file_system, location = _resolve(spark, pattern)
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+
+    def rename(status) -> None:
+        old = status.getPath()
+        if not file_system.rename(old, path_of(old.getParent(), old.getName().rpartition(".")[0] + suffix)):
+            raise OSError(f"Could not rename {old.toString()}")
+
+    with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+        list(pool.map(rename, file_system.globStatus(location)))
+
+
+def partition_values(spark: SparkSession, table: str, column: str) -> list[str]:
+    """The values that the folders of a partitioned table are named for."""
+    file_system, location = _resolve(spark, child(table, f"{column}=*"))
+    return [status.getPath().getName().partition("=")[2] for status in file_system.globStatus(location) or []]
+
+
+def count_files(spark: SparkSession, path: str) -> int:
+    """How many files lie at or below a path or the matches of a glob pattern."""
+    file_system, location = _resolve(spark, path)
+    return sum(file_system.getContentSummary(top.getPath()).getFileCount() for top in file_system.globStatus(location))
+
+
+def files_without_lines(spark: SparkSession, path: str) -> Iterator[tuple[str, str]]:
+    """The files and folders there of which Spark's readers return nothing, each with the reason."""
+    file_system, location = _resolve(spark, path)
+    waiting = list(file_system.globStatus(location))
+    while waiting:
+        status = waiting.pop()
+        found = status.getPath()
+        if found.getName().startswith(("_SUCCESS", _MARKER)):
+            continue
+        if found.getName().startswith(("_", ".")):
+            yield found.toString(), "its name starts with _ or ., so Spark takes it for hidden"
+        elif status.isDirectory():
+            waiting += file_system.listStatus(found)
+        elif not status.getLen():
+            yield found.toString(), "it is empty"
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -8,16 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitloom.functions.json_cells import is_unreadable
-from visitloom.functions.numbers import floor_divide, total
+from visitloom.functions.numbers import total
 from visitloom.functions.wide_names import HITS, HITS_COUNT
 from visitloom.operators import expansion
 from visitloom.operators.cleaning import DEFAULT_CLEANING, CleaningOptions, clean_table
 from visitloom.operators.expansion import DEFAULT_EXPANSION, HIT_LIMIT, NESTED_COLUMNS, OUTLIER, ExpansionOptions
-from visitloom.storage import child
-from visitloom.streaming.stored_streams import StoredStream, append_rows, upsert_rows
+from visitloom.operators.ordering import newest_per_key
+from visitloom.sinks.ranged_tables import RANGE_ROWS, RangedTables
+from visitloom.storage import checkpoint, child
+from visitloom.streaming.stored_streams import StoredStream, append_rows, merge_batches, upsert_rows
 
-# Part of the key of stored state; a change would count known records again.
-_IDS_PER_STATE_ROW = 2**16
+# The rows in a stored range, which is rewritten when one of them changes.
+_HOURS_PER_RANGE = 7 * 24
+_NAMES_PER_RANGE = 50_000
 
 
 def expand_arrivals(visits: DataFrame, output: str, options: ExpansionOptions = DEFAULT_EXPANSION) -> StoredStream:
@@ -56,7 +59,7 @@ def count_hourly(visits: DataFrame, output: str, hit_limit: int = HIT_LIMIT) ->
             F.count_if(F.col("route") == OUTLIER).alias("outlier_records"),
         )
     )
-    return upsert_rows(hours, output, ["hour_start"])
+    return upsert_rows(hours, output, "hour_start", F.unix_date(F.col("hour_start").cast("date")), _HOURS_PER_RANGE)
 
 
 def register_columns(visits: DataFrame, output: str, options: ExpansionOptions = DEFAULT_EXPANSION) -> StoredStream:
@@ -71,29 +74,31 @@ def register_columns(visits: DataFrame, output: str, options: ExpansionOptions =
             F.count("*").alias("record_count"),
         )
     )
-    return upsert_rows(names, output, ["column_name"])
+    return upsert_rows(names, output, "column_name", F.xxhash64("column_name"), _NAMES_PER_RANGE)
 
 
-def keep_latest(reexports: DataFrame, output: str) -> StoredStream:
+def keep_latest(reexports: DataFrame, output: str, range_rows: int = RANGE_ROWS) -> StoredStream:
     """Keep each visit's newest record and its number of `versions`; records without a visit go to quarantine/.
 
-    To count a row once however far apart its copies come, the state remembers record ids. It is kept per visit
-    and range of ids, which bounds each set, and copies merge before the shuffle. The state grows with the
-    records, so large streams should use the RocksDB state store.
+    To count a row once however far apart its copies come, the record ids of each visit are kept in the table records/.
+    The stream itself holds no state.
     """
-    record = F.struct("exported_at", "record_id", "visitor_id", "campaign", HITS_COUNT)
-    per_range = (
-        expansion.count_hits(reexports.filter(F.isnotnull("visit_id")))
-        .groupBy("visit_id", floor_divide(F.col("record_id"), _IDS_PER_STATE_ROW).alias("id_range"))
-        .agg(F.max(record).alias("newest"), F.size(F.collect_set("record_id")).alias("versions"))
-    )
-    stored = upsert_rows(per_range, output, ["visit_id", "id_range"])
-    quarantine = append_rows(reexports.filter(F.isnull("visit_id")), child(output, "quarantine"))
+    columns = ["visit_id", "record_id", "exported_at", "visitor_id", "campaign", HITS_COUNT]
+    records = expansion.count_hits(reexports.filter(F.isnotnull("visit_id"))).select(*columns)
+
+    def merge(batch: DataFrame) -> None:
+        tables = RangedTables(batch.sparkSession, output, ["table", "records"], "visit_id", range_rows=range_rows)
 
-    def current_visits() -> DataFrame:
-        totals = F.max("newest").alias("newest"), F.sum("versions").alias("versions")
-        visits = stored.read().groupBy("visit_id").agg(*totals)
-        fields = [f"newest.{name}" for name in ("record_id", "exported_at", "visitor_id", "campaign", HITS_COUNT)]
-        return visits.select("visit_id", *fields, "versions")
+        def with_stored(name: str, new: DataFrame) -> DataFrame:
+            if not tables.exist():
+                return new
+            return new.union(tables.rows_near(name, new).join(new, "visit_id", "semi").select(*new.columns))
 
-    return StoredStream([*stored.writers, *quarantine.writers], current_visits)
+        seen = checkpoint(with_stored("records", batch.select("visit_id", "record_id")).distinct())
+        newest = newest_per_key(with_stored("table", batch), ["visit_id"], F.struct("exported_at", "record_id"))
+        versions = seen.groupBy("visit_id").agg(F.count("*").alias("versions"))
+        tables.upsert(checkpoint(newest.join(versions, "visit_id")), seen)
+
+    stored = merge_batches(records, output, merge, records.withColumn("versions", F.lit(0).cast("bigint")).schema)
+    quarantine = append_rows(reexports.filter(F.isnull("visit_id")), child(output, "quarantine"))
+    return StoredStream([*stored.writers, *quarantine.writers], stored.read)

@@ -1,6 +1,6 @@
-"""Two ways to keep a stream's result in a table that is right after any stop and restart.
+"""Ways to keep a stream's result in a table that is right after any stop and restart.
 
-    table/       the result
+    table/       the result, for any Parquet reader
     progress/    Spark's record of the files read and of the aggregation state
 """
 
@@ -9,13 +9,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from visitloom.operators.ordering import newest_per_key
+from visitloom.sinks.ranged_tables import RangedTables
 from visitloom.sinks.tables import read_stored
-from visitloom.storage import child
+from visitloom.storage import checkpoint, child
 
 
 @dataclass(frozen=True)
@@ -50,22 +50,17 @@ def append_rows(rows: DataFrame, output: str, partition_by: Sequence[str] = ())
     return StoredStream([writer.partitionBy(*partition_by)], lambda: read_stored(rows.sparkSession, table, rows.schema))
 
 
-def upsert_rows(aggregated: DataFrame, output: str, keys: Sequence[str]) -> StoredStream:
-    """Store the groups that each micro-batch changes under the batch's number; readers take each key's highest.
+def upsert_rows(aggregated: DataFrame, output: str, key: str, position: Column, range_rows: int) -> StoredStream:
+    """Replace the stored groups that each micro-batch changes; see `RangedTables` for the last three arguments."""
 
-    A micro-batch that is repeated after a failure writes the same rows again, which changes nothing for readers.
-    """
-    table = child(output, "table")
-
-    def versioned(rows: DataFrame, batch_number: int) -> DataFrame:
-        return rows.withColumn("version", F.lit(batch_number).cast("bigint"))
+    def store(changed: DataFrame) -> None:
+        RangedTables(changed.sparkSession, output, ["table"], key, position, range_rows).upsert(changed)
 
-    def store(changed: DataFrame, batch_number: int) -> None:
-        versioned(changed, batch_number).write.parquet(table, mode="append")
+    return merge_batches(aggregated, output, store, aggregated.schema)
 
-    def read() -> DataFrame:
-        versions = read_stored(aggregated.sparkSession, table, versioned(aggregated, 0).schema)
-        return newest_per_key(versions, keys, F.col("version")).drop("version")
 
-    writer = aggregated.writeStream.outputMode("update").option("checkpointLocation", child(output, "progress"))
-    return StoredStream([writer.foreachBatch(store)], read)
+def merge_batches(rows: DataFrame, output: str, merge: Callable[[DataFrame], None], schema: StructType) -> StoredStream:
+    """Hand each micro-batch to `merge`, which keeps a table of `schema` and must not mind getting a batch twice."""
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", child(output, "progress"))
+    writer = writer.foreachBatch(lambda batch, _: merge(checkpoint(batch)))
+    return StoredStream([writer], lambda: read_stored(rows.sparkSession, child(output, "table"), schema))
