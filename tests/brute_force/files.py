@@ -98,6 +98,11 @@ def wide_files(tables):
     return [File(*item, tolerant=True) for item in grouped(tables.expanded_lines, itemgetter("file_id")).items()]
 
 
+def appended_files(tables):
+    by_id = sorted(grouped(tables.appended_lines, itemgetter("file_id")).items())
+    return [File(*item, tolerant=True) for item in by_id]
+
+
 def type_of(texts):
     tests = {
         "empty": lambda text: False,
@@ -256,3 +261,33 @@ def repair_invalid_bytes(tables):
     for file in wide_files(tables):
         for line_no, text in file.lines.items():
             yield file.id, line_no, text, text.count(mark) - file.raw[line_no].count(mark.encode())
+
+
+def clean_written_csv(tables):
+    texts = ("visit_date", "channel", "traffic_src")
+    main = visits.main_rows(tables)
+    rows = {row["record_id"]: {name: row[name] for name in texts} | visits.wide(row) for row in main}
+    return [(*key, text) for key, text in clean(rows).items() if text]
+
+
+def reconcile_wide_files(tables):
+    copies, spans = {}, []
+    for file in appended_files(tables):
+        ids = [record.fields and integer(record.fields[0]) for record in file.records]
+        spans += [(min(known(ids)), max(known(ids)))] if known(ids) else []
+        for record_id, record in zip(ids, file.records):
+            copies.setdefault(record_id, []).append((file.columns, record.fields))
+    sources = {row["record_id"]: row for row in tables.visits}
+    for record_id in known(sources.keys() | copies.keys()):
+        if record_id not in sources:
+            yield record_id, "unknown", len(copies[record_id]), None, None, None
+        elif record_id in copies:
+            (columns, fields), expected = copies[record_id][0], visits.source_values(sources[record_id])
+            right = sum(expected.get(name) == tidy(text) for name, text in zip(columns, fields) if text)
+            wrong, absent = sum(bool(text and tidy(text)) for text in fields) - right, len(expected) - right
+            yield record_id, "different" if wrong or absent else "equal", len(copies[record_id]), right, wrong, absent
+        elif visits.route(sources[record_id]) == "outlier":
+            yield record_id, "outlier", 0, None, None, None
+        else:
+            is_lost = any(low <= record_id <= high for low, high in spans)
+            yield record_id, "lost" if is_lost else "unwritten", 0, None, None, None

@@ -4,6 +4,7 @@ import math
 import statistics
 from collections import Counter
 from operator import itemgetter
+from types import SimpleNamespace
 
 import numpy as np
 
@@ -37,6 +38,15 @@ def clean_flat_visits(tables):
     return [tuple(row.values()) for row in cleaned(tables)]
 
 
+def deliveries(tables):
+    by_batch = grouped(tables.flat_visits, itemgetter("batch_id"))
+    return [SimpleNamespace(columns=tables.columns, flat_visits=rows) for rows in by_batch.values()]
+
+
+def clean_flat_visits_per_batch(tables):
+    return [row for delivery in deliveries(tables) for row in clean_flat_visits(delivery)]
+
+
 def stream_clean_rows(tables):
     declared = ("channel", "member_tier", "device_category", "device_auto_update")
     return [tuple(row.values()) for row in cleaned(tables, declared)]

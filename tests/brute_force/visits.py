@@ -3,7 +3,7 @@
 import re
 import statistics
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import pairwise
 from operator import itemgetter
 
@@ -26,6 +26,13 @@ def output(row):
     return {name: value for name, value in row.items() if name not in NESTED} | wide(row)
 
 
+def source_values(row):
+    def text(value):
+        return values.tidy(str(value.replace(microsecond=0) if isinstance(value, datetime) else value))
+
+    return {name: text(value) for name, value in output(row).items() if value is not None and text(value)}
+
+
 def count(row):
     return cells.length(read(row["hits"]))
 
@@ -430,3 +437,12 @@ def stream_latest_visits(tables):
         kept = itemgetter("record_id", "exported_at", "visitor_id", "campaign")(best)
         if visit is not None:
             yield visit, *kept, count(best), distinct(row["record_id"] for row in rows)
+
+
+def publish_dashboard_model(tables):
+    for row in tables.visits:
+        day, revenue = row["start_time"] and row["start_time"].date(), field(read(row["totals"]), "revenue", int)
+        device = [field(read(row["device"]), key) for key in ("category", "browser", "os")]
+        place = [field(read(row["geo"]), key) for key in ("region", "country", "city")]
+        labels = map(label, [row["channel"], row["traffic_src"], *device, *place])
+        yield row["record_id"], row["visit_id"], row["visitor_id"], day, count(row), revenue, *labels

@@ -13,6 +13,12 @@ from tests.support import LARGE_SCALE_SETTINGS, settings, write_tables
 from visitloom.session import BLOCK_ROWS_SETTING, build_session
 
 
+def stored_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
@@ -48,7 +54,7 @@ def empty_dir(spark, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def shop_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return stored_tables("sf0.01")
 
 
 @pytest.fixture
@@ -70,7 +76,7 @@ def data_dir(request):
         return request.getfixturevalue("odd_dir")
     if request.param == "no_rows":
         return request.getfixturevalue("empty_dir")
-    return str(Path(os.environ["TEST_DATA_DIR"], request.param))
+    return stored_tables(request.param)
 
 
 @pytest.fixture(scope="session")

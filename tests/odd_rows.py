@@ -7,6 +7,7 @@ import math
 import random
 from datetime import datetime, timedelta
 
+from tests.brute_force.visits import source_values
 from visitloom.sources import tables
 
 BOM = b"\xef\xbb\xbf"
@@ -17,6 +18,7 @@ SCHEMAS = {
     "flat_visits": tables.FLAT_VISITS_SCHEMA,
     "export_lines": LINES_SCHEMA,
     "expanded_lines": LINES_SCHEMA,
+    "appended_lines": LINES_SCHEMA,
 }
 
 ANY_CELL = [None, "", " ", "None", "null", "0", '"text"', "[]", "{}", "[[]]", "[3]", "{...}", "[]]", "{}}", "1,2"]
@@ -65,7 +67,7 @@ DOUBLES = [None, math.nan, math.inf, -math.inf, 0.0, -3600.0, 1e-7, 2e23, 0.1 +
 
 
 def build():
-    """The five tables as lists of tuples."""
+    """The six tables as lists of tuples."""
     draw = random.Random(7)
     visits = [_visit(draw, i, 3 * i - 40) for i in range(140)]
     reexports = [_visit(draw, i, draw.randrange(10**6)) for i in range(45)]
@@ -76,6 +78,7 @@ def build():
         "flat_visits": [_flat_visit(draw, i) for i in range(200)],
         "export_lines": as_lines(draw, _exports(draw, visits)),
         "expanded_lines": as_lines(draw, _wide_files(draw)),
+        "appended_lines": as_lines(draw, _appended_files(visits)),
     }
 
 
@@ -180,3 +183,23 @@ def _wide_files(draw):
         BOM,
         *(noise_file(draw, [b"X", b"1", b",", b",", b"\n", b"\n", b'"', b"\\", b" ", b"\r"], 300) for _ in range(4)),
     ]
+
+
+def _appended_files(visits):
+    names = [column.split()[0] for column in tables.VISITS_SCHEMA.split(",")]
+    records = [source_values(dict(zip(names, row))) for row in visits]
+
+    def chunks(*stretches):
+        rows = []
+        for stretch in stretches:
+            columns = list(dict.fromkeys(name for record in stretch for name in record))
+            rows += [columns] * (not rows)
+            rows += [[record.get(name, "").replace("\\", "\\\\") for name in columns] for record in stretch]
+        return _csv(rows).encode()
+
+    return [
+        chunks(records[2:12], records[12:20], records[12:20], records[50:60]) + b'\n\n1000,x\nnone,1\n,5\n7,"cut',
+        chunks(records[8:10] + records[100:104], records[110:111]),
+        b"record_id,channel,channel\n 323\t,NA, \t ,more\n+326",
+        b"record_id",
+    ]

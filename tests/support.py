@@ -91,12 +91,8 @@ def assert_same_rows(actual, expected):
 
 
 def parts(folder):
-    """The data files below a folder, in block order."""
-
-    def block(path):
-        return int(path.parent.name.removeprefix("block=")) if path.parent.name.startswith("block=") else 0
-
-    return sorted(filter(Path.is_file, Path(folder).rglob("part-*")), key=lambda path: (block(path), path))
+    """The data files below a folder, in order."""
+    return sorted(filter(Path.is_file, Path(folder).rglob("part-*")))
 
 
 def read_csv_parts(folder, encoding="utf-8"):

@@ -4,8 +4,9 @@ import gzip
 
 import pytest
 
-from tests.support import read_csv_parts, rows_of, settings
+from tests.support import parts, read_csv_parts, rows_of, settings
 from visitloom.cli import main
+from visitloom.operators.file_audit import encodings
 from visitloom.sources.lines import read_lines
 from visitloom.storage import claim_folder
 
@@ -38,6 +39,30 @@ def test_lines_keep_their_bytes_and_order_across_splits(spark, tmp_path):
     assert sorted(found) == sorted((name, *line) for name in contents for line in enumerate(contents[name], 1))
 
 
+def test_byte_order_marks_stay_and_files_without_lines_are_named(spark, tmp_path, caplog):
+    contents = {"marked.csv": b"\xef\xbb\xbfa,b\n1,2\n", "open.csv": b"\xef\xbb\xbfa", "plain.csv": b"a\n"}
+    for name, content in {**contents, "_january.csv": b"a\n", "empty.csv": b""}.items():
+        (tmp_path / name).write_bytes(content)
+    found = encodings(read_lines(spark, str(tmp_path))).select("file_id", "has_bom", "byte_count")
+    assert sorted(rows_of(found)) == [("marked.csv", True, 11), ("open.csv", True, 5), ("plain.csv", False, 2)]
+    assert "_january.csv: its name" in caplog.text and "empty.csv: it is empty" in caplog.text
+
+
+def test_cleaning_the_written_parts_equals_running_both_steps(spark, tmp_path, large_scale):
+    # A made-up export with 25 cities, of which any few rows have too few not to count as categories.
+    records = [f'{n},Cit\xe9{n % 25},"a\\b\n\nc","{{""two\\nlines"": {n}}}"' for n in range(40)]
+    (tmp_path / "export.csv").write_bytes("\n".join(["visit_id,city,notes,device", *records]).encode("latin-1"))
+    assert main(["run", str(tmp_path / "export.csv"), str(tmp_path / "both")]) == 0
+    assert main(["expand", str(tmp_path / "export.csv"), str(tmp_path / "one")]) == 0
+    assert main(["clean", str(tmp_path / "one" / "csv" / "route=main"), str(tmp_path / "two")]) == 0
+
+    written = parts(tmp_path / "one" / "csv")
+    assert len(written) > 3 and all(part.match("file_id=export.csv/*.csv") for part in written)
+    header, cleaned = read_csv_parts(tmp_path / "two" / "csv" / "file_id=export.csv")
+    assert (header, cleaned) == read_csv_parts(tmp_path / "both" / "cleaned" / "csv")
+    assert list(cleaned[5].values()) == ["5", "Cit\xe95", "a\\b c", "5"]
+
+
 def test_expand_with_own_limit_and_base_then_reclean(spark, export, tmp_path, capsys):
     assert main(["expand", export, str(tmp_path / "one"), "--hit-limit", "1", "--index-base", "0"]) == 0
     assert "latin-1" in capsys.readouterr().out

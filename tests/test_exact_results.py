@@ -5,14 +5,17 @@ import pytest
 from tests.catalog import BRUTE_FORCE, QUERIES
 from tests.support import assert_same_rows, load_tables, rows_of
 
+# Output sizes depend on the number of parts, and keys on the loads. They are checked against the written files instead.
+OPEN_COLUMNS = ("output_bytes", "source_key", "device_key", "place_key")
+
 
 @pytest.mark.parametrize("name", sorted(BRUTE_FORCE))
 def test_query_matches_brute_force(result, data_dir, name):
-    # Output sizes depend on the number of parts; they are checked against the written files instead.
-    result = result.select([column for column in result.column_names if column != "output_bytes"])
+    result = result.select([column for column in result.column_names if column not in OPEN_COLUMNS])
     assert_same_rows(rows_of(result), BRUTE_FORCE[name](load_tables(data_dir)))
 
 
 def test_only_estimates_and_models_lack_a_brute_force_version():
     without = {name for name in QUERIES if name not in BRUTE_FORCE and not name.startswith("approx_")}
-    assert without == {"learn_purchase_propensity", "learn_visit_segments", "realign_shifted_rows"}
+    repairs = {"realign_shifted_rows", "realign_appended_chunks"}
+    assert without == {"learn_purchase_propensity", "learn_visit_segments", *repairs}

@@ -13,6 +13,7 @@ from tests.support import frame, rows_of
 from visitloom.functions import csv_text, dates, encoding, json_cells, numbers, strict_json, text
 from visitloom.functions.arrays import tally
 from visitloom.functions.binding import let
+from visitloom.operators.dashboard import products
 from visitloom.operators.expansion import ExpansionOptions, expand
 
 AWKWARD_TEXT = ["True", ", None", "'", '"', "\\", "x41", "{", "]", "\xa0", "\xe9", "1E5", "1.0"]
@@ -161,3 +162,40 @@ def test_tally(check):
         return [{"item": item, "n": items.count(item)} for item in sorted(set(items))]
 
     check(tally, expected, [[], ["a"], list("abracadabra")], "array<string>")
+
+
+def expanded_hits(spark, *hits):
+    return [row.cells for row in expand(frame(spark, [(cell,) for cell in hits], "hits string")).collect()]
+
+
+def test_a_value_text_does_not_depend_on_its_neighbours(spark):
+    hit = '{"x": 0.1234567890123456789012}'
+    found = expanded_hits(spark, f"[{hit}]", f"[{hit}, 7]")
+    assert [cells["hits_1_x"] for cells in found] == ["0.1234567890123456789012"] * 2
+
+
+def test_a_repeated_key_stands_where_it_first_stood(spark):
+    (found,) = expanded_hits(spark, '[{"event_label": "first", "event": {"label": "middle"}, "event_label": "last"}]')
+    assert found["hits_1_event_label"] == "middle"
+
+
+def test_the_limits_of_variants(spark):
+    keys = '{"\N{GRINNING FACE}":1,"\N{FULLWIDTH TILDE}":2}'
+    (found,) = expanded_hits(spark, f'[{{"long": {"1234567890" * 4}12, "vast": 1e400, "a": {{"b": {keys}}}}}]')
+    assert (found["hits_1_long"], found["hits_1_vast"]) == ("12345678901234568" + "0" * 25, "Infinity")
+    assert found["hits_1_a_b"] == keys
+
+
+def test_the_limits_of_the_parser(spark):
+    def cells_of(depth, digits, key):
+        return "[" * depth + "]" * depth, f"[{'1' * digits}]", f'[{{"{"k" * key}": 1}}]'
+
+    assert all(expanded_hits(spark, *cells_of(900, 1000, 50_000)))
+    assert not any(expanded_hits(spark, *cells_of(1001, 1001, 50_001)))
+
+
+def test_a_huge_price_spoils_only_its_own_product(spark):
+    bought = [{"sku": "A", "price": 2**63 - 1, "quantity": 2**63 - 1}, {"sku": "B", "price": 5, "quantity": 2}]
+    hits = json.dumps([{"action": "purchase", "products": bought * 2}])
+    summary = products(frame(spark, [(1, hits)], "record_id int, hits string"))
+    assert sorted(rows_of(summary.select("sku", "units", "revenue_cents"))) == [("A", None, None), ("B", 4, 20)]

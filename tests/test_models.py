@@ -1,6 +1,7 @@
 """The learned models beat simple baselines, also on visits they have not seen."""
 
 import json
+from datetime import datetime
 from operator import itemgetter
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from tests.brute_force import cells, flat
 from tests.brute_force.values import grouped, mean, tidy
 from tests.support import frame, load_tables, read_text_parts, rows_of
+from visitloom.learning.propensity import predict_purchases
 from visitloom.learning.segments import segment_visits
 from visitloom.queries import models
 
@@ -74,3 +76,16 @@ def test_purchase_propensity(spark, data_dir, tmp_path):
     assert held_out >= area_under_roc([(rates.get(channel(row), overall), row[2]) for row in test]) - 0.02
     report = {doc["data_split"]: doc for doc in map(json.loads, read_text_parts(tmp_path / "report").splitlines())}
     assert report["test"]["area_under_roc"] == pytest.approx(held_out)
+
+
+def test_purchases_are_learned_from_earlier_visits_only_and_equal_inputs_score_alike(spark):
+    def visit(i):
+        is_later, channel = i >= 200, ["Email", "Display"][i % 2]
+        totals = json.dumps({"transactions": int((channel == "Email") != is_later)})
+        return i, datetime(2024, 3 if is_later else 1, 5), channel, "src", "{}", "{}", totals
+
+    texts = ", ".join(f"{name} string" for name in ("channel", "traffic_src", "device", "geo", "totals"))
+    visits = frame(spark, map(visit, range(1000)), f"record_id bigint, start_time timestamp_ntz, {texts}")
+    found = {(row.record_id % 2, row.probability) for row in predict_purchases(visits, "2024-03-01").collect()}
+    (_, by_email), (_, by_display) = sorted(found)
+    assert by_email > 0.8 > 0.2 > by_display

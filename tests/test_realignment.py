@@ -2,12 +2,14 @@
 
 import csv
 import io
+from collections import Counter
 
-from tests.brute_force.files import wide_files
-from tests.brute_force.values import mean
+from tests.brute_force.files import appended_files, wide_files
+from tests.brute_force.values import grouped, mean, tidy
+from tests.brute_force.visits import source_values
 from tests.support import lines_frame, load_tables, read_csv_parts, rows_of
 from visitloom.plans.repair_files import repair_alignment
-from visitloom.queries.wide_files import realign_shifted_rows
+from visitloom.queries.wide_files import realign_appended_chunks, realign_shifted_rows
 
 
 def as_file(rows):
@@ -43,6 +45,29 @@ def test_held_out_rows_get_their_names_back(spark, shop_dir, tmp_path):
     assert mean([after for after, _, certain in outcomes if certain]) > 0.97
 
 
+def test_appended_chunks_get_the_names_of_their_source_values(spark, shop_dir, tmp_path):
+    sources = {str(row["record_id"]): row for row in load_tables(shop_dir).visits}
+    found = grouped(realign_appended_chunks(spark, shop_dir, str(tmp_path)).collect(), lambda row: row[:2])
+    outcomes = []
+    for file in appended_files(load_tables(shop_dir)):
+        for record in (record for record in file.records if record.shape in ("short", "long")):
+            truth = source_values(sources[record.fields[0]]).items()
+            cells = [cell for cell in found[file.id, record.line_no] if cell.cell_value]
+            outcomes += [((cell.column_name, tidy(cell.cell_value)) in truth, cell.certain) for cell in cells]
+            outcomes += [(False, False)] * (0 if cells else len(truth))
+    assert mean([is_right for is_right, _ in outcomes]) >= 0.95
+    assert mean([is_right for is_right, certain in outcomes if certain]) >= 0.99
+
+
+def test_any_number_of_fields(spark, tmp_path):
+    header = [f"device_key{n}" for n in range(600)]
+    usual = [[f"value {n} {'ab'[i % 2]}" for n in range(600)] for i in range(6)]
+    shifted = [row[:0:-1] for row in usual[:3]]
+    repair_alignment(lines_frame(spark, as_file([header, *usual, *shifted])), str(tmp_path))
+    _, records = read_csv_parts(tmp_path / "csv" / "file_id=0")
+    assert [list(record.values()) for record in records] == usual + [["", *row[1:]] for row in usual[:3]]
+
+
 def test_a_row_with_columns_that_the_header_lacks_extends_it(spark, tmp_path):
     header = ["visit_id", "channel", "hits_count", "hits_1_type", "hits_1_page", "hits_2_type", "hits_2_page"]
     usual = [[str(10**10 + i), "Direct", "2", "PAGE", f"/p{i}", "EVENT", "/"] for i in range(40)]
@@ -62,8 +87,12 @@ def test_every_record_is_written_or_quarantined_and_no_value_is_lost(spark, data
     assert {row[:2] for row in result} == {(file.id, record.line_no) for file in files for record in file.records}
     quarantined = {row[:2] for row in rows_of(spark.read.parquet(str(tmp_path / "quarantine")))}
     assert quarantined == {row[:2] for row in result if not row[2].endswith("aligned")}
+    uncertain = rows_of(spark.read.parquet(str(tmp_path / "uncertain")))
+    assert Counter(uncertain) == Counter(row for row in result if row[2] == "realigned" and row[-1] is False)
     for file in (file for file in files if file.columns):
         _, records = read_csv_parts(tmp_path / "csv" / f"file_id={file.id}")
         assert len(records) == sum((file.id, record.line_no) not in quarantined for record in file.records)
         written = [cell for record in records for cell in record.items() if cell[1]]
-        assert sorted(written) == sorted(row[3:5] for row in result if row[0] == file.id and row[4] is not None)
+        listed = [row[3:5] for row in uncertain if row[0] == file.id]
+        returned = [row[3:5] for row in result if row[0] == file.id and row[4] is not None]
+        assert Counter(written + listed) == Counter(returned)

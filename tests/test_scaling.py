@@ -6,6 +6,7 @@ import time
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.catalog import QUERIES
@@ -17,6 +18,9 @@ from visitloom.operators import distribution, ordering
 from visitloom.operators.expansion import expand, main_only, to_long
 from visitloom.operators.json_audit import path_census
 from visitloom.operators.lookup import Lookup
+from visitloom.operators.wide_rows import indexed_headers, placed_cells
+from visitloom.session import RECORD_BYTES_SETTING
+from visitloom.sinks import text_parts
 from visitloom.sources.csv_files import CsvFiles
 from visitloom.sources.tables import read_table
 
@@ -66,6 +70,31 @@ def test_one_stray_quote_does_not_gather_the_rest_of_a_file(spark, small_blocks)
     assert sum(lines) == 1001 and max(lines) <= small_blocks
 
 
+def test_a_header_or_record_that_is_too_large_for_a_row_is_named(spark, small_blocks):
+    with settings(spark, {RECORD_BYTES_SETTING: "500"}):
+        with pytest.raises(PySparkException, match="header at line 1 of file 0"):
+            CsvFiles(lines_frame(spark, b'a,"b' + b"\n2,3" * 1000), STANDARD)
+        csv = CsvFiles(lines_frame(spark, b'a,b\n1,"long' + b"\nnote" * 1000 + b'"'), STANDARD)
+        assert rows_of(csv.shapes()) == [(0, 2, 1001, 2, "full")]
+        with pytest.raises(PySparkException, match="record at line 2 of file 0"):
+            csv.records()
+
+
+def test_wide_csv_shuffles_its_cells_once_even_without_broadcasts(spark, large_scale, tmp_path, capsys, monkeypatch):
+    rows = spark.range(50).selectExpr("id % 2 file_id", "id div 4 block", "id", "1 plain_count", "map('a', 'b') cells")
+    headers = storage.checkpoint(indexed_headers(rows, ["file_id"]))
+    plans = []
+    monkeypatch.setattr(text_parts, "_write", lambda lines, *_: plans.append(plan_of(lines, capsys)))
+    text_parts.write_wide_csv(rows, headers, str(tmp_path), ["file_id"], "id", placed_cells(F.col("cells")))
+    # The two exchanges below the first bring each header together with the numbers of its blocks.
+    assert re.findall(r"Exchange (\w+)", plans[0]) == ["rangepartitioning", "hashpartitioning", "hashpartitioning"]
+    assert "cells" not in plans[0].partition("SortMergeJoin")[2].partition("Range")[0]
+
+
+def test_unpivoting_needs_no_aggregate(spark, odd_dir, capsys):
+    assert "Aggregate" not in plan_of(QUERIES["unpivot_hit_columns"](spark, odd_dir), capsys)
+
+
 def test_expansion_is_one_narrow_pass_that_lets_filters_through(spark, odd_dir, capsys):
     expanded = main_only(expand(read_table(spark, odd_dir, "visits"))).filter("batch_id = 2")
     plan = plan_of(to_long(expanded, "record_id"), capsys)

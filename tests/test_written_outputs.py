@@ -11,6 +11,8 @@ from tests.catalog import QUERIES
 from tests.support import assert_same_rows, lines_frame, load_tables, parts, read_csv_parts, read_text_parts, rows_of
 from visitloom.plans import clean_files
 from visitloom.plans.end_to_end import clean_expansion
+from visitloom.plans.expand_tables import add_export
+from visitloom.sources.tables import read_table
 
 
 @pytest.fixture
@@ -58,9 +60,14 @@ def test_step_one_writes_each_file_in_its_encoding(spark, run, tables, tmp_path)
             face = "\\ud83d\\ude00" if file.encoding == "latin-1" else "\N{GRINNING FACE}"
             expected = [{k: v.replace("\N{GRINNING FACE}", face) for k, v in filled(row).items()} for row in expected]
             assert list(map(filled, records)) == expected
-        assert sizes[file.id] == sum(p.stat().st_size for p in tmp_path.glob(f"csv/*/file_id={file.id}/*/part-*"))
+        assert sizes[file.id] == sum(p.stat().st_size for p in tmp_path.glob(f"csv/*/file_id={file.id}/part-*.csv"))
 
     assert_same_rows(quarantined(spark, tmp_path / "quarantine"), rejected(files.exports(tables)))
+    latin = [file for file in files.exports(tables) if file.encoding == "latin-1"]
+    cells = [(f.id, n, *cell) for f in latin for n, row in f.expanded().items() for cell in filled(row).items()]
+    escaped = [cell for cell in cells if max(cell[-1]) > "\xff"]
+    assert escaped
+    assert_same_rows(rows_of(spark.read.parquet(str(tmp_path / "escaped_cells"))), escaped)
     _, outliers = read_csv_parts(tmp_path / "hit_report" / "outliers")
     expected = sorted((row for row in listing if row[3] > 250), key=lambda row: (-row[3], row))
     assert [tuple(map(int, record.values())) for record in outliers] == expected
@@ -180,6 +187,7 @@ def test_cleaned_table_and_daily_feed_are_written_as_csv(run, tables, tmp_path):
 def test_table_report_and_its_digest(run, tables, tmp_path):
     run("cleaning_report_digest")
     (report,) = documents(tmp_path / "report" / "json")
+    assert report["summary"]["input"].endswith("flat_visits.parquet")
     assert report["columns"]["final"] == list(tables.columns["flat_visits"])
     assert [column["column_name"] for column in report["column_statistics"]] == flat.names(tables)
     names = "column_name mean_value median_value std_value min_value max_value null_count zero_count".split()
@@ -206,3 +214,56 @@ def test_registries_of_faults(spark, run, tables, tmp_path):
 
     invalid = Counter(row[1] for row in rows_of(run("coerce_invalid_numbers")) if row[-1] == "invalid")
     assert {doc["column_name"]: doc["invalid_count"] for doc in documents(tmp_path / "report")} == invalid
+
+
+def test_deliveries_that_decide_differently_share_one_output_and_one_report(run, tables, tmp_path):
+    run("clean_flat_visits_per_batch")
+    _, records = read_csv_parts(tmp_path / "csv")
+    assert len(records) == len(tables.flat_visits)
+    assert {record["hits_1_title"][:5] for record in records} == {"Title", "title"}
+
+    expected = Counter()
+    for delivery in flat.deliveries(tables):
+        expected.update({(kind, name): count for kind, name, count in flat.cleaning_report(delivery)})
+    (report,) = documents(tmp_path / "report" / "json")
+    assert report["summary"]["input"].endswith("flat_visits.parquet")
+    assert report["summary"]["rows_processed"] == expected.pop(("rows_processed", "*"))
+    assert {(row["change_type"], row["column_name"]): row["cell_count"] for row in report["changes"]} == expected
+
+
+def test_the_written_main_csv_is_cleaned_as_one_file(spark, odd_dir, tables, tmp_path):
+    result = QUERIES["clean_written_csv"](spark, odd_dir, str(tmp_path), part_rows=50)
+    assert_same_rows(rows_of(result), files.clean_written_csv(tables))
+    main = tmp_path / "expanded" / "csv" / "route=main"
+    assert 2 <= len(parts(main)) <= 3 and read_csv_parts(main)[0] == read_csv_parts(tmp_path / "cleaned" / "csv")[0]
+    (report,) = documents(tmp_path / "cleaned" / "report" / "json")
+    assert report["summary"]["input"] == str(main)
+
+
+def test_reconciling_lists_differences_rejects_and_totals(spark, run, tables, tmp_path):
+    result = run("reconcile_wide_files").collect()
+    summary = {doc["status"]: (doc["records"], doc["surplus_copies"]) for doc in documents(tmp_path / "summary")}
+    by_status = values.grouped(result, lambda row: row.status)
+    assert summary == {key: (len(rows), sum(max(row.copies - 1, 0) for row in rows)) for key, rows in by_status.items()}
+    assert len(summary) == 6
+
+    differences = spark.read.parquet(str(tmp_path / "differences")).collect()
+    for side, count in (("found_value", "wrong_values"), ("expected_value", "absent_values")):
+        listed = Counter(row.record_id for row in differences if row[side] is not None)
+        assert listed == {row.record_id: row[count] for row in result if row[count]}
+    rejects = rows_of(spark.read.parquet(str(tmp_path / "quarantine")).select("raw_text", "reason"))
+    assert sorted(rejects) == [(",5", "no_record_id"), ('7,"cut', "broken"), ("none,1", "no_record_id")]
+
+
+def test_loading_quarantines_what_it_rejects(spark, run, tables, tmp_path):
+    run("load_export_records")
+    assert_same_rows(quarantined(spark, tmp_path / "quarantine"), rejected(files.exports(tables)))
+
+
+def test_appending_leaves_earlier_rows_alone_and_a_new_run_starts_over(spark, run, odd_dir, tables, tmp_path):
+    run("append_exports_by_name")
+    sources = Counter(row.source_table for row in run("append_exports_by_name").collect())
+    assert sources == {"visits": len(tables.visits), "visit_reexports": len(tables.visit_reexports)}
+    before = set(parts(tmp_path))
+    add_export(read_table(spark, odd_dir, "visit_reexports"), str(tmp_path), "later")
+    assert before < set(parts(tmp_path))

@@ -13,7 +13,7 @@ from visitloom.catalog import find_queries
 from visitloom.functions.csv_text import OWN_OUTPUT, STANDARD, TOLERANT
 from visitloom.operators.cleaning import CATEGORY_LIMIT, CleaningOptions
 from visitloom.operators.expansion import HIT_LIMIT, ExpansionOptions
-from visitloom.plans.clean_files import Method, clean_files
+from visitloom.plans.clean_files import Method, clean_csv
 from visitloom.plans.end_to_end import clean_expansion, expand_and_clean
 from visitloom.plans.expand_files import expand_files, load_records
 from visitloom.session import build_session
@@ -48,8 +48,7 @@ def _expand(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Step two: clean wide CSV files and report on them."""
-    lines = read_lines(spark, args.input)
-    return clean_files(lines, args.output, args.method, _cleaning(args), _DIALECTS[args.dialect]).summary
+    return clean_csv(spark, args.input, args.output, args.method, _cleaning(args), _DIALECTS.get(args.dialect)).summary
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -101,7 +100,7 @@ def _parser() -> argparse.ArgumentParser:
 
     wide_files = argparse.ArgumentParser(add_help=False)
     wide_files.add_argument("--method", type=Method, choices=list(Method), help="default: chosen for each file")
-    wide_files.add_argument("--dialect", choices=_DIALECTS, default="tolerant", help="how the CSV is quoted")
+    wide_files.add_argument("--dialect", choices=_DIALECTS, help="default: own for what expand wrote, else tolerant")
 
     declared = argparse.ArgumentParser(add_help=False)
     declared.add_argument("--schema", default=EXPORT_RECORD_SCHEMA, help="such as 'visit_id bigint, hits string'")

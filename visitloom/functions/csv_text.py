@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from visitloom.functions.arrays import or_empty, tally
+from visitloom.functions.arrays import or_empty, running_sums, tally
 from visitloom.functions.binding import let
 from visitloom.functions.text import is_missing
 
@@ -124,18 +124,20 @@ def field_named(fields: Column, columns: Column, name: str) -> Column:
     return F.get(fields, (F.array_position(columns, name) - 1).cast("int"))
 
 
-def cell(ordinal: Column, name: Column, value: Column) -> Column:
-    """One filled field of a wide row. Ordinals count from 1."""
-    return F.struct(ordinal.alias("ordinal"), name.alias("column_name"), value.alias("value"))
+def cell(ordinal: Column, value: Column) -> Column:
+    """One filled field of a wide row. Ordinals count from 1; the names stay in the header."""
+    return F.struct(ordinal.alias("ordinal"), value.alias("value"))
 
 
-def filled_cells(fields: Column, columns: Column) -> Column:
-    """The sparse form of a record: a `cell` for each field that is no missing marker, in column order."""
+def written_cells(runs: Column) -> Column:
+    """The sparse form of a split record: a `cell` for each field that is not empty. Empty fields cost nothing."""
+    ordinals = running_sums(F.transform(runs["empty"], lambda empty: empty + 1))
+    return F.filter(F.zip_with(ordinals, runs["field"], cell), lambda found: found["value"] != "")
 
-    def if_filled(field: Column, i: Column) -> Column:
-        return F.when((F.octet_length(field) > 0) & ~is_missing(field), cell(i + 1, F.get(columns, i), field))
 
-    return F.array_compact(F.transform(fields, if_filled))
+def filled_cells(runs: Column) -> Column:
+    """The `written_cells` that hold no missing marker."""
+    return F.filter(written_cells(runs), lambda found: ~is_missing(found["value"]))
 
 
 def dense_values(cells: Column, width: Column) -> Column:

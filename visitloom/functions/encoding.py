@@ -9,6 +9,7 @@ UTF_8 = "utf-8"
 LATIN_1 = "latin-1"
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
+_BEYOND_LATIN_1 = r"[^\x00-\xff]"
 
 
 def is_utf8(line: Column) -> Column:
@@ -34,20 +35,24 @@ def decode(line: Column, encoding: Column) -> Column:
     return F.when(encoding == LATIN_1, F.decode(line, "ISO-8859-1")).otherwise(lossy_utf8)
 
 
+def exceeds_latin_1(text: Column) -> Column:
+    """Whether the text holds a character that Latin-1 lacks."""
+    return text.rlike(_BEYOND_LATIN_1)
+
+
 def encode(text: Column, encoding: Column) -> Column:
     """The text as bytes.
 
     A character that Latin-1 lacks can only have reached a Latin-1 file as a JSON escape, and is written as
     such an escape again.
     """
-    beyond = r"[^\x00-\xff]"
 
     def escape(piece: Column) -> Column:
         code_units = F.lower(F.hex(F.encode(piece, "UTF-16BE")))
-        return F.when(piece.rlike(beyond), F.regexp_replace(code_units, ".{4}", r"\\u$0")).otherwise(piece)
+        return F.when(exceeds_latin_1(piece), F.regexp_replace(code_units, ".{4}", r"\\u$0")).otherwise(piece)
 
-    pieces = F.regexp_extract_all(text, F.lit(rf"[\x00-\xff]++|{beyond}++"), 0)
-    encodable = F.when(text.rlike(beyond), F.array_join(F.transform(pieces, escape), "")).otherwise(text)
+    pieces = F.regexp_extract_all(text, F.lit(rf"[\x00-\xff]++|{_BEYOND_LATIN_1}++"), 0)
+    encodable = F.when(exceeds_latin_1(text), F.array_join(F.transform(pieces, escape), "")).otherwise(text)
     return F.when(encoding == LATIN_1, F.encode(encodable, "ISO-8859-1")).otherwise(text.cast("binary"))
 
 

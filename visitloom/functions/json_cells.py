@@ -2,6 +2,9 @@
 
 Literal notation is what a Python program prints for a dict or list: single quotes, the escapes \\' and \\xNN,
 and True, False and None. A cell is readable if it is exactly one value in either notation or a mix of the two.
+
+Spark's parser has limits, beyond which a cell is unreadable: nesting about 1,000 deep, a number of 1,000 digits, and
+a key of 50,000 characters.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from visitloom.functions.binding import let
-from visitloom.functions.json_values import as_object
+from visitloom.functions.json_values import as_object, member
 
 # The constants of literal notation and their JSON spellings.
 LITERAL_WORDS = {"True": "true", "False": "false", "None": "null"}
@@ -50,12 +53,19 @@ def parse_objects(cell: Column, keys: Sequence[str] | None = None) -> Column:
     """
     element_type = _object_type(keys)
 
+    def element(value: Column, source: Column) -> Column:
+        # The source text keeps the order of the keys but rounds long numbers, so the values come from the variant.
+        if keys is not None:
+            return F.when(as_object(value).isNotNull(), F.struct(*[member(value, key).alias(key) for key in keys]))
+        in_order = F.when(as_object(value).isNotNull(), F.from_json(source, element_type))
+        return let(as_object(value), lambda members: F.transform_values(in_order, lambda key, _: members[key]))
+
     def objects(text: Column) -> Column:
         only_objects = _parse_whole(text, f"array<{element_type}>", single_quotes=True)
         mixed = F.zip_with(
             _parse_whole(text, "array<variant>", single_quotes=True),
             _parse_whole(text, "array<string>", single_quotes=True),
-            lambda value, source: F.when(as_object(value).isNotNull(), F.from_json(source, element_type)),
+            element,
         )
         return F.coalesce(only_objects, mixed)
 

@@ -53,6 +53,8 @@ def value_text(value: Column) -> Column:
     """A value as the text of a cell: strings unquoted, null as null, the rest compact JSON with sorted keys.
 
     Spark prints a number that came with an exponent as a double ('1.0E-7', '100.0'); it is rewritten plainly.
+    As variants hold them, numbers beyond 38 digits are rounded to a double, those beyond a double's range are
+    'Infinity', and keys sort by UTF-16 units.
     """
 
     def with_plain_numbers(text: Column) -> Column:

@@ -63,7 +63,8 @@ def wide_entries(column: Column, cell: Column, emit: Emit, index_base: int = 1)
     """An array with `emit(place, value)` for each value that the cell of the named column yields.
 
     Values are variants. Null, unreadable and otherwise shaped cells yield an empty array. Of two entries
-    with the same name, the one that counts comes last.
+    with the same name, the one that counts comes last. A repeated key has its last value but stands where it
+    first stood, as in a Python dict.
     """
     root = Place(("column",), (column,), (column,))
     hits = let(parse_objects(cell), lambda parsed: _hits_entries(parsed, root, emit, index_base))

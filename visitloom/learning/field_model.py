@@ -1,30 +1,24 @@
-"""A hidden Markov model of expanded visits: which field follows which, and what each field's values look like.
+"""What expanded visits look like: each field's values, which field follows which, and what goes with it in a hit.
 
-Fields are wide names with the hit position folded away. Spark counts the model from all well-formed rows and
-screens every row against it; only the rows that contradict their header go to `row_naming`.
+Fields are wide names with the hit position folded away. The model is two tables that Spark counts from all well-formed
+rows, so it has no limit on fields or words.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitloom.concurrency import run_together
 from visitloom.functions.binding import let
+from visitloom.functions.numbers import total
 from visitloom.functions.text import tidy
 from visitloom.functions.wide_names import field_name, hit_index
-from visitloom.learning import row_naming
-from visitloom.operators.expansion import NESTED_COLUMNS
+from visitloom.learning.first_seen import DAMAGED, HIT_FIELD, USUAL
 from visitloom.storage import checkpoint
 
-# Executors get this helper with the task, so the library need not be installed on them.
-cloudpickle.register_pickle_by_value(row_naming)
-
 # What a tidied value can look like; the first pattern that matches all of it counts.
 _SHAPES = (
     r"[0-9]{1,2}(\.0)?",
@@ -43,128 +37,114 @@ _SHAPES = (
     r".*",
 )
 
-# These two numbers bound the size of the model. Rarer values are known by their shape, and rarer fields share one
-# state that fits any value.
-_VOCABULARY = 2000
-_MODELLED_FIELDS = 500
-
-# Words with fewer uses stay outside the vocabulary, so that they stand in for words that were never seen.
-_LEAST_USES = 5
-
 # A shape that less than this share of a field's values has contradicts the field.
 _RARE_SHAPE = 0.002
 
+# A word can be a cue if it makes this share of a usual hit field's values. It is the cue of another field if this share
+# of that field's hits have it, as the type EVENT is for an event's name.
+_CUE_SHARE = 0.05
+_CUE_RELIABILITY = 0.95
+
 
 @dataclass(frozen=True)
 class FieldModel:
-    """The learned model. Its symbols are the shapes, followed by the frequent words in `symbols`."""
-
-    namer: row_naming.RowNamer
-    symbols: dict[tuple[int, int], int]
-    rare_shapes: list[str]
-
-    def contradictions(self, cells: Column) -> Column:
-        """How many of the described cells look unlike the values of the column they stand under."""
-        rare = F.filter(cells, lambda cell: F.concat_ws(":", cell["shape"], cell["field"]).isin(self.rare_shapes))
-        return F.array_size(rare)
-
-    def better_names(self, columns: Column, cells: Column) -> Column:
-        """`RowNamer.name` for a row's header and described cells."""
-        namer, symbols = self.namer, self.symbols
-
-        def name(header: np.ndarray, row: np.ndarray) -> list[dict] | None:
-            seen = [symbols.get((cell["shape"], cell["word"]), cell["shape"]) for cell in row]
-            found_under, values = ([cell[key] for cell in row] for key in ("column_name", "value"))
-            return namer.name(list(header), found_under, values, seen)
+    """A lift is the log of how much likelier a value is in one field than anywhere.
 
-        @F.pandas_udf("array<struct<name:string,certain:boolean>>")
-        def name_rows(headers: pd.Series, rows: pd.Series) -> pd.Series:
-            return pd.Series(map(name, headers, rows), dtype=object)
+    `fields` has for each `field`: the `shape_lifts` of a word it never had, its `odd_shapes` as bits, the counts of its
+    `followers`, whether it `numbers_hits`, its `presence` among visits or hits, and perhaps a `cue` word with its
+    `cue_presence` among the hits that have that word. `words` has the `bonus` in lift of each `word` that a `field` has
+    had. `cues` lists the words that can be cues: at most 20 for each field that most hits have.
+    """
 
-        return name_rows(columns, cells)
+    fields: DataFrame
+    words: DataFrame
+    cues: list[int]
 
 
 def describe(cells: Column) -> Column:
-    """Add to each sparse cell its `field`, and the `shape` and `word` (a hash) of its value."""
+    """Add to each sparse cell the `shape` and the `word` (a hash) of its value."""
 
     def described(cell: Column, text: Column) -> Column:
         shape = F.coalesce(*[F.when(text.rlike(rf"\A(?:{pattern})\z"), i) for i, pattern in enumerate(_SHAPES)])
-        with_field = cell.withField("field", field_name(cell["column_name"]))
-        return with_field.withField("shape", shape).withField("word", F.hash(F.lower(text)))
+        return cell.withField("shape", shape).withField("word", F.xxhash64(F.lower(text)))
 
     return F.transform(cells, lambda cell: let(tidy(cell["value"]), lambda text: described(cell, text)))
 
 
-def learn(rows: DataFrame) -> FieldModel:
-    """Count the model from rows whose described `cells` mostly stand under their own names."""
-    size = F.count("*").alias("n")
-    values = checkpoint(rows.select(F.inline("cells")).groupBy("field", "shape", "word").agg(size))
-    by_use = values.groupBy("field").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "field")
-    fields = [row.field for row in by_use.take(_MODELLED_FIELDS)]
-    values = values.filter(F.col("field").isin(fields))
-
-    def modelled(field: Column) -> Column:
-        return F.when(field.isin(fields), field)
-
-    def step(field: Column, i: Column) -> Column:
-        return F.struct(modelled(F.get("fields", i - 1)).alias("after"), modelled(field).alias("field"))
-
-    frequent = values.groupBy("shape", "word").agg(F.sum("n").alias("n")).filter(F.col("n") >= _LEAST_USES)
-    vocabulary = frequent.orderBy(F.desc("n"), "word").limit(_VOCABULARY)
-    sequences = rows.select(_in_expansion_order(F.col("cells"))["field"].alias("fields"))
-    shapes, words, steps = run_together(
-        rows.sparkSession,
-        values.groupBy("field", "shape").sum("n").collect,
-        values.join(F.broadcast(vocabulary), ["shape", "word"], "semi").collect,
-        sequences.select(F.inline(F.transform("fields", step))).groupBy("after", "field").count().collect,
-    )
-    return _estimate({field: state for state, field in enumerate(fields)}, shapes, words, steps)
-
-
-def _estimate(states: dict[str, int], shapes: list[Row], words: list[Row], steps: list[Row]) -> FieldModel:
-    """Turn counts into smoothed probabilities. A word that a field never had is as likely as its shape suggests."""
-    vocabulary = sorted({(row.shape, row.word) for row in words})
-    symbols = {entry: symbol for symbol, entry in enumerate(vocabulary, len(_SHAPES))}
-    shape_of = np.array([*range(len(_SHAPES)), *(shape for shape, _ in vocabulary)])
-    fields = [*states, ""]
-
-    seen = np.zeros((len(fields), len(shape_of)))
-    for field, shape, n in shapes:
-        seen[states[field], shape] = n
-    shape_share = _row_shares(seen[:, : len(_SHAPES)] + 1e-4)
-    for row in words:
-        seen[states[row.field], [row.shape, symbols[row.shape, row.word]]] += (-row.n, row.n)
-    overall = seen.sum(axis=0) + 1
-    share_within_shape = overall / np.bincount(shape_of, overall)[shape_of]
-
-    followers = np.full((len(fields), len(fields)), 0.01)
-    for after, field, n in steps:
-        followers[states.get(after, -1), states.get(field, -1)] += n
-
-    filled, in_hit = seen.sum(axis=1), np.char.startswith(fields, "hits_n_")
-    most = np.where(in_hit, filled[in_hit].max(initial=1), filled[~in_hit].max(initial=1))
-    prefixes = [np.char.startswith(fields, f"{column}_") for column in NESTED_COLUMNS]
-    namer = row_naming.RowNamer(
-        states=states,
-        emission=np.log(_row_shares(seen + shape_share[:, shape_of] * share_within_shape) * overall.sum() / overall),
-        transition=np.log(_row_shares(followers)),
-        presence=np.maximum(filled / most, 0.01),
-        source=np.select(prefixes, range(1, len(prefixes) + 1)),
-    )
-    rare = [f"{shape}:{fields[state]}" for state, shape in np.argwhere(shape_share < _RARE_SHAPE)]
-    return FieldModel(namer, symbols, rare)
-
+def per_shape(amount: Column) -> Column:
+    """Aggregate: the sums of `amount` for each `shape`, as an array."""
+    return F.array(*[total(F.when(F.col("shape") == shape, amount)) for shape in range(len(_SHAPES))])
 
-def _row_shares(counts: np.ndarray) -> np.ndarray:
-    return counts / counts.sum(axis=1, keepdims=True)
 
+def learn(rows: DataFrame) -> FieldModel:
+    """Count the model from rows whose described `cells` mostly stand under their own `columns`."""
+
+    def named(cell: Column) -> Column:
+        name = F.element_at("columns", cell["ordinal"])
+        return cell.withField("field", field_name(name)).withField("hit", hit_index(name))
+
+    rows = checkpoint(rows.select("file_id", "line_no", F.transform("cells", named).alias("cells")))
+    cells, n = rows.select("file_id", "line_no", F.inline("cells")), F.col("n")
+    numbering = F.count_if(F.col("value") == F.col("hit").cast("string")).alias("numbering")
+    values = checkpoint(cells.groupBy("field", "shape", "word").agg(F.count("*").alias("n"), numbering))
+    by_shape = values.agg(per_shape(n)).first()[0]
+    fields = checkpoint(_fields(values, [(count + 1) / (sum(by_shape) + 1) for count in by_shape]))
+
+    known = values.join(fields, "field")
+    is_cue = F.col("field").startswith(HIT_FIELD) & (F.col("presence") > USUAL) & (n >= _CUE_SHARE * F.col("uses"))
+    cues = [row.word for row in known.filter(is_cue).select("word").distinct().collect()]
+    anywhere = values.groupBy("word").agg((F.sum(n) / max(sum(by_shape), 1)).alias("share"))
+    bonus = F.log1p(n / F.col("uses") / F.col("share") / F.exp(F.col("shape_lifts")[F.col("shape")]))
+    words = known.join(anywhere, "word").select("word", "field", bonus.alias("bonus"))
+    fields = fields.join(_followers(rows), "field", "left").join(_cues(cells, cues), "field", "left")
+    return FieldModel(checkpoint(fields), words, cues)
+
+
+def _fields(values: DataFrame, overall_shares: list[float]) -> DataFrame:
+    n, uses = F.col("n"), F.col("uses")
+    fields = values.groupBy("field", F.col("field").startswith(HIT_FIELD).alias("in_hit")).agg(
+        F.sum(n).alias("uses"),
+        per_shape(n).alias("by_shape"),
+        # The values seen once tell how often a new one is to be expected.
+        ((F.count_if(n == 1) + 0.5) / (F.sum(n) + 0.5)).alias("novelty"),
+        (F.sum("numbering") >= _CUE_RELIABILITY * F.sum(n)).alias("numbers_hits"),
+    )
 
-def _in_expansion_order(cells: Column) -> Column:
-    """The cells as expansion yields them: plain columns, then by nested column and hit."""
+    def lift(count: Column, overall: Column) -> Column:
+        return F.log(F.col("novelty") * count / uses / overall + math.exp(DAMAGED))
+
+    odd = [(F.col("by_shape")[shape] < _RARE_SHAPE * uses).cast("int") * 2**shape for shape in range(len(_SHAPES))]
+    return fields.join(fields.groupBy("in_hit").agg(F.max(uses).alias("most")), "in_hit").select(
+        "field",
+        "uses",
+        "numbers_hits",
+        (uses / F.col("most")).alias("presence"),
+        F.zip_with("by_shape", F.lit(overall_shares), lift).alias("shape_lifts"),
+        sum(odd).alias("odd_shapes"),
+    )
 
-    def keyed(cell: Column) -> Column:
-        name = cell["column_name"]
-        source = F.regexp_extract(name, rf"\A({'|'.join(NESTED_COLUMNS)})_", 1)
-        return F.struct(F.array_position(F.lit(list(NESTED_COLUMNS)), source), hit_index(name), cell.alias("cell"))
 
-    return F.sort_array(F.transform(cells, keyed))["cell"]
+def _followers(rows: DataFrame) -> DataFrame:
+    steps = F.transform("cells", lambda cell, i: F.struct(cell["field"], F.get("cells", i + 1)["field"]))
+    counted = rows.select(F.inline(steps).alias("field", "next")).dropna().groupBy("field", "next").count()
+    followers = F.map_from_entries(F.collect_list(F.struct("next", "count")))
+    return counted.groupBy("field").agg(followers.alias("followers"))
+
+
+def _cues(cells: DataFrame, cues: list[int]) -> DataFrame:
+    """The rarest of the words that nearly always go with a field."""
+    words = F.collect_set(F.when(F.col("word").isin(cues), F.col("word"))).alias("words")
+    hits = cells.filter(F.isnotnull("hit")).groupBy("file_id", "line_no", "hit")
+    # Null stands for any field, and for any word.
+    counts = checkpoint(
+        hits.agg(F.collect_set("field").alias("fields"), words)
+        .select(F.explode(F.array_append("fields", None)).alias("field"), "words")
+        .select("field", F.explode(F.array_append("words", None)).alias("cue"))
+        .groupBy("field", "cue")
+        .count()
+    )
+    of_field = counts.filter(F.isnull("cue")).select("field", F.col("count").alias("of_field"))
+    of_cue = counts.filter(F.isnull("field")).select("cue", F.col("count").alias("of_cue"))
+    best = F.max(F.struct((F.col("count") / F.col("of_cue")).alias("cue_presence"), "cue")).alias("best")
+    reliable = counts.join(of_field, "field").filter(F.col("count") >= _CUE_RELIABILITY * F.col("of_field"))
+    return reliable.join(of_cue, "cue").groupBy("field").agg(best).select("field", "best.*")

@@ -1,107 +1,82 @@
-"""Name the values of one suspicious row under a learned model. This is the only Python that runs per row.
+"""Name the columns of one run of rows, from sums that Spark has made per column. Python never sees the rows.
 
-Three namings compete: the header's own; the header's columns in order, with those left out that the row's batch
-did not have; and the order in which expansion yields the names of a single visit.
+Three namings compete: the header's own; the header's columns in order, without those that the run did not have; and the
+order in which the run's own rows first yield the names (`first_seen`).
 """
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
 
 import numpy as np
 
-# The log probability that a value stands under its own name but is damaged.
-_DAMAGED = np.log(1e-3)
+from visitloom.learning.first_seen import DAMAGED, HIT_FIELD, USUAL, Layout, first_seen_names
 
-# A row is given up if even its best naming leaves this many values, and a fifth of all, unexplained.
-_TOO_MANY_DAMAGED = 3
+# A run is given up if even its best naming leaves this many columns, and a fifth of all, unexplained.
+TOO_MANY_DAMAGED = 3
 
 _HIT_PREFIX = re.compile(r"^hits_([0-9]+)_")
 
-
-@dataclass(frozen=True)
-class RowNamer:
-    """The model, indexed by field. The last field stands for every unknown one and for the start of a row.
-
-    emission[field, symbol]: the log of how much likelier the symbol is in this field than anywhere.
-    transition[field, next]: the log probability of the next filled field.
-    presence[field]: the share of the visits, or hits, that fill it.
-    source[field]: the rank of the nested column that it comes from, 0 for a plain column.
-    """
-
-    states: dict[str, int]
-    emission: np.ndarray
-    transition: np.ndarray
-    presence: np.ndarray
-    source: np.ndarray
-
-    def name(
-        self, columns: list[str], found_under: list[str | None], values: list[str], symbols: list[int]
-    ) -> list[dict] | None:
-        """A `name` per value and whether it is `certain`; None if the header is right, empty if nothing fits."""
-        fit = np.maximum(self.emission[:, symbols].T, _DAMAGED)
-        headed = [(name or "", True) for name in found_under]
-        namings = [found for found in (headed, self._in_header_order(columns, fit), self._in_own_order(fit)) if found]
-        scores = [self._likelihood([name for name, _ in naming], values, fit) for naming in namings]
-        best = namings[np.argmax(scores)]
-
-        states, _ = self._locate([name for name, _ in best])
-        if np.sum(fit[np.arange(len(fit)), states] == _DAMAGED) >= max(_TOO_MANY_DAMAGED, len(fit) / 5):
-            return []
-        if best is headed:
-            return None
-        rivals = [naming for naming, score in zip(namings, scores) if score > max(scores) + _DAMAGED]
-        return [
-            {"name": name, "certain": all(rival[i] == (name, True) for rival in rivals)}
-            for i, (name, _) in enumerate(best)
-        ]
-
-    def _locate(self, names: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The field and the hit position, -1 outside hits, of each name."""
-        states = [self.states.get(_HIT_PREFIX.sub("hits_n_", name), -1) for name in names]
-        return np.array(states), np.array([int(m[1]) if (m := _HIT_PREFIX.match(name)) else -1 for name in names])
-
-    def _likelihood(self, names: list[str], values: list[str], fit: np.ndarray) -> float:
-        """How well the named values form a visit. Each hit beyond the row's own hits_count counts as damage."""
-        states, hits = self._locate(names)
-        order = np.lexsort((hits, self.source[states]))
-        steps = self.transition[np.r_[-1, states[order][:-1]], states[order]]
-        declared = re.fullmatch(r"([0-9]{1,9})(\.0)?", dict(zip(names, values)).get("hits_count", ""))
-        surplus = len(set(hits[hits > int(declared[1])])) if declared else 0
-        return fit[order, states[order]].sum() + steps.sum() + surplus * _DAMAGED
-
-    def _in_header_order(self, columns: list[str], fit: np.ndarray) -> list | None:
-        """The best ascending choice of columns. A value is certain if it stays put however ties are broken."""
-        if len(fit) > len(columns):
-            return None
-        states, hits = self._locate(columns)
-        prior, usual = np.log(self.presence[states]), self.presence[states] > 0.5
-        lift = self.transition[states[:-1], states[1:]] - prior[1:]
-        bond = np.where(hits[:-1] == hits[1:], np.maximum(lift, 1), 0)
-        tilt = 1e-7 * np.arange(len(columns))
-
-        # A first pass counts the row's hits. They have no gaps, so the second may use only that many first hits.
-        chosen = _ascending_path(fit, states, prior - tilt, bond)
-        _, group = np.unique(hits, return_inverse=True)
-        found, possible = np.bincount(group[chosen], usual[chosen], group.max() + 1), np.bincount(group, usual)
-        prior = prior + _DAMAGED * (group >= np.sum(found > possible / 2))
-        early, late = (_ascending_path(fit, states, prior + side * tilt, bond) for side in (-1, 1))
-        return [(columns[first], first == last) for first, last in zip(early, late)]
-
-    def _in_own_order(self, fit: np.ndarray) -> list | None:
-        """The likeliest sequence of fields (Viterbi). A new hit starts where a field repeats."""
-        scores, origins = self.transition[-1, :-1] + fit[0, :-1], []
-        for value_fit in fit[1:]:
-            steps = scores[:, None] + self.transition[:-1, :-1]
-            origins.append(steps.argmax(axis=0))
-            scores = steps.max(axis=0) + value_fit[:-1]
-
-        fields, names, hit = list(self.states), {}, 1
-        for state in _trace_back(scores, origins):
-            hit += fields[state].startswith("hits_n_") and fields[state].replace("_n_", f"_{hit}_", 1) in names
-            names[re.sub("^hits_n_", f"hits_{hit}_", fields[state])] = True
-        return list(names.items()) if len(names) == len(fit) else None
+Naming = list[tuple[str | None, bool]]
+
+
+def name_columns(layout: Layout, header: list[str]) -> Naming | None:
+    """A name for each column and whether it is certain; None if the header is right, and empty if nothing fits."""
+    headed = [(header[at["ordinal"] - 1] if at["ordinal"] <= len(header) else None, True) for at in layout.columns]
+    rivals = [None if layout.grew_row_by_row() else _in_header_order(layout, header), first_seen_names(layout)]
+    namings = [headed, *filter(None, rivals)]
+    scores = [_likelihood(layout, [name for name, _ in naming]) for naming in namings]
+    best = headed if scores[0] > max(scores) + DAMAGED / 2 else namings[np.argmax(scores)]
+
+    states, _ = _locate(layout, [name for name, _ in best])
+    is_unexplained = (layout.fit[np.arange(len(states)), states] <= 0.9 * DAMAGED) | (states < 0)
+    if is_unexplained.sum() >= max(TOO_MANY_DAMAGED, len(states) / 5):
+        return []
+    if best is headed:
+        return None
+    close = [naming for naming, score in zip(namings, scores) if score > max(scores) + DAMAGED]
+    return [(name, all(rival[i] == (name, True) for rival in close)) for i, (name, _) in enumerate(best)]
+
+
+def field_of(name: str | None) -> str:
+    """The name with its hit position folded away."""
+    return _HIT_PREFIX.sub(HIT_FIELD, name or "")
+
+
+def _locate(layout: Layout, names: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The field, -1 if unknown, and the hit position, -1 outside hits, of each name."""
+    states = [layout.states.get(field_of(name), -1) for name in names]
+    return np.array(states), np.array([int(m[1]) if (m := _HIT_PREFIX.match(name or "")) else -1 for name in names])
+
+
+def _likelihood(layout: Layout, names: list[str | None]) -> float:
+    """How well the named columns form visits. Each hit beyond the greatest hits_count counts as damage."""
+    states, hits = _locate(layout, names)
+    in_hits = states[np.argsort(hits, kind="stable")][np.sum(hits < 0) :]
+    steps = np.log(layout.transition[in_hits[:-1], in_hits[1:]] * len(layout.transition))
+    declared = dict(zip(names, layout.columns)).get("hits_count", {}).get("greatest")
+    surplus = len(set(hits[hits > declared])) if declared else 0
+    return layout.fit[np.arange(len(states)), states].sum() + steps.sum() + surplus * DAMAGED
+
+
+def _in_header_order(layout: Layout, header: list[str]) -> Naming | None:
+    """The best ascending choice of the header's columns. A name is certain if it stays however ties are broken."""
+    fit = layout.fit
+    if len(fit) > len(header):
+        return None
+    states, hits = _locate(layout, header)
+    prior, usual = np.log(layout.presence[states]), layout.presence[states] > USUAL
+    lift = np.log(layout.transition[states[:-1], states[1:]]) - prior[1:]
+    bond = np.where(hits[:-1] == hits[1:], np.maximum(lift, 1), 0)
+    tilt = 1e-7 * np.arange(len(header))
+
+    # A first pass counts the hits. They have no gaps, so the second may use only that many first hits.
+    chosen = _ascending_path(fit, states, prior - tilt, bond)
+    _, group = np.unique(hits, return_inverse=True)
+    found, possible = np.bincount(group[chosen], usual[chosen], group.max() + 1), np.bincount(group, usual)
+    prior = prior + DAMAGED * (group >= np.sum(found > possible / 2))
+    early, late = (_ascending_path(fit, states, prior + side * tilt, bond) for side in (-1, 1))
+    return [(header[first], bool(first == last)) for first, last in zip(early, late)]
 
 
 def _ascending_path(fit: np.ndarray, states: np.ndarray, prior: np.ndarray, bond: np.ndarray) -> list[int]:

@@ -14,6 +14,8 @@ from visitloom.functions.binding import let
 from visitloom.functions.numbers import finite, to_number
 from visitloom.functions.text import is_missing, tidy
 from visitloom.operators.columns import column, names_of_type, stack, text_columns, value_counts
+from visitloom.operators.lookup import Lookup
+from visitloom.operators.ordering import with_block
 
 CATEGORY_LIMIT = 20
 _PROBE_ROWS = 1000
@@ -54,9 +56,29 @@ def clean_table(
         categories = find_categories(table, texts, options.category_limit)
     elif unknown := set(categories) - set(texts):
         raise ValueError(f"Category columns must be string columns of the table: {sorted(unknown)}")
-    cleaned = {name: F.lower(text) if name in categories else text for name, text in texts.items()}
-    cleaned |= {name: finite(column(name)) for name in names_of_type(table, DoubleType, FloatType)}
-    return table.withColumns(cleaned)
+    return _with_texts(table, {name: F.lower(text) if name in categories else text for name, text in texts.items()})
+
+
+def with_group_categories(
+    table: DataFrame, key: str, group: str, options: CleaningOptions = DEFAULT_CLEANING
+) -> DataFrame:
+    """Add `categories`, the names of the columns that are categories within the row's group. `key` is unique."""
+    found = categories_per_group(table, group, options).filter("is_category")
+    per_group = Lookup(found.groupBy(group).agg(F.collect_list("column_name").alias("categories")), [group])
+    ruled = per_group.join(with_block(table, key), salt="block", how="left")
+    return ruled.select(*map(column, table.columns), "categories")
+
+
+def is_group_category(name: str) -> Column:
+    """Whether a row `with_group_categories` has this column among them."""
+    return F.array_contains("categories", name)
+
+
+def clean_per_group(ruled: DataFrame, options: CleaningOptions = DEFAULT_CLEANING) -> DataFrame:
+    """Rows `with_group_categories`, each as `clean_table` would return it for its group alone."""
+    texts = prepared_text(ruled, options)
+    folded = {name: F.when(is_group_category(name), F.lower(text)).otherwise(text) for name, text in texts.items()}
+    return _with_texts(ruled, folded).drop("categories")
 
 
 def prepared_text(table: DataFrame, options: CleaningOptions = DEFAULT_CLEANING) -> dict[str, Column]:
@@ -155,3 +177,8 @@ def categories_per_group(table: DataFrame, group: str, options: CleaningOptions
     values = stack(table, prepared_text(table.drop(group), options), [group])
     counted = values.groupBy(group, "column_name").agg(F.count_distinct("value").alias("distinct_count"))
     return counted.withColumn("is_category", F.col("distinct_count") < options.category_limit)
+
+
+def _with_texts(table: DataFrame, texts: dict[str, Column]) -> DataFrame:
+    numbers = {name: finite(column(name)) for name in names_of_type(table, DoubleType, FloatType)}
+    return table.withColumns(texts | numbers)

@@ -121,9 +121,13 @@ def transitions(visits: DataFrame) -> DataFrame:
 
 
 def products(visits: DataFrame) -> DataFrame:
-    """Views, basket adds, purchases, units and revenue per product."""
-    action, price, quantity = F.col("hit_action"), F.col("price_cents"), F.col("quantity")
+    """Views, basket adds, purchases, units and revenue per product. A sum beyond 64 bits is null for its product."""
+    action, price, quantity = F.col("hit_action"), F.col("price_cents"), F.col("quantity").cast("decimal(19)")
     bought = action == "purchase"
+
+    def bought_total(amount: Column) -> Column:
+        return F.try_sum(F.coalesce(F.when(bought, amount), F.lit(0))).try_cast("bigint")
+
     return (
         hit_products(visits)
         .filter(F.isnotnull("sku"))
@@ -133,8 +137,8 @@ def products(visits: DataFrame) -> DataFrame:
             F.count_if(action == "view").alias("view_count"),
             F.count_if(action == "add").alias("add_count"),
             F.count_if(bought).alias("purchase_count"),
-            total(F.when(bought, quantity)).alias("units"),
-            total(F.when(bought, price * quantity)).alias("revenue_cents"),
+            bought_total(quantity).alias("units"),
+            bought_total(price * quantity).alias("revenue_cents"),
             F.count_if(bought & (price.isNull() | quantity.isNull())).alias("unpriced_count"),
         )
     )

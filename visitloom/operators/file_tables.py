@@ -10,11 +10,17 @@ from visitloom.functions import encoding
 from visitloom.functions.binding import let
 from visitloom.functions.csv_text import field_named, filled_cells
 from visitloom.functions.dates import to_timestamp
-from visitloom.functions.numbers import to_integer, to_number
+from visitloom.functions.numbers import floor_divide, to_integer, to_number
 from visitloom.functions.text import null_if_missing, tidy, to_boolean
 from visitloom.functions.wide_names import field_name, hit_index
 from visitloom.operators.lookup import Lookup
 from visitloom.operators.ordering import number_rows, with_block
+from visitloom.sources.csv_files import CsvFiles, is_kept
+
+# A column's role is a number that sorts by hit, and within a hit tells these keys from one another and from the rest.
+_HIT_KEYS = ("type", "page", "title", "time")
+_ROLES_PER_HIT = len(_HIT_KEYS) + 1
+_VISIT_ID_ROLE = -1
 
 # How the text of a field becomes each type that a declared schema may use.
 _READERS = {
@@ -36,26 +42,53 @@ def to_schema(kept_records: DataFrame, schema: str) -> DataFrame:
     return number_rows(typed, "line_no", ["file_id"]).select("file_id", "row_no", *typed.columns[1:])
 
 
-def unpivot_hits(kept_records: DataFrame, index_base: int = 1) -> DataFrame:
-    """One row per wide record and hit that has a value in any of its hits_<i>_ columns."""
-    fields, columns, name = F.col("fields"), F.col("columns"), F.col("column_name")
+def unpivot_hits(csv: CsvFiles, index_base: int = 1) -> DataFrame:
+    """One row per kept wide record and hit that has a value in any of its hits_<i>_ columns.
+
+    Names are read once per header. Each record then sorts its own filled cells by hit, so nothing is shuffled.
+    """
+
+    def role(name: Column) -> Column:
+        key = F.array_position(F.lit([f"hits_n_{key}" for key in _HIT_KEYS]), field_name(name))
+        of_hit = F.when(hit_index(name) >= index_base, hit_index(name).cast("bigint") * _ROLES_PER_HIT + key)
+        return F.when(name == "visit_id", _VISIT_ID_ROLE).otherwise(of_hit)
+
+    def with_role(cell: Column) -> Column:
+        return F.struct(F.element_at("roles", cell["ordinal"]).alias("role"), cell["value"].alias("value"))
+
+    def hit_of(cell: Column) -> Column:
+        return floor_divide(cell["role"], _ROLES_PER_HIT).cast("int")
+
+    def per_hit(cells: Column) -> Column:
+        ends = F.transform(cells, lambda at, i: F.when(~hit_of(at).eqNullSafe(hit_of(F.get(cells, i + 1))), i + 1))
+
+        def cut(ends: Column) -> Column:
+            starts = F.slice(F.array_prepend(ends, 0), 1, F.array_size(ends))
+            return F.zip_with(starts, ends, lambda a, b: F.struct(F.get(cells, 0), F.slice(cells, a + 1, b - a)))
+
+        return let(F.array_compact(ends), cut)
 
     def value_of(key: str) -> Column:
-        return F.max(F.when(F.col("field") == f"hits_n_{key}", F.col("value")))
+        wanted = _HIT_KEYS.index(key) + 1
+        return F.get(F.filter("hit", lambda cell: cell["role"] % _ROLES_PER_HIT == wanted), 0)["value"]
 
-    visit_id = let(field_named(fields, columns, "visit_id"), to_integer)
+    roles = Lookup(csv.files.select("file_id", F.transform("columns", role).alias("roles")), ["file_id"])
+    cells = F.filter(F.transform(filled_cells(F.col("runs")), with_role), lambda cell: cell["role"].isNotNull())
     return (
-        kept_records.withColumn("visit_id", visit_id)
-        .select("file_id", "line_no", "visit_id", F.inline(filled_cells(fields, columns)))
-        .withColumns({"hit_index": hit_index(name), "field": field_name(name)})
-        .filter(F.col("hit_index") >= index_base)
-        .groupBy("file_id", "line_no", "hit_index", "visit_id")
-        .agg(
+        roles.join(csv.records().filter(is_kept()), salt="block")
+        .select("file_id", "line_no", F.inline(let(F.sort_array(cells), per_hit)).alias("first", "hit"))
+        .withColumn("hit_index", hit_of(F.get("hit", 0)))
+        .filter(F.col("hit_index") >= 0)
+        .select(
+            "file_id",
+            "line_no",
+            "hit_index",
+            F.when(F.col("first.role") == _VISIT_ID_ROLE, to_integer(F.col("first.value"))).alias("visit_id"),
             value_of("type").alias("hit_type"),
             value_of("page").alias("page"),
             value_of("title").alias("title"),
-            to_integer(value_of("time")).alias("time_ms"),
-            F.count("*").cast("int").alias("filled_fields"),
+            let(value_of("time"), to_integer).alias("time_ms"),
+            F.array_size("hit").alias("filled_fields"),
         )
     )
 

@@ -1,62 +1,181 @@
 """Move the values of shifted wide rows back under their own names.
 
-A tool that appends each batch with that batch's own columns, but writes only the first header, shifts values
-under the wrong names. The later headers are lost, so the names have to be inferred from the values.
+A tool that appends each batch with that batch's own columns, but writes only the first header, shifts values under the
+wrong names. The later headers are lost, so they are inferred: consecutive records of one width form a run, Spark sums
+up what each column of a run holds, and one call of `layout_naming` names them all.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from visitloom.functions.csv_text import cell, filled_cells
-from visitloom.learning import field_model
+from visitloom.functions.arrays import collect_in_order
+from visitloom.functions.csv_text import filled_cells
+from visitloom.functions.numbers import to_integer
+from visitloom.functions.wide_names import field_name
+from visitloom.learning import field_model, first_seen, layout_naming
+from visitloom.learning.field_model import FieldModel
+from visitloom.operators.cell_cleaning import header_columns
+from visitloom.operators.lookup import Lookup
+from visitloom.operators.ordering import number_rows
 from visitloom.sources.csv_files import CsvFiles, is_kept
 from visitloom.storage import checkpoint
 
+# Executors get these helpers with the task, so the library need not be installed on them.
+cloudpickle.register_pickle_by_value(first_seen)
+cloudpickle.register_pickle_by_value(layout_naming)
+
 ALIGNED, REALIGNED, UNRESOLVED = "aligned", "realigned", "unresolved"
 
-# A row of the header's width is examined only if this many of its values contradict their columns.
-_SUSPICIOUS_IN_FULL_ROW = 3
+_RUN = ["file_id", "field_count", "run"]
+_LAYOUT = "layout array<struct<name:string,certain:boolean,odd_shapes:int>>"
+_SKETCH_SIZE = 24
 
 
 def realign(csv: CsvFiles) -> DataFrame:
     """One row per record with its `status` and either its `cells` or, if it cannot be loaded, its `text`.
 
-    'aligned' rows are as they were. In 'realigned' ones each cell has its inferred `column_name` beside the name
-    that it was `found_under`. It is not `certain` where another column fits equally well, as when a product
-    could belong to any of several hits. 'unresolved' rows fit no naming. The others are 'long' or 'broken'.
+    Every record is examined that has another width than the header, or any value that looks unlike its column's.
+    'aligned' rows are as they were. In 'realigned' ones each cell has its inferred `column_name` beside the name that
+    it was `found_under`. A cell is not `certain` where its value looks odd, or another column fits about as well, as
+    when a product could belong to any of several hits. 'unresolved' rows fit no naming. Others are 'long' or 'broken'.
     """
-    cells, names = F.col("cells"), F.col("names")
-    described = field_model.describe(filled_cells(F.col("fields"), F.col("columns"))).alias("cells")
-    rows = checkpoint(csv.records().select("file_id", "block", "line_no", "shape", "text", described))
-    model = field_model.learn(rows.filter(F.col("shape") == "full"))
-
-    needed = F.when(F.col("shape") == "full", _SUSPICIOUS_IN_FULL_ROW).otherwise(1)
-    is_suspect = F.coalesce(model.contradictions(cells) >= needed, F.lit(False))
-    suspects = csv.with_file_facts(rows.filter(is_suspect))
-    named = suspects.select(*rows.columns, model.better_names(F.col("columns"), cells).alias("names"))
-    status = (
-        F.when(F.array_size(names) > 0, REALIGNED)
-        .when(names.isNotNull(), UNRESOLVED)
-        .when(is_kept(), ALIGNED)
-        .otherwise(F.col("shape"))
+    described = field_model.describe(filled_cells(F.col("runs"))).alias("cells")
+    rows = checkpoint(csv.records().select("file_id", "block", "line_no", "shape", "field_count", "text", described))
+    model = field_model.learn(csv.with_file_facts(rows.filter(F.col("shape") == "full")))
+
+    columns = header_columns(csv.files).withColumn("field", field_name(F.col("column_name")))
+    entry = F.struct(F.col("column_name").alias("name"), F.lit(True).alias("certain"), "odd_shapes")
+    headers = columns.join(model.fields, "field", "left").groupBy("file_id")
+    headers = Lookup(headers.agg(collect_in_order(entry, "ordinal").alias("header")), ["file_id"])
+    rows = headers.join(rows.join(_runs(rows), ["file_id", "line_no"], "left"), salt="block", how="left")
+    is_suspect = (F.col("shape") != "full") | (_odd_values(F.col("header")) > 0)
+    rows = checkpoint(rows.withColumn("run", F.when(is_suspect, F.col("run"))).drop("header"))
+
+    layouts = Lookup(_name_runs(_sum_up(rows.filter(F.isnotnull("run")), model), columns, model), _RUN)
+    return _apply(headers.join(layouts.join(rows, salt="block", how="left"), salt="block", how="left"))
+
+
+def _runs(rows: DataFrame) -> DataFrame:
+    """Within a run, a record's number in its file and its number among those of its width differ by the same."""
+    keys = rows.filter(F.isnotnull("field_count")).select("file_id", "field_count", "line_no")
+    in_file = number_rows(keys, "line_no", ["file_id"]).withColumnRenamed("row_no", "place")
+    numbered = number_rows(in_file, "line_no", ["file_id", "field_count"], keys)
+    return numbered.select("file_id", "line_no", (F.col("place") - F.col("row_no")).alias("run"))
+
+
+def _sum_up(suspects: DataFrame, model: FieldModel) -> DataFrame:
+    """One row per run and filled column, as `Layout` wants it. Its size does not depend on the run's length."""
+    column, n = [*_RUN, "ordinal"], F.col("n")
+    hashes = [F.min(F.hash("line_no", F.lit(i))) for i in range(_SKETCH_SIZE)]
+    values = checkpoint(
+        suspects.select(*_RUN, "line_no", F.inline("cells"))
+        .groupBy(*column, "shape", "word")
+        .agg(
+            F.count("*").alias("n"),
+            F.min("line_no").alias("first_line"),
+            F.max(to_integer(F.regexp_replace("value", r"\.0\z", ""))).alias("number"),
+            F.array(*hashes).alias("sketch"),
+        )
+        .withColumn("weight", 1 + F.log(n))
+    )
+    plain = values.groupBy(*column).agg(
+        F.min("first_line").alias("first_line"),
+        F.max("number").alias("greatest"),
+        F.max_by("number", F.struct(n, -F.col("first_line"))).alias("commonest"),
+        field_model.per_shape(F.col("weight")).alias("by_shape"),
     )
+    bonuses = (
+        values.join(model.words, "word")
+        .groupBy(*column, "field")
+        .agg(F.sum(F.col("weight") * F.col("bonus")).alias("bonus"))
+        .groupBy(*column)
+        .agg(F.map_from_entries(F.collect_list(F.struct("field", "bonus"))).alias("bonuses"))
+    )
+    cues = F.array_distinct(F.array(F.lit(None), F.when(F.col("word").isin(model.cues), F.col("word"))))
+    sketch = F.array(*[F.min(F.col("sketch")[i]) for i in range(_SKETCH_SIZE)])
+    row_sets = (
+        values.withColumn("cue", F.explode(cues))
+        .groupBy(*column, "cue")
+        .agg(F.sum(n).alias("n"), sketch.alias("sketch"))
+        .groupBy(*column)
+        .agg(F.collect_list(F.struct("cue", "n", "sketch")).alias("rows"))
+    )
+    return checkpoint(plain.join(row_sets, column).join(bonuses, column, "left"))
+
 
-    def renamed(old: Column, i: Column) -> Column:
-        better = F.get(names, i)
-        return (
-            cell(old["ordinal"], F.coalesce(better["name"], old["column_name"]), old["value"])
-            .withField("found_under", old["column_name"])
-            .withField("certain", F.coalesce(better["certain"], F.lit(True)))
+def _name_runs(summed: DataFrame, columns: DataFrame, model: FieldModel) -> DataFrame:
+    """The `layout` of each run for which the header is wrong: an entry per ordinal, or none if nothing fits.
+
+    A run gets only the part of the model that it needs: the fields of its header and those that its words suggest.
+    """
+    in_header = summed.select(*_RUN).distinct().join(columns, "file_id")
+    suggested = summed.select(*_RUN, F.explode(F.map_keys("bonuses")).alias("field"))
+    named = F.collect_list(F.when(F.isnotnull("ordinal"), F.struct("ordinal", "column_name"))).alias("in_header")
+    needed = in_header.unionByName(suggested, allowMissingColumns=True).groupBy(*_RUN, "field").agg(named)
+    needed = needed.join(model.fields, "field", "left")
+    schema = StructType([*summed.select(*_RUN).schema, *StructType.fromDDL(_LAYOUT)]).toNullable()
+    arrow_schema, run_columns = to_arrow_schema(schema), list(_RUN)
+
+    def name(sums: pa.Table, parts: pa.Table) -> pa.Table:
+        filled, fields = sums.sort_by("ordinal").to_pylist(), parts.sort_by("field").to_pylist()
+        for column in filled:
+            column["rows"] = {rows["cue"]: (rows["n"], rows["sketch"]) for rows in column["rows"]}
+        header = [name for _, name in sorted(tuple(at.values()) for field in fields for at in field["in_header"])]
+        known = [field for field in fields if field["uses"]]
+        if (naming := layout_naming.name_columns(first_seen.Layout(filled, known), header)) is None:
+            return arrow_schema.empty_table()
+        odd_shapes = {field["field"]: field["odd_shapes"] for field in known}
+        layout = [None] * (filled[-1]["ordinal"] if naming else 0)
+        for column, (found, certain) in zip(filled, naming):
+            layout[column["ordinal"] - 1] = found, certain, odd_shapes.get(layout_naming.field_of(found))
+        return pa.Table.from_pylist([{key: filled[0][key] for key in run_columns} | {"layout": layout}], arrow_schema)
+
+    sides = (side.toDF(*side.columns).groupBy(*_RUN) for side in (summed, checkpoint(needed)))
+    return next(sides).cogroup(next(sides)).applyInArrow(name, schema)
+
+
+def _apply(rows: DataFrame) -> DataFrame:
+    """A row that mostly contradicts the names of its run had that run's width only by chance."""
+    names = F.col("names")
+
+    def renamed(cell: Column) -> Column:
+        entry = F.get(names, cell["ordinal"] - 1)
+        return F.struct(
+            cell["ordinal"].alias("ordinal"),
+            entry["name"].alias("column_name"),
+            cell["value"].alias("value"),
+            F.get("header", cell["ordinal"] - 1)["name"].alias("found_under"),
+            (entry["certain"] & ~_is_odd(cell, names)).alias("certain"),
         )
 
-    loads = status.isin(ALIGNED, REALIGNED)
-    return named.unionByName(rows.filter(~is_suspect), allowMissingColumns=True).select(
+    too_many = F.greatest(F.lit(layout_naming.TOO_MANY_DAMAGED), F.array_size("cells") / 5)
+    status = (
+        F.when((F.array_size("layout") == 0) | (_odd_values(names) >= too_many), UNRESOLVED)
+        .when(F.isnotnull("layout"), REALIGNED)
+        .when(is_kept(), ALIGNED)
+        .otherwise(F.col("shape"))
+    )
+    loads = F.col("status").isin(ALIGNED, REALIGNED)
+    judged = rows.withColumn("names", F.coalesce("layout", "header")).withColumn("status", status)
+    return judged.select(
         "file_id",
         "block",
         "line_no",
-        status.alias("status"),
-        F.when(loads, F.transform(cells, renamed)).alias("cells"),
+        "status",
+        F.when(loads, F.transform("cells", renamed)).alias("cells"),
         F.when(~loads, F.col("text")).alias("text"),
     )
+
+
+def _is_odd(cell: Column, names: Column) -> Column:
+    return F.getbit(F.get(names, cell["ordinal"] - 1)["odd_shapes"], cell["shape"]).eqNullSafe(1)
+
+
+def _odd_values(names: Column) -> Column:
+    return F.array_size(F.filter("cells", lambda cell: _is_odd(cell, names)))

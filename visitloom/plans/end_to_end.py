@@ -8,17 +8,20 @@ The steps hand over through Parquet rather than wide CSV, which would be written
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from visitloom.concurrency import run_together
 from visitloom.functions.arrays import or_empty
-from visitloom.functions.text import null_if_missing
+from visitloom.functions.text import is_missing
 from visitloom.operators.cleaning import DEFAULT_CLEANING, CleaningOptions
 from visitloom.operators.expansion import DEFAULT_EXPANSION, ExpansionOptions, main_only
+from visitloom.operators.lookup import Lookup
 from visitloom.operators.ordering import with_block
-from visitloom.operators.wide_rows import align_by_name
+from visitloom.operators.wide_rows import indexed_headers, placed_cells
 from visitloom.plans.clean_files import CleanedFiles, write_cleaned
 from visitloom.plans.expand_files import FILES_FOLDER, VISITS_FOLDER, report_hits, store_expanded
 from visitloom.sinks.tables import read_stored
@@ -53,11 +56,13 @@ def clean_expansion(
     schema = StructType([*inputs.schema, *StructType.fromDDL(_VISIT_COLUMNS)])
     main = main_only(read_stored(spark, child(expanded, VISITS_FOLDER), schema))
 
-    without_markers = F.transform_values("cells", lambda _, value: null_if_missing(value))
-    wide = align_by_name(with_block(main, "line_no").withColumn("cells", without_markers), ["file_id"], "line_no")
+    headers = Lookup(indexed_headers(main, ["file_id"]), ["file_id"])
+    present = F.map_filter("cells", lambda _, value: ~is_missing(value))
+    rows = headers.join(with_block(main, "line_no"), salt="block", how="left")
+    rows = rows.select("file_id", "block", "line_no", placed_cells(present).alias("cells"))
     columns = or_empty(F.col("columns"))
     files = (
-        inputs.join(wide.headers, "file_id", "left")
+        inputs.join(headers.frame, "file_id", "left")
         .join(main.groupBy("file_id").count(), "file_id", "left")
         .select(
             "file_id",
@@ -67,6 +72,6 @@ def clean_expansion(
             F.struct(F.coalesce("count", F.lit(0)).alias("rows_processed")).alias("summary"),
         )
     )
-    rows, files = run_together(spark, lambda: checkpoint(wide.rows), lambda: checkpoint(files))
+    rows, files = run_together(spark, partial(checkpoint, rows), partial(checkpoint, files))
     summary = files.select("file_id", "summary.*", F.array_size("columns").alias("column_count"))
-    return CleanedFiles(summary, write_cleaned(rows, files, output, options))
+    return CleanedFiles(summary, files, write_cleaned(rows, files, output, options))

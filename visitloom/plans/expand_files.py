@@ -1,10 +1,11 @@
 """Step one from files: raw CSV exports in, expanded visits and the hit report out.
 
-    visits/route=main|outlier/                       the expanded visits as Parquet
-    files/                                           each input's encoding, columns and nested columns
-    csv/route=main|outlier/file_id=.../block=.../    the same as wide CSV, in each input's encoding
-    quarantine/                                      broken and long records
-    hit_report/                                      figures per file, outlier listing, HTML page
+    visits/route=main|outlier/             the expanded visits as Parquet
+    files/                                 each input's encoding, columns and nested columns
+    csv/route=main|outlier/file_id=.../    the same as wide CSV, in each input's encoding
+    escaped_cells/                         the true values of cells that a Latin-1 output holds with \\uXXXX escapes
+    quarantine/                            broken and long records
+    hit_report/                            figures per file, outlier listing, HTML page
 """
 
 from __future__ import annotations
@@ -16,18 +17,19 @@ from pyspark.sql import functions as F
 
 from visitloom.concurrency import run_together
 from visitloom.functions.csv_text import STANDARD
+from visitloom.functions.encoding import LATIN_1, exceeds_latin_1
 from visitloom.functions.wide_names import HITS_COUNT
 from visitloom.operators.expansion import DEFAULT_EXPANSION, MAIN, OUTLIER, ExpansionOptions
 from visitloom.operators.file_tables import to_schema
 from visitloom.operators.ordering import with_block
 from visitloom.operators.record_expansion import expand_records, find_nested_columns
-from visitloom.operators.wide_rows import align_by_name
+from visitloom.operators.wide_rows import indexed_headers, placed_cells
 from visitloom.sinks.reports import write_hit_report
 from visitloom.sinks.tables import replace_table
 from visitloom.sinks.text_parts import write_wide_csv, written_bytes
 from visitloom.sources.csv_files import CsvFiles, is_kept, stage
 from visitloom.sources.tables import EXPORT_RECORD_SCHEMA
-from visitloom.storage import child
+from visitloom.storage import checkpoint, child
 
 VISITS_FOLDER, FILES_FOLDER = "visits", "files"
 _OUTPUT = ["route", "file_id"]
@@ -45,10 +47,11 @@ class StoredExpansion:
 def expand_files(lines: DataFrame, output: str, options: ExpansionOptions = DEFAULT_EXPANSION) -> DataFrame:
     """Run step one on a table of lines, and return one row of counts per input file."""
     stored = store_expanded(lines, output, options)
-    csv_outputs, _ = run_together(
+    csv_outputs, *_ = run_together(
         lines.sparkSession,
         lambda: _write_csv(stored, child(output, "csv")),
         lambda: report_hits(stored, output, options),
+        lambda: replace_table(_escaped_cells(stored), child(output, "escaped_cells")),
     )
     return _summary(stored, csv_outputs)
 
@@ -90,11 +93,10 @@ def load_records(lines: DataFrame, output: str, schema: str = EXPORT_RECORD_SCHE
 def _write_csv(stored: StoredExpansion, path: str) -> DataFrame:
     """Write both routes of every file, and return the files' `output_columns` and `output_bytes`."""
     visits = with_block(stored.visits, "line_no")
-    wide = align_by_name(visits, _OUTPUT, "line_no")
-    headers = wide.headers.join(stored.files.select("file_id", "encoding"), "file_id")
-    write_wide_csv(wide.rows, headers, visits, path, _OUTPUT, "line_no")
+    headers = checkpoint(indexed_headers(visits, _OUTPUT).join(stored.files.select("file_id", "encoding"), "file_id"))
+    write_wide_csv(visits, headers, path, _OUTPUT, "line_no", placed_cells(F.col("cells")))
     return (
-        wide.headers.join(written_bytes(visits, path, _OUTPUT), _OUTPUT)
+        headers.join(written_bytes(visits, path, _OUTPUT), _OUTPUT)
         .groupBy("file_id")
         .agg(
             F.array_size(F.array_distinct(F.flatten(F.collect_list("columns")))).alias("output_columns"),
@@ -103,6 +105,12 @@ def _write_csv(stored: StoredExpansion, path: str) -> DataFrame:
     )
 
 
+def _escaped_cells(stored: StoredExpansion) -> DataFrame:
+    cells = stored.visits.select("file_id", "line_no", F.explode("cells").alias("column_name", "true_value"))
+    exceeding = cells.filter(exceeds_latin_1(F.concat_ws("", "column_name", "true_value")))
+    return exceeding.join(stored.files.filter(F.col("encoding") == LATIN_1), "file_id", "semi")
+
+
 def _summary(stored: StoredExpansion, csv_outputs: DataFrame) -> DataFrame:
     kept = stored.visits.groupBy("file_id").agg(
         F.count_if(F.col("route") == MAIN).alias("main_rows"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitloom.concurrency import run_together
@@ -10,8 +10,8 @@ from visitloom.functions.arrays import collect_in_order, or_empty
 from visitloom.functions.csv_text import TOLERANT
 from visitloom.functions.wide_names import hit_index
 from visitloom.operators.file_tables import repair_lines
-from visitloom.operators.lookup import Lookup
 from visitloom.operators.realignment import REALIGNED, realign
+from visitloom.operators.wide_rows import placed_cells, with_name_index
 from visitloom.sinks.tables import replace_table
 from visitloom.sinks.text_parts import write_lines, write_wide_csv
 from visitloom.sources.csv_files import CsvFiles
@@ -28,27 +28,29 @@ def repair_encoding(lines: DataFrame, output: str) -> DataFrame:
 def repair_alignment(lines: DataFrame, output: str) -> DataFrame:
     """Write every file to csv/ with its shifted rows realigned, and what cannot be placed to quarantine/.
 
-    Names that only shifted rows have are added at the end of the header. The result has one row per written
-    value, and one without a value for each quarantined line.
+    A moved value whose name is not certain is not written, but listed in uncertain/ with the best guess. Names that
+    only shifted rows have are added at the end of the header. The result has one row per value that is written or
+    listed, and one without a value for each quarantined line.
     """
     csv = CsvFiles(lines, TOLERANT)
     rows = checkpoint(realign(csv))
-    loadable, was_moved = rows.filter(F.isnotnull("cells")), F.col("status") == REALIGNED
-    headers = Lookup(_extended_headers(csv.files, rows.filter(was_moved)), ["file_id"])
+    was_moved = F.col("status") == REALIGNED
+    sure = F.filter("cells", lambda cell: cell["certain"] | ~was_moved)
+    loadable = rows.filter(F.isnotnull("cells")).withColumn("cells", sure)
+    headers = with_name_index(_extended_headers(csv.files, loadable.filter(was_moved)))
+    by_name = loadable.withColumn("cells", F.map_from_arrays("cells.column_name", "cells.value"))
+    placed = placed_cells(F.col("cells"))
 
-    def placed(cell: Column) -> Column:
-        return cell.withField("ordinal", F.array_position("columns", cell["column_name"]).cast("int"))
-
-    cells = F.when(was_moved, F.sort_array(F.transform("cells", placed))).otherwise(F.col("cells"))
-    repaired = headers.join(loadable, salt="block").withColumn("cells", cells)
+    values = rows.select("file_id", "line_no", "status", F.inline_outer("cells"))
+    values = values.drop("ordinal").withColumnRenamed("value", "cell_value")
     rejected = rows.filter(F.isnull("cells")).selectExpr("file_id", "line_no", "status AS reason", "text AS raw_text")
     run_together(
         lines.sparkSession,
-        lambda: write_wide_csv(repaired, headers.frame, loadable, child(output, "csv"), ["file_id"], "line_no"),
+        lambda: write_wide_csv(by_name, headers, child(output, "csv"), ["file_id"], "line_no", placed),
+        lambda: replace_table(values.filter(was_moved & ~F.col("certain")), child(output, "uncertain")),
         lambda: replace_table(rejected, child(output, "quarantine")),
     )
-    values = rows.select("file_id", "line_no", "status", F.inline_outer("cells"))
-    return values.drop("ordinal").withColumnRenamed("value", "cell_value")
+    return values
 
 
 def _extended_headers(files: DataFrame, moved: DataFrame) -> DataFrame:

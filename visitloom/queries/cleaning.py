@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from visitloom.operators import cleaning
 from visitloom.operators.cleaning_report import counters, digest, table_report
 from visitloom.operators.columns import stack, text_columns
+from visitloom.plans.clean_tables import clean_deliveries
 from visitloom.sinks.reports import write_cleaning_report
 from visitloom.sinks.tables import write_as_text, write_csv, write_json
-from visitloom.sources.tables import FLAT_ID_COLUMNS, read_for_parsing, read_table
+from visitloom.sources.tables import FLAT_ID_COLUMNS, read_for_parsing, read_table, table_path
 from visitloom.storage import child, new_folder
 
 MONTH_FIRST_FORMATS = ("%m/%d/%Y", "%m-%d-%Y", "%m/%d/%Y %H:%M:%S")
@@ -25,6 +26,13 @@ def clean_flat_visits(spark: SparkSession, data_dir: str, output: str | None = N
     return cleaned
 
 
+def clean_flat_visits_per_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Clean each delivery by its own categories, as chunk-wise cleaning does; write one CSV and one report for all."""
+    visits = read_for_parsing(spark, data_dir, "flat_visits")
+    output = output or new_folder(spark, "clean_flat_visits_per_batch")
+    return clean_deliveries(visits, table_path(data_dir, "flat_visits"), output)
+
+
 def cleaning_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the cleaning report, and return its counters by kind of change and column."""
     return counters(_write_report(spark, data_dir, output or new_folder(spark, "cleaning_report")))
@@ -80,5 +88,6 @@ def write_all_text_csv(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def _write_report(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
-    report = table_report(read_table(spark, data_dir, "flat_visits"), FLAT_ID_COLUMNS)
+    visits = read_table(spark, data_dir, "flat_visits")
+    report = table_report(visits, FLAT_ID_COLUMNS, source=table_path(data_dir, "flat_visits"))
     return write_cleaning_report(report, child(output, "report"))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from visitloom.operators import dashboard, quality
+from visitloom.plans.dashboard_model import DashboardModel
 from visitloom.sinks.tables import write_csv
 from visitloom.sources.tables import read_for_parsing, read_table
 from visitloom.storage import checkpoint, child, new_folder
@@ -17,6 +19,17 @@ def daily_kpis(spark: SparkSession, data_dir: str, output: str | None = None) ->
     return feed
 
 
+def publish_dashboard_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the earlier and then the later deliveries into the star schema, and return each fact with its dimensions."""
+    visits = read_for_parsing(spark, data_dir, "visits")
+    model = DashboardModel(spark, output or new_folder(spark, "publish_dashboard_model"))
+    middle = visits.select("batch_id").distinct().agg(F.percentile_approx("batch_id", 0.5)).first()[0]
+    is_earlier = F.col("batch_id") <= F.lit(middle)
+    model.load(visits.filter(is_earlier))
+    model.load(visits.filter(~is_earlier))
+    return model.joined()
+
+
 def traffic_source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits, buyers and revenue by channel and traffic source."""
     return dashboard.traffic_sources(read_table(spark, data_dir, "flat_visits"))

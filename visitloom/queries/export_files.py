@@ -8,7 +8,6 @@ from visitloom.functions.csv_text import STANDARD
 from visitloom.operators import file_audit
 from visitloom.operators.hit_statistics import REPORT_FIGURES, hit_distribution
 from visitloom.operators.record_expansion import count_record_hits, find_nested_columns
-from visitloom.plans.clean_files import filled_values
 from visitloom.plans.end_to_end import expand_and_clean
 from visitloom.plans.expand_files import expand_files, load_records
 from visitloom.sources.csv_files import CsvFiles, is_kept, stage
@@ -24,7 +23,7 @@ def expand_export_files(spark: SparkSession, data_dir: str, output: str | None =
 def expand_then_clean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run both steps on the exports, and return every filled value of the cleaned main visits."""
     cleaned = expand_and_clean(_lines(spark, data_dir), output or new_folder(spark, "expand_then_clean"))
-    return filled_values(cleaned.rows)
+    return cleaned.filled_values()
 
 
 def load_export_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

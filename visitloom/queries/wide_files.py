@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from visitloom.functions.csv_text import TOLERANT
 from visitloom.operators import file_audit
 from visitloom.operators.file_tables import unpivot_hits
-from visitloom.plans.clean_files import Method, clean_files, filled_values, line_outcomes
+from visitloom.plans.clean_files import Method, clean_files, line_outcomes
+from visitloom.plans.reconcile import reconcile
 from visitloom.plans.repair_files import repair_alignment, repair_encoding
 from visitloom.sinks.tables import replace_table
-from visitloom.sources.csv_files import CsvFiles, is_kept
+from visitloom.sources.csv_files import CsvFiles
 from visitloom.sources.tables import read_for_parsing
 from visitloom.storage import child, new_folder
 
@@ -23,7 +24,7 @@ def clean_with_fallback(spark: SparkSession, data_dir: str, output: str | None =
 def clean_expanded_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean all files by the standard method, and return every filled value that was written."""
     output = output or new_folder(spark, "clean_expanded_files")
-    return filled_values(clean_files(_lines(spark, data_dir), output, Method.STANDARD).rows)
+    return clean_files(_lines(spark, data_dir), output, Method.STANDARD).filled_values()
 
 
 def rescue_expanded_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -55,7 +56,7 @@ def first_errors_digest(spark: SparkSession, data_dir: str, output: str | None =
 
 def unpivot_hit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files, whatever their width, as a table with one row per hit."""
-    return unpivot_hits(_files(spark, data_dir).records().filter(is_kept()))
+    return unpivot_hits(_files(spark, data_dir))
 
 
 def repair_invalid_bytes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -68,6 +69,18 @@ def realign_shifted_rows(spark: SparkSession, data_dir: str, output: str | None
     return repair_alignment(_lines(spark, data_dir), output or new_folder(spark, "realign_shifted_rows"))
 
 
+def realign_appended_chunks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The same repair for files that were appended chunk by chunk, each under its own columns, without their source."""
+    lines = read_for_parsing(spark, data_dir, "appended_lines")
+    return repair_alignment(lines, output or new_folder(spark, "realign_appended_chunks"))
+
+
+def reconcile_wide_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Hold files that an earlier tool appended against their raw visits: what was lost, doubled or misplaced."""
+    visits, lines = (read_for_parsing(spark, data_dir, name) for name in ("visits", "appended_lines"))
+    return reconcile(lines, visits, output or new_folder(spark, "reconcile_wide_files"))
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_for_parsing(spark, data_dir, "expanded_lines")
 

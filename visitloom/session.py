@@ -1,4 +1,4 @@
-"""The Spark settings that the library depends on, and its one tuning setting."""
+"""The Spark settings that the library depends on, and its own two settings."""
 
 from __future__ import annotations
 
@@ -15,6 +15,9 @@ REQUIRED_SETTINGS = {
 BLOCK_ROWS_SETTING = "spark.visitloom.blockRows"
 DEFAULT_BLOCK_ROWS = 8192
 
+RECORD_BYTES_SETTING = "spark.visitloom.maxRecordBytes"
+DEFAULT_RECORD_BYTES = 64 << 20
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the required settings to an existing session. Every reader of the library calls this."""
@@ -42,3 +45,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def block_rows(spark: SparkSession) -> int:
     """How many consecutive lines or ids form a block, the largest unit that one task must see whole."""
     return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+
+
+def max_record_bytes(spark: SparkSession) -> int:
+    """The size beyond which a header or record that runs through whole blocks is an error, not a row."""
+    return int(spark.conf.get(RECORD_BYTES_SETTING, str(DEFAULT_RECORD_BYTES)))

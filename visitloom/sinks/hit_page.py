@@ -1,9 +1,9 @@
-"""The hit report as a self-contained HTML page: figures, box plot and the first outliers."""
+"""The hit report as a self-contained HTML page: figures, box plot and a link to the outlier listing."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from html import escape
 
 from pyspark.sql import Row
@@ -27,18 +27,16 @@ _STYLE = (
 _PLOT_WIDTH, _PLOT_MARGIN = 720, 20
 
 
-def render_hit_page(figures: Row, first_outliers: Sequence[Row]) -> str:
-    """The page for one row of `hit_distribution` and the head of its outlier listing."""
+def render_hit_page(figures: Row) -> str:
+    """The page for one row of `hit_distribution`."""
     sections = ["<h1>Hits per visit</h1>"]
     if figures["counted_rows"]:
         sections.append(_box_plot(figures))
         sections.append(_table(("Figure", "Value"), [(title, figures[name]) for name, title in _FIGURE_TITLES.items()]))
     else:
         sections.append("<p>No visit has a hit count.</p>")
-    if first_outliers:
-        sections += ["<h2>Visits with the most hits</h2>", _table(first_outliers[0].asDict(), first_outliers)]
-    if more := figures["outlier_rows"] - len(first_outliers):
-        sections.append(f"<p>The folder <code>outliers</code> lists these and {more} more.</p>")
+    if count := figures["outlier_rows"]:
+        sections.append(f'<p>The folder <a href="outliers/">outliers</a> lists all {count}, most hits first.</p>')
     head = f'<!doctype html><meta charset="utf-8"><title>Hits per visit</title><style>{_STYLE}</style>'
     return "\n".join([head, *sections])
 

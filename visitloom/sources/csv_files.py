@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 from visitloom.concurrency import use_all_cores
 from visitloom.functions.binding import once
 from visitloom.functions.csv_text import Dialect, all_fields, count_fields, split_record
-from visitloom.functions.encoding import content, decode, is_utf8
+from visitloom.functions.encoding import LATIN_1, content, decode, is_utf8
 from visitloom.operators.lookup import Lookup
 from visitloom.operators.ordering import with_block
+from visitloom.session import max_record_bytes
 from visitloom.sources import multi_line
-from visitloom.sources.csv_layout import describe_blocks, describe_files, is_blank
+from visitloom.sources.csv_layout import describe_blocks, describe_files, is_blank, too_large
 from visitloom.sources.multi_line import RECORD
 from visitloom.storage import checkpoint
 
 _FILE_FACTS = ["encoding", "columns", "width"]
-_RECORD_COLUMNS = ["file_id", "block", "line_no", "line_count", "text", "is_utf8", *_FILE_FACTS]
+_RECORD_COLUMNS = ["file_id", "block", "line_no", "line_count", "text", "decodes", *_FILE_FACTS]
 
 
 class CsvFiles:
@@ -43,19 +44,27 @@ class CsvFiles:
         """One row per data record, with its file's `encoding`, `columns` and `width`.
 
         `line_no` and `block` locate its first line and `line_count` counts its lines. `text` is the decoded
-        record and `is_utf8` tells whether its bytes are valid UTF-8. `shape` is 'short', 'full' or 'long' by
+        record and `decodes` tells whether its bytes fit the encoding. `shape` is 'short', 'full' or 'long' by
         `field_count` against the header, or 'broken'. Unbroken records have their unquoted `fields`, and
         the same as the `runs` of `split_record`.
 
         A rejected record that runs through whole blocks is never put together: `text` holds the lines of its
-        first block, and `quarantine` has all of them.
+        first block, and `quarantine` has all of them. A kept one is, unless it exceeds `max_record_bytes`, which
+        is an error.
         """
+        return self._records(self._rejected_runaways)
+
+    def shapes(self) -> DataFrame:
+        """The place, `line_count`, `field_count` and `shape` of each record. No long record is put together."""
+        return self._records(self._runaways).select("file_id", "line_no", "line_count", "field_count", "shape")
+
+    def _records(self, runaways: Lookup | None) -> DataFrame:
         lines = self._data_lines
         whole = lines.filter(F.isnull("record_start") & ~is_blank(F.col("line_bytes"))).select(*_RECORD_COLUMNS)
         if not self._dialect.multi_line:
             return _with_shape(self._split(whole))
 
-        pieces, runaways = self._pieces, self._rejected_runaways
+        pieces = self._pieces
         joinable = pieces if runaways is None else runaways.join(pieces, salt="block", how="anti")
         joined = with_block(multi_line.join_texts(joinable, RECORD, _FILE_FACTS), "line_no")
         records = self._split(whole.unionByName(joined.select(*_RECORD_COLUMNS)))
@@ -82,7 +91,7 @@ class CsvFiles:
             F.col("text").alias("raw_text"),
             F.col("line_no").alias("text_from"),
         )
-        if not self._dialect.multi_line or self._rejected_runaways is None:
+        if self._rejected_runaways is None:
             return rejected
         later_pieces = self._pieces.filter(F.col("line_no") > F.col("record_start"))
         rest = self._rejected_runaways.join(later_pieces, salt="block")
@@ -96,10 +105,11 @@ class CsvFiles:
             lines = self._lines.withColumn("record_start", F.lit(None).cast("bigint"))
         line = F.col("line_bytes")
         text = decode(content(line, F.lit(False), self._dialect.allows_crlf), F.col("encoding"))
+        decodes = (F.col("encoding") == LATIN_1) | is_utf8(line)
         return (
             self.with_file_facts(lines)
             .filter(F.col("line_no") > F.col("header_end"))
-            .withColumns({"text": text, "is_utf8": is_utf8(line), "line_count": F.lit(1).cast("bigint")})
+            .withColumns({"text": text, "decodes": decodes, "line_count": F.lit(1).cast("bigint")})
         )
 
     @cached_property
@@ -109,15 +119,24 @@ class CsvFiles:
         return multi_line.join_texts(continued, [*RECORD, "block"], _FILE_FACTS)
 
     @cached_property
-    def _rejected_runaways(self) -> Lookup | None:
-        """The counts of the long and broken records that run through whole blocks; None if there is no runaway."""
+    def _runaways(self) -> Lookup | None:
+        """The counts of the records that run through whole blocks; None if there is none."""
         starts = multi_line.runaway_starts(self._blocks)
-        if starts.isEmpty():
+        if not self._dialect.multi_line or starts.isEmpty():
             return None
         pieces = Lookup(starts.distinct(), RECORD).join(self._pieces, salt="block")
-        counted = multi_line.count_fields_in_pieces(pieces)
+        return Lookup(multi_line.count_fields_in_pieces(pieces), RECORD)
+
+    @cached_property
+    def _rejected_runaways(self) -> Lookup | None:
+        """The long and broken ones among `_runaways`."""
+        if self._runaways is None:
+            return None
+        counted = self._runaways.frame
         shaped = _with_shape(counted.join(self.files.select("file_id", "width"), "file_id"))
-        return Lookup(shaped.filter(~is_kept()).select(*counted.columns), RECORD)
+        fits = F.col("bytes") <= max_record_bytes(counted.sparkSession)
+        is_rejected = F.when(~is_kept(), True).when(fits, False).otherwise(too_large("record", "record_start"))
+        return Lookup(shaped.filter(is_rejected).select(*counted.columns), RECORD)
 
     def _split(self, records: DataFrame) -> DataFrame:
         split, runs = records.withColumn("runs", once(split_record(F.col("text"), self._dialect))), F.col("runs")

@@ -9,6 +9,7 @@ from visitloom.functions.arrays import collect_in_order
 from visitloom.functions.binding import let
 from visitloom.functions.csv_text import Dialect, all_fields, distinct_names, split_record
 from visitloom.functions.encoding import BYTE_ORDER_MARK, LATIN_1, UTF_8, content, decode, is_utf8, occurrences
+from visitloom.session import RECORD_BYTES_SETTING, max_record_bytes
 
 
 def is_blank(line: Column) -> Column:
@@ -21,6 +22,12 @@ def has_odd_quotes(line: Column) -> Column:
     return occurrences(line, '"') % 2 == 1
 
 
+def too_large(what: str, line_no: str) -> Column:
+    """Ends the job with an error that names the file and the line at which a header or record starts."""
+    message = f"The {what} at line %s of file %s exceeds {RECORD_BYTES_SETTING}. Is a quote left open there?"
+    return F.raise_error(F.format_string(message, line_no, "file_id"))
+
+
 def describe_blocks(lines: DataFrame, dialect: Dialect) -> DataFrame:
     """One row per block of lines, with these facts about its file and its place in it.
 
@@ -28,8 +35,12 @@ def describe_blocks(lines: DataFrame, dialect: Dialect) -> DataFrame:
     `file_start`, `header_start`, `header_end`: the file's first line and the lines of its header.
     `block_start`, `previous_block_start`: the first line of this block and of the one before.
     `open_since`: the first line of a record that is still open when the block starts, else null.
+    `odd`: the lines of this block that open or close a record of several lines.
+
+    A header whose whole blocks exceed `max_record_bytes` is an error.
     """
     file = Window.partitionBy("file_id")
+    limit = max_record_bytes(lines.sparkSession)
     earlier = file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
 
     def lowest_other_than(candidates: str, excluded: str) -> Column:
@@ -40,6 +51,9 @@ def describe_blocks(lines: DataFrame, dialect: Dialect) -> DataFrame:
     closing_line = F.min(lowest_other_than("first_odd", "header_start")).over(file)
     opens_with_header = F.min(F.array_min("first_odd")).over(file) == F.col("header_start")
     is_latin_1 = F.lit(dialect.detects_encoding) & ~F.col("all_utf8")
+    header_end = F.when(opens_with_header, F.coalesce(closing_line, F.max("block_end").over(file)))
+    is_in_header = (F.col("block_start") >= F.col("header_start")) & (F.col("block_end") <= F.col("header_end"))
+    header_fits = F.sum(F.when(is_in_header, F.col("bytes")).otherwise(0)).over(file) <= limit
     return (
         _scan_blocks(lines, dialect)
         .withColumns(
@@ -51,19 +65,20 @@ def describe_blocks(lines: DataFrame, dialect: Dialect) -> DataFrame:
             }
         )
         .withColumn("header_start", F.coalesce(first_record, "file_start"))
+        .withColumn("header_end", header_end.otherwise(F.col("header_start")))
         .select(
             "file_id",
             "block",
             "block_start",
+            "block_end",
             "previous_block_start",
             "open_since",
+            "odd",
             "all_utf8",
             F.when(is_latin_1, LATIN_1).otherwise(UTF_8).alias("encoding"),
             "file_start",
             "header_start",
-            F.when(opens_with_header, F.coalesce(closing_line, F.max("block_end").over(file)))
-            .otherwise(F.col("header_start"))
-            .alias("header_end"),
+            F.when(header_fits, F.col("header_end")).otherwise(too_large("header", "header_start")).alias("header_end"),
         )
     )
 
@@ -98,6 +113,7 @@ def _scan_blocks(lines: DataFrame, dialect: Dialect) -> DataFrame:
         "file_id",
         "block",
         "line_no",
+        F.length(line).alias("bytes"),
         is_utf8(line).alias("is_utf8"),
         F.when(~is_blank(line) & ~only_mark, line_no).alias("filled"),
         F.when(only_mark, line_no).alias("mark"),
@@ -110,10 +126,12 @@ def _scan_blocks(lines: DataFrame, dialect: Dialect) -> DataFrame:
     return marked.groupBy("file_id", "block").agg(
         F.min("line_no").alias("block_start"),
         F.max("line_no").alias("block_end"),
+        F.sum("bytes").alias("bytes"),
         F.bool_and("is_utf8").alias("all_utf8"),
         F.min("filled").alias("first_filled"),
         lowest_two("mark").alias("first_marks"),
         lowest_two("odd").alias("first_odd"),
+        F.sort_array(F.collect_list("odd")).alias("odd"),
         F.max("odd").alias("last_odd"),
         F.count("odd").alias("odd_lines"),
     )

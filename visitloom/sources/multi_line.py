@@ -12,13 +12,49 @@ from pyspark.sql import functions as F
 from visitloom.functions.arrays import collect_in_order
 from visitloom.functions.binding import let
 from visitloom.functions.csv_text import STANDARD, count_fields, split_record
+from visitloom.operators.lookup import Lookup
 from visitloom.sources.csv_layout import has_odd_quotes
 
 RECORD = ["file_id", "record_start"]
 
+# With more spans than this in a block, shuffling all its lines is cheaper than holding each against every span.
+_SPANS_SEARCHED = 256
+
 
 def with_record_start(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Add `record_start`: the first line of the line's record; null for a line that stands alone."""
+    """Add `record_start`: the first line of the line's record; null for a line that stands alone.
+
+    Lines that stand alone are not shuffled. The first and the last line of a record show by their quotes, and the rare
+    lines between them by the spans that the first pass found.
+    """
+    line_no = F.col("line_no")
+    is_inner = F.exists("spans", lambda span: (line_no > span["opens"]) & (line_no <= span["closes"]))
+    is_part = has_odd_quotes(F.col("line_bytes")) | F.coalesce(is_inner, F.lit(False))
+    spanned = Lookup(_long_spans(blocks), ["file_id", "block"]).join(lines, salt=None, how="left")
+    parts = _with_start_by_quotes(spanned.filter(is_part).drop("spans"), blocks)
+    return parts.unionByName(spanned.filter(~is_part).drop("spans"), allowMissingColumns=True)
+
+
+def _long_spans(blocks: DataFrame) -> DataFrame:
+    """Per block that has any, the `spans` in which a record can have lines between its first and its last."""
+    ends = F.array_compact(F.concat(F.array("open_since"), "odd"))
+
+    def span(opens: Column, i: Column) -> Column:
+        closes = F.get("ends", i + 1)
+        is_long = (i % 2 == 0) & ~opens.eqNullSafe(closes - 1)
+        return F.when(is_long, F.struct(opens.alias("opens"), F.coalesce(closes, "block_end").alias("closes")))
+
+    whole = F.array(F.struct(F.get("ends", 0).alias("opens"), F.col("block_end").alias("closes")))
+    return (
+        blocks.withColumn("ends", ends)
+        .withColumn("spans", F.array_compact(F.transform("ends", span)))
+        .filter(F.size("spans") > 0)
+        .withColumn("spans", F.when(F.size("spans") > _SPANS_SEARCHED, whole).otherwise(F.col("spans")))
+        .select("file_id", "block", "spans")
+    )
+
+
+def _with_start_by_quotes(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("file_id", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
     open_blocks = blocks.filter(F.isnotnull("open_since")).select("file_id", "block", "open_since")
     continues = (F.col("odd_before") + F.isnotnull("open_since").cast("int")) % 2 == 1
@@ -37,7 +73,7 @@ def join_texts(rows: DataFrame, keys: list[str], carried: list[str]) -> DataFram
         F.min("line_no").alias("line_no"),
         F.sum("line_count").alias("line_count"),
         F.array_join(collect_in_order(F.col("text"), "line_no"), "\n").alias("text"),
-        F.bool_and("is_utf8").alias("is_utf8"),
+        F.bool_and("decodes").alias("decodes"),
         *[F.any_value(name).alias(name) for name in carried],
     )
 
@@ -49,7 +85,7 @@ def runaway_starts(blocks: DataFrame) -> DataFrame:
 
 
 def count_fields_in_pieces(pieces: DataFrame) -> DataFrame:
-    """`field_count` (null if broken) and `line_count` of records that are given as one piece of text per block.
+    """`field_count` (null if broken), `line_count` and `bytes` of records given as one piece of text per block.
 
     Between two lines a record is inside either a quoted or an unquoted field. Each piece is split under both
     assumptions, and only these few numbers, not the text, are then chained together.
@@ -68,9 +104,11 @@ def count_fields_in_pieces(pieces: DataFrame) -> DataFrame:
 
     start = _state(F.lit("unquoted"), F.lit(0))
     final = F.aggregate(collect_in_order(outcomes, "line_no"), start, advance)
-    chained = pieces.groupBy(*RECORD).agg(final.alias("final"), F.sum("line_count").alias("line_count"))
+    chained = pieces.groupBy(*RECORD).agg(
+        final.alias("final"), F.sum("line_count").alias("line_count"), F.sum(F.octet_length(text)).alias("bytes")
+    )
     field_count = F.when(F.col("final.ends") != "quoted", F.col("final.commas") + 1)
-    return chained.select(*RECORD, "line_count", field_count.alias("field_count"))
+    return chained.select(*RECORD, "line_count", "bytes", field_count.alias("field_count"))
 
 
 def _state(ends: Column, commas: Column) -> Column:
