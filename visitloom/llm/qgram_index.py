@@ -20,7 +20,8 @@ _ALIGNMENTS_AT_A_TIME = 2048
 def fold(texts: Sequence[str], border: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all texts in lower case, with one space for each run that is neither letter nor digit.
 
-    Each text is followed by `border` zeros, which match nothing. Also returns where each text's zeros start.
+    No text starts with a space, and each is followed by `border` zeros, which match nothing. Also returns where each
+    text's zeros start.
     """
     points = np.frombuffer("".join(text + " " * border for text in texts).encode("utf-32-le"), "<u4")
     table = np.bincount(points).astype(np.uint32)
@@ -30,7 +31,7 @@ def fold(texts: Sequence[str], border: int = 1) -> tuple[np.ndarray, np.ndarray]
     ends = np.cumsum([len(text) + border for text in texts], dtype=np.int64)
     codes[ranges(ends - border, np.full(len(texts), border))] = _BORDER
     is_kept = codes != _SPACE
-    is_kept[1:] |= codes[:-1] != _SPACE
+    is_kept[1:] |= codes[:-1] > _SPACE
     codes = codes[is_kept]
     return codes, np.flatnonzero(codes == _BORDER)[::border]
 
