@@ -158,13 +158,14 @@ def _article(elements: list[Element], trees: list[_Subtree]) -> list[bool]:
 
     def continues(element: Element, tree: _Subtree, part: Element) -> bool:
         """Whether a sibling of `part`, which is on the path, is the article's title, or more of the same."""
-        if "h1" in tree.holds and not has_title and element.place < part.place:
-            return element.parent != 0 or element.tag == "h1"
-        alike = (element.tag, _name_words(element), tree.has_paragraphs) == (
-            (part.tag, _name_words(part), trees[part.place].has_paragraphs)
-        )
+        is_title = "h1" in tree.holds and not has_title and element.place < part.place
+        if is_title and (element.parent or element.tag == "h1"):
+            return True
+        words = _name_words(element)
+        is_alike = (element.tag, words) == (part.tag, _name_words(part))
+        is_alike &= bool(words) or (tree.has_paragraphs and trees[part.place].has_paragraphs)
         is_lead = element.tag in PARAGRAPHS and element.parent == path[0].parent != 0
-        return (alike or is_lead) and path[0].tag != "article" and density[element.place] >= threshold
+        return (is_alike or is_lead) and path[0].tag != "article" and density[element.place] >= threshold
 
     chosen = [path[0].place == 0]
     for element, tree in zip(elements[1:], trees[1:]):
