@@ -2,8 +2,8 @@
 
 A set is stood for by the tokens of its MinHash signature. Each bucket samples 1 / threshold of their positions on
 average and splits its sets by the token that they have there, so a pair at the threshold expects to share one child.
-Small buckets are compared by brute force, large ones are split again, and independent runs bring the recall to its
-target. All runs and all buckets of one depth advance in the same Spark job.
+Small buckets are compared by brute force, large ones are split again unless their sets are all much alike, and
+independent runs bring the recall to its target. All runs and all buckets of one depth advance in the same Spark job.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitloom.llm.arrays import ranges
@@ -26,14 +26,18 @@ from visitloom.llm.shingles import SIGNATURE_SIZE
 
 _MOST_RUNS = 1000
 _MEMBERS_AT_A_TIME = 100_000
+_BITS = 64
+
+# A bucket is dense if the mean similarity of its sets reaches this share of the threshold. A split would only copy it.
+_DENSE_SHARE = 0.75
 
 
 @dataclass(frozen=True)
 class PathSearch:
     """`recall` is the chance to find a pair that is exactly at the `threshold`; more similar pairs have a higher one.
 
-    A bucket of at most `bucket_size` sets is small. One that is still large after `depth` splits holds sets that agree
-    on all tokens drawn so far, and is passed on whole.
+    A bucket of at most `bucket_size` sets is small. A large one is passed on whole if it is dense, or if its sets still
+    agree after `depth` splits.
     """
 
     threshold: float = 0.8
@@ -70,26 +74,36 @@ class PathSearch:
 def candidate_links(sets: DataFrame, search: PathSearch) -> DataFrame:
     """Links (`doc_id`, `linked_id`) that connect the sets found similar, as few as connect them rather than all pairs.
 
-    `sets` is stored and has `doc_id`, `signature`, and `sketch`, which holds a byte of each token.
+    `sets` is stored and has `doc_id`, `signature`, a `sketch` with one byte of each token, and one bit of 64 as `bits`.
     """
-    paths = sets.select("doc_id", "signature", F.sequence(F.lit(1), F.lit(search.runs())).alias("paths"))
-    small = []
-    for _ in range(search.depth):
+    paths = sets.select("doc_id", "signature", "bits", F.sequence(F.lit(1), F.lit(search.runs())).alias("paths"))
+    small, whole = [], []
+    for depth in range(1, search.depth + 1):
         steps = _split(paths, search.threshold)
-        sizes = steps.groupBy("path").agg(F.count("*").alias("size"), F.min("doc_id").alias("linked_id"))
-        placed = end_phase(steps.join(end_phase(sizes.filter(F.col("size") > 1)), "path"))
-        small.append(placed.filter(F.col("size") <= search.bucket_size))
-        large = placed.filter(F.col("size") > search.bucket_size)
+        sizes = steps.groupBy("path").count().filter(F.col("count") > 1)
+        placed = end_phase(steps.join(end_phase(sizes), "path"))
+        small.append(placed.filter(F.col("count") <= search.bucket_size))
+        large = placed.filter(F.col("count") > search.bucket_size)
         if large.isEmpty():
             break
-        paths = large.groupBy("doc_id").agg(F.collect_list("path").alias("paths")).join(paths.drop("paths"), "doc_id")
-        paths = end_phase(paths)
+        ends = (_mean_similarity() >= _DENSE_SHARE * search.threshold) | F.lit(depth == search.depth)
+        verdicts = large.groupBy("path").agg(F.min("doc_id").alias("linked_id"), ends.alias("ends"))
+        large = end_phase(large.join(end_phase(verdicts), "path"))
+        whole.append(large.filter("ends").select("doc_id", "linked_id"))
+        going_on = large.filter(~F.col("ends")).groupBy("doc_id").agg(F.collect_list("path").alias("paths"))
+        paths = end_phase(going_on.join(paths.drop("paths"), "doc_id"))
 
     members = reduce(DataFrame.union, small).join(sets.select("doc_id", "sketch"), "doc_id")
     buckets = members.groupBy("path").agg(F.collect_list(F.struct("doc_id", "sketch")).alias("members"))
     compare = partial(_compare_within_buckets, least_agreement=search.least_agreement())
     links = map_slices(buckets, compare, "doc_id bigint, linked_id bigint", "members", _MEMBERS_AT_A_TIME)
-    return links.union(large.select("doc_id", "linked_id"))
+    return reduce(DataFrame.union, whole, links)
+
+
+def _mean_similarity() -> Column:
+    """Aggregate: estimated from how often the `bits` of two sets agree, which is half the time for unrelated ones."""
+    shares = F.array(*[F.avg(F.getbit("bits", F.lit(bit))) for bit in range(_BITS)])
+    return F.aggregate(shares, F.lit(0.0), lambda total, share: total + (2 * share - 1) ** 2) / _BITS
 
 
 def _split(paths: DataFrame, threshold: float) -> DataFrame:
@@ -98,7 +112,7 @@ def _split(paths: DataFrame, threshold: float) -> DataFrame:
     child = F.explode(F.sequence(F.lit(1), F.floor(1 / threshold + luck)))
     token = F.get("signature", F.pmod(F.hash("path", "child"), SIGNATURE_SIZE))
     each = paths.withColumn("path", F.explode("paths")).withColumn("child", child)
-    return each.select("doc_id", F.xxhash64("path", "child", token).alias("path"))
+    return each.select("doc_id", "bits", F.xxhash64("path", "child", token).alias("path"))
 
 
 def _compare_within_buckets(batch: pa.RecordBatch, least_agreement: int) -> tuple:

@@ -36,7 +36,7 @@ def jaccard_classes(
     signed = map_slices(
         texts.withColumn("print", fingerprint(F.col("text"))),
         partial(_sign, width=shingle_words),
-        "doc_id bigint, print binary, signature array<int>, sketch binary",
+        "doc_id bigint, print binary, signature array<int>, sketch binary, bits bigint",
         "text",
         3 * MEGABYTE,
     )
@@ -74,9 +74,10 @@ def drop_near_duplicates(docs: DataFrame, search: PathSearch = PathSearch()) ->
 
 
 def _sign(batch: pa.RecordBatch, width: int) -> tuple:
-    tokens = signatures(*shingle_hashes(batch["text"], width)).ravel()
-    sizes = np.full(len(batch), SIGNATURE_SIZE)
-    return batch["doc_id"], batch["print"], to_lists(tokens, sizes), to_binaries((tokens >> 24).astype(np.uint8), sizes)
+    tokens, sizes = signatures(*shingle_hashes(batch["text"], width)), np.full(len(batch), SIGNATURE_SIZE)
+    sketches = to_binaries((tokens >> 24).astype(np.uint8).ravel(), sizes)
+    bits = np.packbits(tokens[:, :64] < 0, axis=1).view(np.int64).ravel()
+    return batch["doc_id"], batch["print"], to_lists(tokens.ravel(), sizes), sketches, bits
 
 
 def _shingle_sets(batch: pa.RecordBatch, width: int) -> tuple:
