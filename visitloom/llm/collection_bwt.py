@@ -23,8 +23,11 @@ LONGEST_STRING = 254
 
 @contextmanager
 def scratch_files(shared_uri: str) -> Iterator[fs.FileSystem]:
-    """A new folder in the shared one, for this attempt of a task alone. It is removed afterwards."""
-    files, root = fs.FileSystem.from_uri(shared_uri)
+    """A new folder in the shared one, for this attempt of a task alone. It is removed afterwards.
+
+    Tasks reach it through Arrow, which knows mounted folders, HDFS and the common object stores.
+    """
+    files, root = fs.FileSystem.from_uri(shared_uri.replace("s3a://", "s3://", 1))
     folder = f"{root.rstrip('/')}/transform-{uuid.uuid4().hex}"
     files.create_dir(folder)
     try:

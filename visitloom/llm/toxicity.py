@@ -121,7 +121,11 @@ def learn_toxicity(
 
 def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """Both broadcasts hold `max_examples` ids at most."""
-    picked = labels.join(texts, "doc_id", "semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    luck = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
+    labelled = end_phase(labels.join(texts, "doc_id", "semi"))
+    # Only the ids that have any chance to be picked go to the one task that picks.
+    in_reach = luck * labelled.count() < 2 * max_examples + 100
+    picked = labelled.filter(in_reach).orderBy(luck, "doc_id").limit(max_examples)
     examples = one_row_per_id(end_phase(texts.join(F.broadcast(end_phase(picked)), "doc_id")))
     firsts = examples.groupBy(fingerprint(F.col("text")), "label").agg(F.min("doc_id").alias("doc_id"))
     return examples.join(F.broadcast(end_phase(firsts.select("doc_id"))), "doc_id", "semi")
