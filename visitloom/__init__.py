@@ -1,3 +1,3 @@
 """Expand, clean and profile web visit exports with Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
