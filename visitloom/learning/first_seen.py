@@ -42,10 +42,11 @@ class Layout:
         self.transition = counts / counts.sum(axis=1, keepdims=True)
 
         weights = np.array([column["by_shape"] for column in columns])
-        lifts = np.array([*(field["shape_lifts"] for field in fields), np.full(weights.shape[1], -2.0)])
+        lifts = np.array([*(field["shape_lifts"] for field in fields), np.zeros(weights.shape[1])])
         evidence = weights @ lifts.T + [self._by_field(column["bonuses"]) for column in columns]
         # The values of a column are far from independent, so their evidence grows only with the root of their number.
         self.fit = evidence / np.sqrt(weights.sum(axis=1, keepdims=True))
+        self.fit[:, -1] = DAMAGED
 
         # A name whose first value was null is filled later than the names behind it.
         self._first_filled = np.array([column["first_line"] for column in columns])
