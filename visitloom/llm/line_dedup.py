@@ -16,7 +16,7 @@ _RUNS_TYPE = "array<struct<line:int,n_lines:int,source_id:bigint>>"
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_lines: int = 2, min_chars: int = 40, block_ranks: int = 65_536
+    docs: DataFrame, min_lines: int = 2, min_chars: int = 40, block_ranks: int = 4096
 ) -> DataFrame:
     """Delete from `text` each maximal run of lines that also starts earlier, by `doc_id` and then within the text.
 
@@ -27,6 +27,7 @@ def remove_repeated_lines(
     Adds `removed_runs`: the first `line` (from 0), the `n_lines` and the `source_id` (a document with an earlier copy)
     of each run; runs may overlap. Null and empty texts are unchanged, and a text that loses all lines becomes empty.
     Null and repeated ids follow `one_row_per_id`. All other columns stay, but for an earlier `removed_runs`.
+    `block_ranks` sizes the tasks that walk the suffix array, and does not affect the result.
     """
     docs = one_row_per_id(docs.drop("removed_runs"))
     trimmed = F.transform(F.split(whole_text(), "\n"), lambda line: F.trim(line, F.lit(_MARGIN)))

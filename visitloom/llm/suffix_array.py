@@ -23,7 +23,7 @@ from visitloom.operators.ordering import running_totals
 _BLOCKS_MERGED = 64
 
 
-def longest_earlier_runs(symbols: DataFrame, block_ranks: int = 65_536) -> DataFrame:
+def longest_earlier_runs(symbols: DataFrame, block_ranks: int = 4096) -> DataFrame:
     """For each position, the longest run of symbols from there on that also starts at an earlier position.
 
     `symbols` has `doc_id`, `place` (from 0, without gaps) and `symbol`; positions are ordered by the first two. Returns
