@@ -40,6 +40,9 @@ _SHAPES = (
 # A shape that less than this share of a field's values has contradicts the field.
 _RARE_SHAPE = 0.002
 
+# Later batches bring new values, even to a field that has been constant so far.
+_LEAST_NOVELTY = 0.05
+
 # A word can be a cue if it makes this share of a usual hit field's values. It is the cue of another field if this share
 # of that field's hits have it, as the type EVENT is for an event's name.
 _CUE_SHARE = 0.05
@@ -106,7 +109,7 @@ def _fields(values: DataFrame, overall_shares: list[float]) -> DataFrame:
         F.sum(n).alias("uses"),
         per_shape(n).alias("by_shape"),
         # The values seen once tell how often a new one is to be expected.
-        ((F.count_if(n == 1) + 0.5) / (F.sum(n) + 0.5)).alias("novelty"),
+        F.greatest((F.count_if(n == 1) + 0.5) / (F.sum(n) + 0.5), F.lit(_LEAST_NOVELTY)).alias("novelty"),
         (F.sum("numbering") >= _CUE_RELIABILITY * F.sum(n)).alias("numbers_hits"),
     )
 

@@ -34,6 +34,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.sql.session.timeZone": "UTC",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # The jobs run many short plans with large expressions, which are costly to print and to compile again.
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )
