@@ -83,7 +83,8 @@ class RangedTables:
             self._read_ranges(name, touched).join(keys, self._key, "anti").unionByName(rows, allowMissingColumns=True)
             for name, rows in zip(self._names, changes)
         ]
-        starts = self._split(tables[0], touched)
+        # A cut that is rounded up to the start of an untouched range must not claim that range.
+        starts = sorted({*touched, *set(self._split(tables[0], touched)) - set(starts)})
         self._write_all(self._staging, tables, starts)
         staged = {"starts": starts, "schemas": [rows.schema.jsonValue() for rows in tables]}
         write_document(self._spark, self._state, json.dumps(staged))
