@@ -1,6 +1,6 @@
 """Prepare text corpora for language-model training: extract, filter, deduplicate, count and pack.
 
-Operators on documents read the columns `doc_id` (an integer) and `text`. Those that judge each text by itself add
+Operators on documents read the columns `doc_id` (an integer) and `text`. Those that treat each text by itself add
 columns to the rows they get. Those that compare documents first apply `documents.one_row_per_id`.
 """
 

@@ -87,8 +87,8 @@ def candidate_links(sets: DataFrame, search: PathSearch) -> DataFrame:
         if large.isEmpty():
             break
         ends = (_mean_similarity() >= _DENSE_SHARE * search.threshold) | F.lit(depth == search.depth)
-        verdicts = large.groupBy("path").agg(F.min("doc_id").alias("linked_id"), ends.alias("ends"))
-        large = end_phase(large.join(end_phase(verdicts), "path"))
+        outcomes = large.groupBy("path").agg(F.min("doc_id").alias("linked_id"), ends.alias("ends"))
+        large = end_phase(large.join(end_phase(outcomes), "path"))
         whole.append(large.filter("ends").select("doc_id", "linked_id"))
         going_on = large.filter(~F.col("ends")).groupBy("doc_id").agg(F.collect_list("path").alias("paths"))
         paths = end_phase(going_on.join(paths.drop("paths"), "doc_id"))

@@ -48,24 +48,24 @@ class ToxicityModel:
         it is 0. All rows stay, repeated ones and those without an id too, and so do all columns but these two.
         """
         kind = pa.struct(schemas(_FIELDS)[1])
-        judge = text_function(lambda texts: pa.array(self._judge(texts), kind), _FIELDS, SLICE_BYTES)(whole_text())
-        return docs.withColumns({"score": judge["score"], "evidence": judge["evidence"]})
+        rated = text_function(lambda texts: pa.array(self._rate(texts), kind), _FIELDS, SLICE_BYTES)(whole_text())
+        return docs.withColumns({"score": rated["score"], "evidence": rated["evidence"]})
 
     def drop_toxic(self, docs: DataFrame, threshold: float = TOXIC_SCORE) -> DataFrame:
         """The rows of `docs` that score below `threshold`, with their columns unchanged."""
         scored = self.with_scores(docs.select("text", F.struct("*").alias("row")))
         return scored.filter(F.col("score") < threshold).select("row.*")
 
-    def _judge(self, texts: pa.Array) -> list[tuple]:
+    def _rate(self, texts: pa.Array) -> list[tuple]:
         if self.index is None:
             return [(0.0, [])] * len(texts)
         found, which = self._search(*self.vectorizer.vectors(texts), self.neighbours)
-        verdicts = []
+        ratings = []
         for examples, cosines in found:
             vote = self._vote(examples, cosines)
             evidence = zip(self.example_ids[examples[:_EVIDENCE_EXAMPLES]], cosines, self.labels[examples])
-            verdicts.append((sigmoid(self.calibration.log_odds(vote)) if self.calibration else vote, list(evidence)))
-        return [verdicts[number] for number in which]
+            ratings.append((sigmoid(self.calibration.log_odds(vote)) if self.calibration else vote, list(evidence)))
+        return [ratings[number] for number in which]
 
     def votes_of_others(self, batch: pa.RecordBatch) -> tuple:
         """For examples given as vectors, the vote of their neighbours apart from themselves, and their label."""
