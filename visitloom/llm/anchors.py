@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from visitloom.llm.arrays import eight_bytes, mix, offsets_of, owners, ranges, runs
-from visitloom.llm.batches import MEGABYTE, flat_bytes, flat_values, lengths_of, map_groups, map_slices, to_lists
+from visitloom.llm.batches import MEGABYTE, flat_bytes, flat_values, lengths_of, map_buckets, map_slices, to_lists
 
 # Pieces travel as parallel arrays, many to a row, because there is one for every dozen bytes of text.
 _FIELDS = ("doc_ids", "anchors", "starts", "windows")
@@ -31,8 +31,8 @@ def shared_pieces(texts: DataFrame, window: int, total_bytes: int) -> DataFrame:
     """
     buckets = max(total_bytes // _TEXT_PER_BUCKET + 1, 4 * texts.sparkSession.sparkContext.defaultParallelism)
     by_anchor = map_slices(texts, partial(_cut, window=window, buckets=buckets), _DEALT, "data", 4 * MEGABYTE)
-    by_document = map_groups(by_anchor, ["bucket"], partial(_keep_shared, buckets=buckets), _DEALT)
-    return map_groups(by_document, ["bucket"], _per_document, f"doc_id bigint, {_ARRAYS}")
+    by_document = map_buckets(by_anchor, "bucket", 2 * buckets, partial(_keep_shared, buckets=buckets), _DEALT)
+    return map_buckets(by_document, "bucket", buckets, _per_document, f"doc_id bigint, {_ARRAYS}")
 
 
 def cut_pieces(data: np.ndarray, lengths: np.ndarray, window: int) -> tuple[np.ndarray, ...]:

@@ -16,6 +16,9 @@ from visitloom.llm.arrays import bounded_slices, offsets_of
 
 MEGABYTE = 1 << 20
 
+# Array code does more work per byte than Spark's own operators, for which shuffle partitions are sized.
+_TASKS_PER_PARTITION = 4
+
 
 def text_function(
     function: Callable[[pa.Array], pa.Array], return_type: str, max_bytes: int = MEGABYTE
@@ -55,6 +58,14 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(by_group, spark_schema)
 
 
+def map_buckets(
+    rows: DataFrame, bucket: str, buckets: int, function: Callable[[pa.Table], Sequence], schema: str
+) -> DataFrame:
+    """`map_groups` for groups that are numbered from 0. They are dealt to the tasks in turn; hashes would collide."""
+    tasks = min(buckets, _TASKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return map_groups(rows.repartitionById(tasks, bucket), [bucket], function, schema)
+
+
 def schemas(ddl: str) -> tuple[StructType, pa.Schema]:
     """A list of columns as a Spark and as an Arrow schema."""
     schema = StructType.fromDDL(ddl)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from visitloom.functions.numbers import total
 from visitloom.llm.anchors import shared_pieces
 from visitloom.llm.arrays import offsets_of, owners, ranges
-from visitloom.llm.batches import flat_bytes, flat_values, lengths_of, map_groups, map_slices, to_binaries
+from visitloom.llm.batches import flat_bytes, flat_values, lengths_of, map_buckets, map_slices, to_binaries
 from visitloom.llm.collection_bwt import scratch_files, sort_suffixes
 from visitloom.llm.documents import end_phase, fingerprint, one_row_per_id, whole_text
 from visitloom.operators.lookup import Lookup
@@ -90,7 +90,7 @@ def _first_windows(pieces: DataFrame, window: int, collection_pieces: int) -> Da
     crowded = Lookup(counts.filter(F.col("count") > 3 * collection_pieces), ["collection"])
     sort = partial(_mark_first_windows, window=window, shared_uri=qualified(spark, shared_folder(spark)))
     schema = "doc_id bigint, start int, size int, mask bigint"
-    marked = map_groups(crowded.join(pieces, "doc_id", "anti"), ["collection"], sort, schema)
+    marked = map_buckets(crowded.join(pieces, "doc_id", "anti"), "collection", collections, sort, schema)
 
     # One anchor can have any number of different surroundings. Such a collection is taken apart into single windows,
     # which Spark groups by their bytes.
