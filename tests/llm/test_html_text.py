@@ -24,6 +24,7 @@ PARTS = {
     "links": "<ul>" + "".join(f'<li><a href="/a?b>c">{WRITER.text(2)}</a>' for _ in range(8)) + "</ul>",
     "note": WRITER.text(25),
     "chat": "".join(f"<div><a href=/u>{WRITER.text(1)}</a><p>{WRITER.text(40)}</p></div>" for _ in range(3)),
+    "talk": "".join(f"<div class=k3><p>{WRITER.text(70)}</p></div>" for _ in range(6)),
     "flood": "".join(f"<article><p>{WRITER.text(90)}</p></article>" for _ in range(20)),
 }
 LAYOUTS = {
@@ -38,6 +39,7 @@ LAYOUTS = {
     "title apart": "<div>{links}</div><div class=x>{title}<div class=y>{body}</div></div><div>{note}</div>",
     "split": "{links}<div class=part>{title}{first}</div><div class=x>{note}</div><div class=part>{second}</div>",
     "inserts": "<article>{title}{first}<aside>{note}</aside><p hidden>{note}<form>{note}</form>{second}</article>",
+    "nameless replies": "{links}<div class=k1>{title}{body}</div><div class=k2><h3>{note}</h3>{talk}</div>",
     "in a form": "<form><div class=menu>{links}</div><div>{title}{body}</div></form>",
 }
 
@@ -53,6 +55,7 @@ def test_layouts(layout):
         ("<p>a&amp;b &lt;i&gt; &#233;&#xE9;&nbsp;\n c &amp;amp; &am</p>", "a&b <i> éé c &amp; &am"),
         ("<p>un<i>bro</i>ken <a href=x>link</a>, 1 < 2<br>next</p>", "unbroken link, 1 < 2 next"),
         ('<p>one<script>x="</p><p>no"</script><!-- <p>no --><style>p{}</style> two<!-- cut', "one two"),
+        ('<div>a much longer remark than the text</div><div role="main">short</div>', "short"),
         ("just text", "just text"),
         ("<nav>only a menu</nav>", ""),
         ("<p>cut <a href=", "cut"),

@@ -28,6 +28,10 @@ _FURNITURE_WORDS = frozenset(
     social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = _ARTICLE_WORDS | {"body", "content", "main"}
+
+# How much more the density sum counts where the page's title stands, as comments can be longer than their article.
+_TITLE_WEIGHT = 4
 
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.IGNORECASE)
 _STATE_NAME = re.compile(r"(?:^|[-_])(?:has|no|with|without|tag|category)[-_]")
@@ -107,7 +111,7 @@ def _without_furniture(elements: list[Element], trees: list[_Subtree]) -> list[b
     """Whether each element may hold article text. Of an article's own header, only the headings may."""
     states, in_article = ["shown"], [False]
     for element, tree in zip(elements[1:], trees[1:]):
-        state, words = states[element.parent], _name_words(element)
+        state, words = states[element.parent], _words(*_names(element))
         is_article = element.tag in ("article", "main") or bool(words & _ARTICLE_WORDS)
         in_article.append(in_article[element.parent] or is_article)
         wraps_article = "main" in tree.holds or {"article", "h1"} <= tree.holds
@@ -124,12 +128,16 @@ def _without_furniture(elements: list[Element], trees: list[_Subtree]) -> list[b
     return [state == "shown" for state in states]
 
 
-def _name_words(element: Element) -> set[str]:
-    """The words in an element's class, id and role. A heading's names repeat its text, so they tell nothing."""
+def _names(element: Element) -> set[str]:
+    """An element's classes, id and role. A heading's names repeat its text, so they tell nothing."""
     if not element.attributes or element.tag in HEADINGS:
         return set()
     names = " ".join("".join(found) for found in _NAMES.findall(element.attributes)).split()
-    return {word.lower() for name in names if not _STATE_NAME.search(name) for word in _NAME_WORD.findall(name)}
+    return {name for name in names if not _STATE_NAME.search(name)}
+
+
+def _words(*names: str) -> set[str]:
+    return {word.lower() for name in names for word in _NAME_WORD.findall(name)}
 
 
 def _is_hidden(element: Element) -> bool:
@@ -161,9 +169,8 @@ def _article(elements: list[Element], trees: list[_Subtree]) -> list[bool]:
         is_title = "h1" in tree.holds and not has_title and element.place < part.place
         if is_title and (element.parent or element.tag == "h1"):
             return True
-        words = _name_words(element)
-        is_alike = (element.tag, words) == (part.tag, _name_words(part))
-        is_alike &= bool(words) or (tree.has_paragraphs and trees[part.place].has_paragraphs)
+        is_alike = (element.tag, _names(element)) == (part.tag, _names(part))
+        is_alike &= bool(_names(part)) or (tree.has_paragraphs and trees[part.place].has_paragraphs)
         is_lead = element.tag in PARAGRAPHS and element.parent == path[0].parent != 0
         return (is_alike or is_lead) and path[0].tag != "article" and density[element.place] >= threshold
 
@@ -178,15 +185,21 @@ def _article(elements: list[Element], trees: list[_Subtree]) -> list[bool]:
 
 
 def _heart(elements: list[Element], trees: list[_Subtree], sums: list[float]) -> int:
-    """The container with the greatest density sum, within the article or main element if the page has a real one."""
+    """The container with the greatest density sum, within what the page names as its content, if anything."""
     declared = [False] * len(elements)
     for element, tree in zip(elements, trees):
-        is_real = "h1" in tree.holds or 3 * tree.chars > trees[0].chars
-        declared[element.place] = declared[element.parent] or (element.tag in ("article", "main") and is_real)
+        names = _names(element) | ({element.tag} & {"article", "main"})
+        is_large = "h1" in tree.holds or 3 * tree.chars > trees[0].chars
+        is_named = "main" in names or (is_large and any(set() < _words(name) <= _CONTENT_WORDS for name in names))
+        declared[element.place] = declared[element.parent] or is_named
+
+    def merit(place: int) -> tuple[bool, float]:
+        return declared[place], sums[place] * (_TITLE_WEIGHT if place and "h1" in trees[place].holds else 1)
+
     # A mere wrapper around other containers would win by adding their notices and footers to a short article.
     places = [
         element.place
         for element, tree in zip(elements, trees)
         if element.tag in CONTAINERS and tree.chars and (tree.has_paragraphs or tree.own_chars or not tree.holds)
     ]
-    return max(places, key=lambda place: (declared[place], sums[place]), default=0)
+    return max(places, key=merit, default=0)
