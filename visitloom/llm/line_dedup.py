@@ -51,10 +51,12 @@ def remove_repeated_lines(
         results = (_delete(text.as_py(), own.as_py() or [], min_chars) for text, own in zip(texts, found))
         return pa.array(results, pa.struct(arrow_schema), size=len(texts))
 
-    result = delete(F.when(F.col("removed_runs").isNotNull(), whole_text()).otherwise(""), "removed_runs")
-    changes = {"text": F.coalesce(result["text"], "text"), "removed_runs": result["runs"]}
+    affected_text = F.when(F.isnotnull("removed_runs"), whole_text()).otherwise("")
+    # Marked like this, the deletion is not run a second time for a caller's filter on its result.
+    result = delete.asNondeterministic()(affected_text, "removed_runs")
     # Hashing the narrow side spares a sort of the texts.
-    joined = docs.join(end_phase(runs).hint("shuffle_hash"), "doc_id", "left")
+    joined = docs.join(end_phase(runs).hint("shuffle_hash"), "doc_id", "left").withColumn("removed_runs", result)
+    changes = {"text": F.coalesce("removed_runs.text", "text"), "removed_runs": F.col("removed_runs.runs")}
     return joined.withColumns(changes)
 
 
