@@ -35,8 +35,7 @@ def remove_line_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     is_changed = F.size("removed_runs") > 0
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
-    # Unlike a filter, `inline` is not pushed below the deletion, which would then run twice.
-    return shortened.select(F.inline(F.when(~is_changed | (F.col("text") != ""), F.array(row))))
+    return shortened.filter(~is_changed | (F.col("text") != "")).select(row.alias("row")).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
