@@ -20,13 +20,17 @@ _HIT_PREFIX = re.compile(r"^hits_([0-9]+)_")
 Naming = list[tuple[str | None, bool]]
 
 
-def name_columns(layout: Layout, header: list[str]) -> Naming | None:
-    """A name for each column and whether it is certain; None if the header is right, and empty if nothing fits."""
+def name_columns(layout: Layout, header: list[str], width: int) -> Naming | None:
+    """A name for each column and whether it is certain; None if the header is right, and empty if nothing fits.
+
+    A shifted run rarely has the header's `width`, so there another naming must explain several values more.
+    """
     headed = [(header[at["ordinal"] - 1] if at["ordinal"] <= len(header) else None, True) for at in layout.columns]
     rivals = [None if layout.grew_row_by_row() else _in_header_order(layout, header), first_seen_names(layout)]
     namings = [headed, *filter(None, rivals)]
     scores = [_likelihood(layout, [name for name, _ in naming]) for naming in namings]
-    best = headed if scores[0] > max(scores) + DAMAGED / 2 else namings[np.argmax(scores)]
+    head_start = -DAMAGED * (TOO_MANY_DAMAGED if width == len(header) else 0.5)
+    best = headed if scores[0] + head_start > max(scores) else namings[np.argmax(scores)]
 
     states, _ = _locate(layout, [name for name, _ in best])
     is_unexplained = (layout.fit[np.arange(len(states)), states] <= 0.9 * DAMAGED) | (states < 0)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from visitloom.concurrency import run_together
 from visitloom.functions.arrays import collect_in_order
 from visitloom.functions.csv_text import filled_cells
 from visitloom.functions.numbers import to_integer
@@ -47,13 +48,17 @@ def realign(csv: CsvFiles) -> DataFrame:
     """
     described = field_model.describe(filled_cells(F.col("runs"))).alias("cells")
     rows = checkpoint(csv.records().select("file_id", "block", "line_no", "shape", "field_count", "text", described))
-    model = field_model.learn(csv.with_file_facts(rows.filter(F.col("shape") == "full")))
+    model, runs = run_together(
+        rows.sparkSession,
+        lambda: field_model.learn(csv.with_file_facts(rows.filter(F.col("shape") == "full"))),
+        lambda: checkpoint(_runs(rows)),
+    )
 
     columns = header_columns(csv.files).withColumn("field", field_name(F.col("column_name")))
     entry = F.struct(F.col("column_name").alias("name"), F.lit(True).alias("certain"), "odd_shapes")
     headers = columns.join(model.fields, "field", "left").groupBy("file_id")
     headers = Lookup(headers.agg(collect_in_order(entry, "ordinal").alias("header")), ["file_id"])
-    rows = headers.join(rows.join(_runs(rows), ["file_id", "line_no"], "left"), salt="block", how="left")
+    rows = headers.join(rows.join(runs, ["file_id", "line_no"], "left"), salt="block", how="left")
     is_suspect = (F.col("shape") != "full") | (_odd_values(F.col("header")) > 0)
     rows = checkpoint(rows.withColumn("run", F.when(is_suspect, F.col("run"))).drop("header"))
 
@@ -118,7 +123,7 @@ def _name_runs(summed: DataFrame, columns: DataFrame, model: FieldModel) -> Data
     suggested = summed.select(*_RUN, F.explode(F.map_keys("bonuses")).alias("field"))
     named = F.collect_list(F.when(F.isnotnull("ordinal"), F.struct("ordinal", "column_name"))).alias("in_header")
     needed = in_header.unionByName(suggested, allowMissingColumns=True).groupBy(*_RUN, "field").agg(named)
-    needed = needed.join(model.fields, "field", "left")
+    needed = checkpoint(needed.join(model.fields, "field", "left"))
     schema = StructType([*summed.select(*_RUN).schema, *StructType.fromDDL(_LAYOUT)]).toNullable()
     arrow_schema, run_columns = to_arrow_schema(schema), list(_RUN)
 
@@ -128,7 +133,8 @@ def _name_runs(summed: DataFrame, columns: DataFrame, model: FieldModel) -> Data
             column["rows"] = {rows["cue"]: (rows["n"], rows["sketch"]) for rows in column["rows"]}
         header = [name for _, name in sorted(tuple(at.values()) for field in fields for at in field["in_header"])]
         known = [field for field in fields if field["uses"]]
-        if (naming := layout_naming.name_columns(first_seen.Layout(filled, known), header)) is None:
+        naming = layout_naming.name_columns(first_seen.Layout(filled, known), header, filled[0]["field_count"])
+        if naming is None:
             return arrow_schema.empty_table()
         odd_shapes = {field["field"]: field["odd_shapes"] for field in known}
         layout = [None] * (filled[-1]["ordinal"] if naming else 0)
@@ -136,8 +142,8 @@ def _name_runs(summed: DataFrame, columns: DataFrame, model: FieldModel) -> Data
             layout[column["ordinal"] - 1] = found, certain, odd_shapes.get(layout_naming.field_of(found))
         return pa.Table.from_pylist([{key: filled[0][key] for key in run_columns} | {"layout": layout}], arrow_schema)
 
-    sides = (side.toDF(*side.columns).groupBy(*_RUN) for side in (summed, checkpoint(needed)))
-    return next(sides).cogroup(next(sides)).applyInArrow(name, schema)
+    # Both sides descend from the same table, so one is given fresh columns.
+    return summed.groupBy(*_RUN).cogroup(needed.toDF(*needed.columns).groupBy(*_RUN)).applyInArrow(name, schema)
 
 
 def _apply(rows: DataFrame) -> DataFrame:
