@@ -136,6 +136,12 @@ def test_large_inputs_are_not_reshuffled(spark):
     assert use_all_cores(enough) is enough
 
 
+def test_a_small_checkpoint_is_read_by_few_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    stored = storage.checkpoint(spark.range(100, numPartitions=5 * cores))
+    assert stored.rdd.getNumPartitions() == cores and sorted(rows_of(stored)) == [(n,) for n in range(100)]
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(storage, "CHECKPOINT_SETTING", "spark.unset.dir")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

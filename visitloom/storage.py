@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _MARKER = "_VISITLOOM"
 _RENAMING_THREADS = 16
+_LEAST_TASK_BYTES = 2 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,9 +37,18 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute `frame` now and keep it in the shared folder, for results that are read more than once."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute `frame` now and keep it in the shared folder, for results that are read more than once.
+
+    A small result that lies in many partitions is read by few tasks, as Spark would read the small files of a table.
+    """
+    spark = frame.sparkSession
+    shared_folder(spark)
+    stored = frame.checkpoint()
+    rows, cores = stored._jdf.logicalPlan().rdd(), spark.sparkContext.defaultParallelism
+    if rows.getNumPartitions() <= cores:
+        return stored
+    file_system, location = _resolve(spark, rows.getCheckpointFile().get())
+    return stored.coalesce(max(cores, file_system.getContentSummary(location).getLength() // _LEAST_TASK_BYTES))
 
 
 def child(folder: str, *names: str) -> str:
