@@ -10,7 +10,7 @@ from visitloom.llm.line_dedup import remove_repeated_lines
 from visitloom.llm.suffix_array import rank_suffixes
 
 
-def brute_force(texts, min_lines, min_chars):
+def brute_force(texts, min_lines, min_chars, passage_words=50):
     """Each document's remaining text, and first line and length of its deleted runs."""
     seen, results = defaultdict(list), {}
     for doc_id, text in by_id(texts).items():
@@ -22,7 +22,9 @@ def brute_force(texts, min_lines, min_chars):
             length = max((len(os.path.commonprefix([lines[place:], other])) for other in seen[line]), default=0)
             seen[line].append(lines[place:])
             is_maximal, reached = place + length > reached, max(reached, place + length)
-            if is_maximal and length >= min_lines and len("".join(lines[place:reached])) >= min_chars:
+            run = lines[place:reached]
+            is_passage = len(" ".join(run).split()) >= passage_words
+            if is_maximal and (is_passage or (length >= min_lines and len("".join(run)) >= min_chars)):
                 runs.append((numbers[place], length))
                 deleted.update(range(numbers[place], numbers[reached - 1] + 1))
         rest = "\n".join(line for number, line in enumerate(raw) if number not in deleted)
@@ -33,7 +35,7 @@ def brute_force(texts, min_lines, min_chars):
 def test_later_copies_of_maximal_runs_are_deleted(spark, large_scale):
     writer = Writer(1)
     stock = [writer.text(size) for size in (1, 1, 2, 6, 9)] + ["", " "]
-    stock += [f"\t{stock[3]}\r"]
+    stock += [f"\t{stock[3]}\r", writer.text(49), writer.text(50)]
     texts = [(i, "\n".join(writer.choices([*stock, writer.text(8)], k=writer.randint(1, 12)))) for i in range(150)]
     texts += [(200 + i, texts[7][1]) for i in range(80)] + [(300, "\n".join(["again and again"] * 14)), *ODD_TEXTS]
     texts += [(301, "\n".join([f"line {n} of a very long text" for n in range(20_000)] + stock[3:5]))]
@@ -62,6 +64,16 @@ def test_ranks_count_the_suffixes_that_sort_before(spark):
     assert found == {position: in_order.index(suffix) for position, suffix in suffixes.items() if suffix}
 
 
+def test_a_copied_paragraph_goes_although_it_is_one_line(spark):
+    writer = Writer(3)
+    paragraph, notice = writer.text(50), writer.text(49)
+    texts = [(1, f"{paragraph}\nfirst\n{notice}"), (2, f"{notice}\nsecond\n{paragraph}\nend"), (3, paragraph)]
+
+    result = remove_repeated_lines(documents(spark, texts))
+
+    assert sorted(rows_of(result.select("doc_id", "text"))) == [texts[0], (2, f"{notice}\nsecond\nend"), (3, "")]
+
+
 def test_single_lines_go_on_request(spark):
     docs = documents(spark, [(2, "menu\nsecond"), (1, "first\nmenu")])
     result = remove_repeated_lines(docs, min_lines=1, min_chars=1)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import accumulate
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitloom.llm.arrays import offsets_of
 from visitloom.llm.batches import schemas
 from visitloom.llm.documents import end_phase, one_row_per_id, whole_text
 from visitloom.llm.suffix_array import longest_earlier_runs
@@ -16,13 +18,14 @@ _RUNS_TYPE = "array<struct<line:int,n_lines:int,source_id:bigint>>"
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_lines: int = 2, min_chars: int = 40, block_ranks: int = 4096
+    docs: DataFrame, min_lines: int = 2, min_chars: int = 40, passage_words: int = 50, block_ranks: int = 4096
 ) -> DataFrame:
     """Delete from `text` each maximal run of lines that also starts earlier, by `doc_id` and then within the text.
 
-    A run counts if it has `min_lines` lines and `min_chars` characters; with `min_lines=1`, lone boilerplate lines go
-    too. Lines are compared without the spaces, tabs and CRs at their ends. Blank lines are not compared or counted,
-    and go only from inside a deleted run. Runs are judged on the input, so the first copy of each line always stays.
+    A run counts if it has `min_lines` lines and `min_chars` characters, or else `passage_words` words, as a copied
+    paragraph is often a single line. With `min_lines=1`, lone boilerplate lines go too. Lines are compared without the
+    spaces, tabs and CRs at their ends. Blank lines are not compared or counted, and go only from inside a deleted run.
+    Runs are judged on the input, so the first copy of each line always stays.
 
     Adds `removed_runs`: the first `line` (from 0), the `n_lines` and the `source_id` (a document with an earlier copy)
     of each run; runs may overlap. Null and empty texts are unchanged, and a text that loses all lines becomes empty.
@@ -37,7 +40,6 @@ def remove_repeated_lines(
     # Of the runs that end at the same line, the one that starts first is the maximal one.
     runs = (
         longest_earlier_runs(lines, block_ranks)
-        .filter(F.col("run") >= min_lines)
         .repartition("doc_id")
         .groupBy("doc_id", F.col("place") + F.col("run"))
         .agg(F.min(F.struct("place", "run", "source_id")).alias("maximal"))
@@ -46,9 +48,12 @@ def remove_repeated_lines(
     )
     spark_type, arrow_schema = schemas(f"text string, runs {_RUNS_TYPE}")
 
+    def counts(lines: int, chars: int, words: int) -> bool:
+        return (lines >= min_lines and chars >= min_chars) or words >= passage_words
+
     @F.arrow_udf(spark_type)
     def delete(texts: pa.Array, found: pa.Array) -> pa.Array:
-        results = (_delete(text.as_py(), own.as_py() or [], min_chars) for text, own in zip(texts, found))
+        results = (_delete(text.as_py(), own.as_py() or [], counts) for text, own in zip(texts, found))
         return pa.array(results, pa.struct(arrow_schema), size=len(texts))
 
     affected_text = F.when(F.isnotnull("removed_runs"), whole_text()).otherwise("")
@@ -60,18 +65,20 @@ def remove_repeated_lines(
     return joined.withColumns(changes)
 
 
-def _delete(text: str, runs: list[dict], min_chars: int) -> tuple[str | None, list[tuple]]:
-    """The text without the runs that are long enough, or None if there is none, and those runs."""
+def _delete(text: str, runs: list[dict], counts: Callable[[int, int, int], bool]) -> tuple[str | None, list[tuple]]:
+    """The text without the runs that count by their lines, characters and words (None if none does), and those runs."""
     lines = text.split("\n")
     sizes = [len(line.strip(_MARGIN)) for line in lines]
     numbers = [number for number, size in enumerate(sizes) if size]
-    chars_before = offsets_of([sizes[number] for number in numbers]) if runs else None
+    chars_before = [0, *accumulate(sizes[number] for number in numbers)]
+    words_before = [0, *accumulate(len(lines[number].split()) for number in numbers)]
     kept, removed, position = [], [], 0
     for place, length, source_id in map(dict.values, runs):
-        if chars_before[place + length] - chars_before[place] >= min_chars:
+        end = place + length
+        if counts(length, chars_before[end] - chars_before[place], words_before[end] - words_before[place]):
             removed.append((numbers[place], length, source_id))
             kept += lines[position : numbers[place]]
-            position = numbers[place + length - 1] + 1
+            position = numbers[end - 1] + 1
     if not removed:
         return None, []
     rest = "\n".join(kept + lines[position:])
