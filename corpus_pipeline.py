@@ -27,11 +27,12 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_line_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that stood earlier, bring `n_chars` up to date, and drop the documents that this empties.
+    """Delete every line that stood earlier, bring `n_chars` up to date, and drop the documents that this empties.
 
     Texts that were null or empty before stay. Rows without an id go, and of rows that share one, one stays.
     """
-    shortened = remove_repeated_lines(use_all_cores(docs).select("doc_id", "text", F.struct("*").alias("row")))
+    texts = use_all_cores(docs).select("doc_id", "text", F.struct("*").alias("row"))
+    shortened = remove_repeated_lines(texts, min_lines=1, min_chars=1)
     is_changed = F.size("removed_runs") > 0
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)

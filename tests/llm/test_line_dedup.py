@@ -4,9 +4,11 @@ import os
 from collections import Counter, defaultdict
 from itertools import takewhile
 
+from corpus_pipeline import remove_line_repeats
 from tests.llm.corpus import ODD_TEXTS, Writer, by_id, documents
 from tests.support import frame, rows_of
 from visitloom.llm.line_dedup import remove_repeated_lines
+from visitloom.llm.queries import deduplicated_lines
 from visitloom.llm.suffix_array import rank_suffixes
 
 
@@ -78,3 +80,14 @@ def test_single_lines_go_on_request(spark):
     docs = documents(spark, [(2, "menu\nsecond"), (1, "first\nmenu")])
     result = remove_repeated_lines(docs, min_lines=1, min_chars=1)
     assert sorted(rows_of(result.select("doc_id", "text"))) == [(1, "first\nmenu"), (2, "second")]
+
+
+def test_the_query_and_the_stage_delete_short_lone_lines(spark, tmp_path):
+    shared = ["Share this page\n", "*\n", ""]
+    texts = [(i, f"top {i}\n{shared[i % 3]}bottom {i}") for i in range(30)] + [(30, "brief"), (31, "brief")]
+    expected = texts[:2] + [(i, f"top {i}\nbottom {i}") for i in range(2, 30)] + [(30, "brief")]
+    docs, folder = documents(spark, texts), str(tmp_path)
+    docs.write.parquet(f"{folder}/documents.parquet")
+
+    assert sorted(rows_of(deduplicated_lines(spark, folder).select("doc_id", "text"))) == [*expected, (31, "")]
+    assert sorted(rows_of(remove_line_repeats(spark, docs, folder).select("doc_id", "text"))) == expected

@@ -27,8 +27,9 @@ QUERY_SPACING = 50
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the runs of lines that stood earlier, with the number and the longest of these."""
-    return remove_repeated_lines(read_for_parsing(spark, data_dir, "documents")).select(
+    """Every document's text without any line that stood earlier, with the number and the longest of their runs."""
+    docs = read_for_parsing(spark, data_dir, "documents")
+    return remove_repeated_lines(docs, min_lines=1, min_chars=1).select(
         "doc_id",
         "text",
         F.size("removed_runs").alias("n_runs"),
