@@ -51,6 +51,47 @@ def test_the_index_equals_full_alignment(monkeypatch, q, error_rate, hits_at_a_t
     assert found == {(t, p): n for (t, p), n in edits.items() if n <= len(patterns[p]) * error_rate}
 
 
+@pytest.mark.parametrize(("q", "error_rate", "hits_at_a_time"), [(7, 0.1, 1 << 19), (4, 0.2, 300)])
+def test_the_index_equals_full_alignment_of_every_window(monkeypatch, q, error_rate, hits_at_a_time):
+    monkeypatch.setattr(qgram_index, "_HITS_AT_A_TIME", hits_at_a_time)
+    writer, windows = Writer(8), (40, 60)
+    items = [writer.text(size) for size in (6, 9, 32)] + ["ha" * 25]
+    patterns = [fold([item])[0][:-1] for item in items]
+    quotes = [item[start : start + writer.randint(36, 75)] for item in items for start in range(0, len(item) - 30, 9)]
+    texts = [f"{writer.text(1)}{misspelled(writer, quote, writer.randint(0, 10))}{writer.text(1)}" for quote in quotes]
+
+    found, expected = {}, {}
+    for text, pattern, edits in QGramIndex(patterns, error_rate, q, windows).search(texts):
+        found[text, pattern] = min(edits, found.get((text, pattern), edits))
+
+    for t, p in np.ndindex(len(texts), len(patterns)):
+        text, pattern = fold([texts[t]])[0][:-1], patterns[p]
+        for window in (pattern[at : at + n] for n in windows for at in range(max(len(pattern) - n, 0) + 1)):
+            if (edits := fewest_edits(window, text)) <= len(window) * error_rate:
+                expected[t, p] = min(edits, expected.get((t, p), edits))
+    assert found == expected and len(set(found.values())) > 2
+
+
+def test_a_quote_is_found_wherever_it_starts(spark):
+    writer = Writer(9)
+    item = writer.text(70)
+    quotes = [item[start : start + size] for size in (72, 100, 150) for start in range(len(item) - size + 1)]
+    texts = [(i, f"{writer.text(9)} {quote} {writer.text(9)}") for i, quote in enumerate(quotes)]
+    docs, benchmark = documents(spark, [*texts, (-1, writer.text(70))]), frame(spark, [(1, item)], BENCHMARK_SCHEMA)
+
+    result = with_benchmark_matches(docs, benchmark).collect()
+
+    found = {row.doc_id: list(map(tuple, row.benchmark_matches)) for row in result}
+    assert found == {-1: []} | dict.fromkeys(range(len(quotes)), [(0, 1)])
+    assert rows_of(drop_contaminated(docs, benchmark).select("doc_id")) == [(-1,)]
+
+
+def test_a_copy_is_found_although_its_edits_stand_together(spark):
+    item = Writer(10).text(40).replace(" ", "e")[:120]
+    docs = documents(spark, [(edits, item[:54] + "q" * edits + item[54 + edits :]) for edits in (12, 13)])
+    assert rows_of(drop_contaminated(docs, frame(spark, [(1, item)], BENCHMARK_SCHEMA)).select("doc_id")) == [(13,)]
+
+
 @pytest.mark.parametrize("index_chars", [2_000_000, 300])
 def test_whole_partial_reformatted_and_absent_items(spark, index_chars):
     writer = Writer(7)

@@ -27,23 +27,17 @@ _MATCHES_TYPE = "array<struct<edits:int,item_id:bigint>>"
 class MatchRule:
     """When a text holds a benchmark item. Case, punctuation and the amount of white space never matter.
 
-    An item is cut into passages of `passage_chars` that overlap by half; a shorter item is one passage. A text holds
-    the item if any stretch of it is within `error_rate` edits per character of a passage. Items of fewer than
-    `min_chars` characters occur by chance and are not searched for. `q` affects only the speed.
+    A passage is any `quote_chars` (about a dozen words) or `passage_chars` characters of an item, wherever they start;
+    a shorter item is one passage. A text holds the item if any stretch of it is within `error_rate` edits per character
+    of a passage. The long passages find copies whose edits stand too close together for the short ones. Items of fewer
+    than `min_chars` characters occur by chance and are not searched for. `q` affects only the speed.
     """
 
     passage_chars: int = 128
     error_rate: float = 0.1
     min_chars: int = 30
     q: int = 7
-
-    def passages(self, text: str) -> list[np.ndarray]:
-        """The folded passages of an item."""
-        codes = fold([f" {text} "])[0][:-2]
-        if len(codes) < self.min_chars:
-            return []
-        last = max(len(codes) - self.passage_chars, 0)
-        return [codes[start : start + self.passage_chars] for start in [*range(0, last, self.passage_chars // 2), last]]
+    quote_chars: int = 70
 
 
 def with_benchmark_matches(
@@ -52,7 +46,8 @@ def with_benchmark_matches(
     """Add `benchmark_matches`: `edits` and `item_id` of each item that the whole text holds, fewest edits first.
 
     `benchmark` has `item_id` and `text`. An index covers `index_chars` characters of it and one item more at most; a
-    larger benchmark takes one pass over the documents for each index, with the same result.
+    larger benchmark takes one pass over the documents for each index, with the same result. The `edits` of an item are
+    those of its best matched passage.
 
     Null and empty texts match nothing, on either side, and an empty benchmark matches nothing. Benchmark rows that
     share an id, null included, are one item. All rows of `docs` stay, repeated ones and those without an id too, and so
@@ -82,11 +77,12 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = M
 
 
 def _searcher(items: list[Row], rule: MatchRule) -> Callable[[Column], Column] | None:
-    passages = [(item[0], passage) for item in items for passage in rule.passages(item.text)]
-    if not passages:
+    folded = [(item[0], fold([f" {item.text} "])[0][:-2]) for item in items]
+    sought = [(item_id, codes) for item_id, codes in folded if len(codes) >= rule.min_chars]
+    if not sought:
         return None
-    item_ids, patterns = zip(*passages)
-    index = QGramIndex(patterns, rule.error_rate, rule.q)
+    item_ids, patterns = zip(*sought)
+    index = QGramIndex(patterns, rule.error_rate, rule.q, (rule.quote_chars, rule.passage_chars))
     kind = pa.list_(pa.struct([("edits", pa.int32()), ("item_id", pa.int64())]))
 
     def search(texts: pa.Array) -> pa.Array:

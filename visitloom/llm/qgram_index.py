@@ -1,7 +1,8 @@
-"""Find approximate occurrences of short patterns: a q-gram filter over diagonal bands, then banded alignment.
+"""Find approximate occurrences of any window of a pattern: a q-gram filter over diagonal bands, then banded alignment.
 
-A text that matches a pattern of n characters with at most k edits shares at least n + 1 - q(k + 1) of its q-grams
-(the q-gram lemma), and these lie on k + 1 neighbouring diagonals. So the filter loses no match.
+A text that matches a window of n characters with at most k edits shares at least n + 1 - q(k + 1) of its q-grams
+(the q-gram lemma), and these lie on k + 1 neighbouring diagonals. The window slides along each band one character at a
+time, so the filter loses no match, wherever in the pattern it starts.
 """
 
 from __future__ import annotations
@@ -14,7 +15,12 @@ from visitloom.llm.arrays import bounded_slices, eight_bytes, offsets_of, owners
 
 _SPACE, _BORDER = 32, 0
 _HITS_AT_A_TIME = 1 << 19
-_ALIGNMENTS_AT_A_TIME = 2048
+_ALIGNMENTS_AT_A_TIME = 1024
+_WINDOWS_PER_STRETCH = 128
+_LOW_BITS = 0xFFFFFFFF
+
+# In a local alignment, an edit costs as much as starting this many characters later. It affects only the speed.
+_LOCAL_EDIT_COST = 3
 
 
 def fold(texts: Sequence[str], border: int = 1) -> tuple[np.ndarray, np.ndarray]:
@@ -37,19 +43,23 @@ def fold(texts: Sequence[str], border: int = 1) -> tuple[np.ndarray, np.ndarray]
 
 
 class QGramIndex:
-    """The q-grams of folded patterns, each of which may be matched with `error_rate` edits per character."""
+    """The q-grams of folded patterns, any window of which may be matched with `error_rate` edits per character.
+
+    `windows` are the lengths that a window may have. A shorter pattern is one window, as is any without `windows`.
+    """
 
-    def __init__(self, patterns: Sequence[np.ndarray], error_rate: float, q: int) -> None:
+    def __init__(self, patterns: Sequence[np.ndarray], error_rate: float, q: int, windows: Sequence[int] = ()) -> None:
         self.lengths = np.array([len(pattern) for pattern in patterns])
-        self.budgets = (self.lengths * error_rate + 1e-9).astype(np.int64)
-        self.least_shared = self.lengths + 1 - q * (self.budgets + 1)
+        # These have a row for each length of window and a column for each pattern.
+        self.sizes = np.minimum.outer(sorted(windows) or [self.lengths.max()], self.lengths)
+        self.budgets = (self.sizes * error_rate + 1e-9).astype(np.int64)
+        self.least_shared = self.sizes + 1 - q * (self.budgets + 1)
         if not 1 <= q <= 8 or not 0 <= error_rate <= 0.2 or self.least_shared.min() < 1:
             raise ValueError("q must be 1 to 8, the error rate at most 0.2, and every match must keep a q-gram.")
         self.q, self.longest, self.step = q, int(self.lengths.max()), int(self.budgets.max()) + 1
 
         codes, pattern, position = np.concatenate(patterns), owners(self.lengths), ranges(0, self.lengths)
-        self.letters = np.zeros((self.longest, len(patterns)), np.uint32)
-        self.letters[position, pattern] = codes
+        self.letters, self.offsets = codes, offsets_of(self.lengths)
         self.slot_bits = min(len(codes).bit_length() + 4, 22)
         whole = np.flatnonzero(position + q <= self.lengths[pattern])
         slots = self._slots(codes)[whole]
@@ -61,13 +71,15 @@ class QGramIndex:
     def search(self, texts: Sequence[str]) -> Iterator[tuple[int, int, int]]:
         """Text, pattern and edits of the matches. A pair may come more than once, and once with its fewest edits."""
         codes, ends = fold(texts, self.step)
-        for patterns, diagonals in self._regions(codes):
-            for start in range(0, len(patterns), _ALIGNMENTS_AT_A_TIME):
-                some = slice(start, start + _ALIGNMENTS_AT_A_TIME)
-                edits, middles = self._align(codes, patterns[some], diagonals[some])
-                found = edits <= self.budgets[patterns[some]]
-                columns = np.searchsorted(ends, middles[found]), patterns[some][found], edits[found]
-                yield from zip(*(column.tolist() for column in columns))
+        for patterns, diagonals, grams in self._bands(codes):
+            for kind in range(len(self.sizes)):
+                for band, start in self._promising(codes, kind, patterns, diagonals, grams):
+                    pattern = patterns[band]
+                    edits, middles = self._align(codes, pattern, diagonals[band], start, self.sizes[kind, pattern])
+                    found = np.array([np.searchsorted(ends, middles), pattern, edits])
+                    found = found[:, edits <= self.budgets[kind, pattern]]
+                    found = found[:, np.lexsort(found[::-1])]
+                    yield from zip(*found[:, runs(*found[:2])[0]].tolist())
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         grams = eight_bytes(codes.astype(np.uint8))
@@ -76,39 +88,113 @@ class QGramIndex:
         grams >>= np.uint64(64 - self.slot_bits)
         return grams.view(np.int64)
 
-    def _regions(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pattern and first diagonal of the bands that share enough q-grams. A band is two steps of diagonals wide."""
+    def _bands(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Pattern and first diagonal of the bands that share enough q-grams, and these q-grams in order.
+
+        A band is two steps of diagonals wide. A q-gram has its band in the high bits, and its place in the pattern in
+        the low ones.
+        """
         slots = self._slots(codes)
         sizes = self.slot_sizes[slots]
         positions = np.flatnonzero(sizes > 0)
         starts, sizes = self.slot_starts[slots[positions]], sizes[positions]
+        least_shared, reach = self.least_shared.min(axis=0), self.sizes.max() + self.step
         for part in bounded_slices(sizes, _HITS_AT_A_TIME):
             # Parts overlap by the length of a match, so that each match lies whole in one of them.
-            part = slice(part.start, np.searchsorted(positions, positions[part.stop - 1] + self.longest + self.step))
-            hits = self.entries[ranges(starts[part], sizes[part])]
-            hits += np.repeat(positions[part], sizes[part])
+            part = slice(part.start, np.searchsorted(positions, positions[part.stop - 1] + reach))
+            entries = self.entries[ranges(starts[part], sizes[part])]
+            hits = np.repeat(positions[part], sizes[part])
+            hits += entries
             hits //= self.step
-            hits.sort()
-            first, shared = runs(hits)
-            bins = hits[first]
+            bins = np.sort(hits)
+            first, shared = runs(bins)
+            bins = bins[first]
             shared[:-1] += shared[1:] * (np.diff(bins) == 1)
-            bins = bins[shared >= self.least_shared[bins >> 32]]
-            yield bins >> 32, (bins & 0xFFFFFFFF) * self.step - self.longest
-
-    def _align(self, codes: np.ndarray, patterns: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each region, the fewest edits of its pattern within the band, and about where that match is centred."""
-        # An alignment with a q-gram in the region's first step strays no further from that step than its edits.
-        width, first = 3 * self.step - 2, diagonals - (self.step - 1)
-        places = first + np.arange(self.longest + width)[:, None]
-        text = codes[np.clip(places, -1, len(codes) - 1)]
-        letters, lengths = self.letters[:, patterns], self.lengths[patterns]
-        shift = np.arange(width, dtype=np.int32)[:, None]
-        cost, last_row = np.zeros((2, width, len(patterns)), np.int32)
-        for row in range(lengths.max()):
-            skipped = cost[1:] + 1
-            cost += text[row : row + width] != letters[row]
-            np.minimum(cost[:-1], skipped, out=cost[:-1])
-            cost = np.minimum.accumulate(cost - shift) + shift
-            ending = np.flatnonzero(lengths == row + 1)
+            bins = bins[shared >= least_shared[bins >> 32]]
+            if not len(bins):
+                continue
+            # A table of hashes spares most hits the binary search for their bands.
+            near = np.flatnonzero(_may_be_among(hits, np.concatenate([bins, bins + 1])))
+            own = hits[near] - np.arange(2)[:, None]
+            band = np.searchsorted(bins[:-1], own)
+            grams = np.sort((band << 32 | self.longest - (entries[near] & _LOW_BITS))[bins[band] == own])
+            yield bins >> 32, (bins & _LOW_BITS) * self.step - self.longest, grams[runs(grams)[0]]
+
+    def _windows(self, kind: int, patterns: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """The starts of all windows that hold enough of a band's q-grams, in order and coded like these."""
+        pattern, origin = patterns[grams >> 32], grams & ~_LOW_BITS
+        size, last = self.sizes[kind, pattern], np.arange(len(grams)) + self.least_shared[kind, pattern] - 1
+        # Each q-gram stands for the windows in which it is the first.
+        after_previous = np.maximum(np.append(0, grams[:-1] + 1), origin)
+        earliest = np.maximum(grams.take(last, mode="clip") + self.q - size, after_previous)
+        latest = np.minimum(grams, origin + self.lengths[pattern] - size)
+        is_new = size > self.sizes[kind - 1, pattern] if kind else True
+        some = is_new & (last < len(grams)) & (earliest <= latest)
+        return ranges(earliest[some], (latest - earliest + 1)[some])
+
+    def _promising(
+        self, codes: np.ndarray, kind: int, patterns: np.ndarray, diagonals: np.ndarray, grams: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Band and start of the windows that one local alignment of each stretch of windows cannot rule out.
+
+        That alignment may start where a window does, so at the window's end it costs no more than that and its edits.
+        """
+        windows = self._windows(kind, patterns, grams)
+        firsts, counts = runs(windows - np.arange(len(windows)), windows // _WINDOWS_PER_STRETCH)
+        for some in _batches(len(firsts)):
+            band, start = np.divmod(windows[firsts[some]], 1 << 32)
+            pattern, stretch, delay = patterns[band], owners(counts[some]), ranges(0, counts[some])
+            ends = delay + self.sizes[kind, pattern[stretch]]
+            rows = self._rows(codes, pattern, diagonals[band], start, ends.max(), is_local=True)
+            costs = np.array([cost.min(axis=0) for cost in rows])[ends - 1, stretch]
+            kept = np.flatnonzero(costs <= delay + _LOCAL_EDIT_COST * self.budgets[kind, pattern[stretch]])
+            band, start = band[stretch[kept]], start[stretch[kept]] + delay[kept]
+            yield from ((band[few], start[few]) for few in _batches(len(kept)))
+
+    def _align(
+        self, codes: np.ndarray, patterns: np.ndarray, diagonals: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each window, its fewest edits within the band, and about where that match is centred."""
+        last_row = np.zeros((3 * self.step - 2, len(patterns)), np.int32)
+        for row, cost in enumerate(self._rows(codes, patterns, diagonals, starts, sizes.max(), is_local=False)):
+            ending = np.flatnonzero(sizes == row + 1)
             last_row[:, ending] = cost[:, ending]
-        return last_row.min(axis=0), first + last_row.argmin(axis=0) + lengths // 2
+        return last_row.min(axis=0), diagonals + starts - (self.step - 1) + last_row.argmin(axis=0) + sizes // 2
+
+    def _rows(
+        self, codes: np.ndarray, patterns: np.ndarray, diagonals: np.ndarray, starts: np.ndarray, n: int, is_local: bool
+    ) -> Iterator[np.ndarray]:
+        """The costs by diagonal and alignment after each of `n` letters from `starts` on. The array is reused."""
+        # An alignment with a q-gram in the band's first step strays no further from that step than its edits.
+        width, first = 3 * self.step - 2, diagonals + starts - (self.step - 1)
+        text = codes[np.clip(first + np.arange(n + width)[:, None], -1, len(codes) - 1)]
+        letters = self.letters.take(self.offsets[patterns] + starts + np.arange(n)[:, None], mode="clip")
+        cost = np.zeros((width, len(patterns)), np.min_scalar_type(n + _LOCAL_EDIT_COST * self.step))
+        edit = cost.dtype.type(_LOCAL_EDIT_COST if is_local else 1)
+        for row in range(n):
+            skipped = cost[1:] + edit
+            cost += (text[row : row + width] != letters[row]) * edit
+            np.minimum(cost[:-1], skipped, out=cost[:-1])
+            # Gaps that double add up to any number of insertions that a match can afford.
+            for power in range((self.step - 1).bit_length()):
+                gap = 1 << power
+                np.minimum(cost[gap:], cost[:-gap] + gap * edit, out=cost[gap:])
+            if is_local:
+                np.minimum(cost, np.full_like(cost, row + 1), out=cost)
+            yield cost
+
+
+def _batches(count: int) -> Iterator[slice]:
+    return (slice(start, start + _ALIGNMENTS_AT_A_TIME) for start in range(0, count, _ALIGNMENTS_AT_A_TIME))
+
+
+def _may_be_among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """True for all `values` that are `wanted`, and for a few others."""
+    bits = len(wanted).bit_length() + 6
+
+    def slots(numbers: np.ndarray) -> np.ndarray:
+        return (numbers.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).view(np.int64)
+
+    table = np.zeros(1 << bits, bool)
+    table[slots(wanted)] = True
+    return table[slots(values)]
