@@ -1,5 +1,8 @@
 """The block-max index is exact, and the votes are right on documents whose labels were held out."""
 
+from itertools import islice, product
+from string import ascii_lowercase
+
 import numpy as np
 
 from tests.llm.corpus import LABELS_SCHEMA, ODD_TEXTS, Writer, documents, stored_rows
@@ -46,6 +49,22 @@ def test_unlabelled_and_odd_rows(spark):
     assert kept.dtypes == docs.dtypes and kept.count() == len(texts) - len(range(0, 600, 7))
 
 
+def test_every_term_of_a_large_vocabulary_tells(spark):
+    # Made-up insults, and a much copied rant of made-up words that are all stronger candidates than these.
+    words = list(map("".join, islice(product(ascii_lowercase, repeat=4), 35_100)))
+    insults, rant = words[:2100], " ".join(words[2100:])
+    toxic = [text + "!" * copy for text in insults for copy in range(3)] + [rant + "!" * copy for copy in range(4)]
+    texts = list(enumerate(toxic + [f"note {number}" for number in range(3000)]))
+    labels = frame(spark, [(doc_id, None, int(doc_id < len(toxic))) for doc_id, _ in texts], LABELS_SCHEMA)
+
+    model = learn_toxicity(documents(spark, texts), labels)
+
+    assert len(model.vectorizer.terms) == len(insults)
+    assert sorted(model.vectorizer.terms.to_pylist()) == insults
+    unseen = documents(spark, list(enumerate(["a new note", *(f"you {insult}" for insult in insults)])))
+    assert rows_of(model.drop_toxic(unseen).select("doc_id")) == [(0,)]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, ODD_TEXTS)
     scored = learn_toxicity(docs, frame(spark, [], LABELS_SCHEMA)).with_scores(docs)

@@ -11,11 +11,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitloom.llm.arrays import offsets_of, owners, ranges, runs
 from visitloom.llm.batches import MEGABYTE, map_slices
+from visitloom.llm.documents import end_phase
 from visitloom.llm.words import Words
 
 SLICE_BYTES = 3 * MEGABYTE
@@ -28,7 +29,6 @@ _STEM_MARK = "*"
 # of the way from their overall share to 1. Weak ones do no harm, as the negative examples that have them vote too.
 _LEAST_EXAMPLES = 3
 _LEAST_LIFT = 0.25
-_CANDIDATES_PER_TERM = 16
 
 # The weight of the term for all other words. It lets texts without telling terms find one another, and little more.
 _OTHER_WEIGHT = 0.15
@@ -48,34 +48,36 @@ class Vectorizer:
         return terms, weights / np.sqrt(np.bincount(text, weights**2))[text], np.bincount(text)
 
 
-def choose_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """At most `max_terms` terms that go with `label` 1 in the stored examples.
+def choose_terms(examples: DataFrame) -> pa.Array:
+    """All terms that go with `label` 1 in the stored examples, each of which has its own `doc_id`.
 
     The rare words of a positive text that was copied a few times look as telling as real insults. So each positive
-    example shares one vote among its candidates by their strength, and a term must win a whole vote in all.
+    example shares one vote among its candidates by their strength, and a term must win a whole vote in all. Hence there
+    are no more terms than positive examples.
     """
     base_rate = examples.agg(F.avg("label")).first()[0] or 0.0
     lift = F.try_divide(F.sum("positives") / F.sum("holders") - base_rate, F.lit(1 - base_rate))
-    candidates = (
+    candidates = end_phase(
         map_slices(examples, _count_candidates, "term string, positives bigint, holders bigint", "text", SLICE_BYTES)
         .groupBy("term")
         .agg(F.sum("positives").alias("positives"), lift.alias("lift"))
         .filter((F.col("positives") >= _LEAST_EXAMPLES) & (F.col("lift") >= _LEAST_LIFT))
         .select("term", (F.col("positives") * F.col("lift") ** 2).alias("strength"))
-        .orderBy(F.desc("strength"), "term")
-        .limit(_CANDIDATES_PER_TERM * max_terms)
-        .toArrow()
     )
-    terms, strengths = candidates["term"].combine_chunks(), candidates["strength"].to_numpy()
-
-    def vote(batch: pa.RecordBatch) -> tuple:
-        text, term, _ = count_terms(batch["text"], terms)
-        text, term = text[term < len(terms)], term[term < len(terms)]
-        return terms.take(term), strengths[term] / np.bincount(text, strengths[term])[text]
-
-    votes = map_slices(examples.filter(F.col("label") == 1), vote, "term string, votes double", "text", SLICE_BYTES)
+    positives = examples.filter(F.col("label") == 1)
+    forms = map_slices(positives, _word_forms, "doc_id bigint, word int, form int, term string", "text", SLICE_BYTES)
+    # As in `count_terms`, a word counts as its shortest form that is a candidate.
+    held = (
+        forms.join(candidates, "term")
+        .repartition("doc_id")
+        .groupBy("doc_id", "word")
+        .agg(F.min_by(F.struct("term", "strength"), "form").alias("shortest"))
+        .select("doc_id", "shortest.*")
+        .distinct()
+    )
+    votes = held.withColumn("votes", F.col("strength") / F.sum("strength").over(Window.partitionBy("doc_id")))
     chosen = votes.groupBy("term").agg(F.round(F.sum("votes"), 6).alias("votes")).filter(F.col("votes") >= 1)
-    return chosen.orderBy(F.desc("votes"), "term").limit(max_terms).toArrow()["term"].combine_chunks()
+    return chosen.toArrow().sort_by([("votes", "descending"), ("term", "ascending")])["term"].combine_chunks()
 
 
 def weigh_terms(texts: DataFrame, terms: pa.Array) -> Vectorizer:
@@ -123,6 +125,17 @@ def _forms(words: pa.Array) -> list[pa.Array]:
     return [*(pc.if_else(pc.greater(letters, n), stem, None) for n, stem in stems.items()), words]
 
 
+def _word_forms(batch: pa.RecordBatch) -> tuple:
+    """For each form of each text's distinct words: `doc_id`, the numbers of the word and of the form, and the term."""
+    words, found = _plain_words(batch["text"]), []
+    pairs = np.sort(owners(words.counts) << 32 | words.codes)
+    text, word = np.divmod(pairs[runs(pairs)[0]], 1 << 32)
+    for number, form in enumerate(_forms(words.distinct)):
+        columns = [batch["doc_id"].take(text), word, np.full(len(word), number), form.take(word)]
+        found.append(pa.record_batch(columns, ["doc_id", "word", "form", "term"]).drop_null())
+    return pa.concat_batches(found).columns
+
+
 def _count_candidates(batch: pa.RecordBatch) -> tuple:
     words, labels = _plain_words(batch["text"]), batch["label"].to_numpy()
     text, found = owners(words.counts), []

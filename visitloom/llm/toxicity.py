@@ -93,7 +93,7 @@ class ToxicityModel:
 
 
 def learn_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 2048, neighbours: int = 9
+    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, neighbours: int = 9
 ) -> ToxicityModel:
     """Learn from the documents that `labels` marks in `toxic`; see `known_labels` for odd labels.
 
@@ -103,7 +103,7 @@ def learn_toxicity(
     """
     texts = docs.select("doc_id", whole_text().alias("text"))
     examples = _examples(texts, known_labels(labels, "toxic"), max_examples)
-    vectorizer = weigh_terms(texts.select("text"), choose_terms(examples, max_terms))
+    vectorizer = weigh_terms(texts.select("text"), choose_terms(examples))
 
     def vectorize(batch: pa.RecordBatch) -> tuple:
         terms, weights, counts = vectorizer.vectors(batch["text"])
