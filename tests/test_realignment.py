@@ -2,14 +2,18 @@
 
 import csv
 import io
+import re
 from collections import Counter
 
 from tests.brute_force.files import appended_files, wide_files
 from tests.brute_force.values import grouped, mean, tidy
 from tests.brute_force.visits import source_values
 from tests.support import lines_frame, load_tables, read_csv_parts, rows_of
+from visitloom.functions.csv_text import TOLERANT
+from visitloom.operators.realignment import realign
 from visitloom.plans.repair_files import repair_alignment
 from visitloom.queries.wide_files import realign_appended_chunks, realign_shifted_rows
+from visitloom.sources.csv_files import CsvFiles
 
 
 def as_file(rows):
@@ -96,3 +100,10 @@ def test_every_record_is_written_or_quarantined_and_no_value_is_lost(spark, data
         listed = [row[3:5] for row in uncertain if row[0] == file.id]
         returned = [row[3:5] for row in result if row[0] == file.id and row[4] is not None]
         assert Counter(written + listed) == Counter(returned)
+
+
+def test_no_row_is_shuffled_with_a_whole_header_or_layout(spark, large_scale, capsys):
+    realign(CsvFiles(lines_frame(spark, b"a,b\n1,x\n2,y\nz"), TOLERANT)).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    with_cells = [columns for columns in shuffled if "cells#" in columns]
+    assert with_cells and not any(re.search(r"\b(header|layout)#", columns) for columns in with_cells)

@@ -37,6 +37,9 @@ _RUN = ["file_id", "field_count", "run"]
 _LAYOUT = "layout array<struct<name:string,certain:boolean,odd_shapes:int>>"
 _SKETCH_SIZE = 24
 
+# One task sums the bonuses of about this many distinct values.
+_TASK_VALUES = 25_000
+
 
 def realign(csv: CsvFiles) -> DataFrame:
     """One row per record with its `status` and either its `cells` or, if it cannot be loaded, its `text`.
@@ -59,11 +62,14 @@ def realign(csv: CsvFiles) -> DataFrame:
     headers = columns.join(model.fields, "field", "left").groupBy("file_id")
     headers = Lookup(headers.agg(collect_in_order(entry, "ordinal").alias("header")), ["file_id"])
     rows = headers.join(rows.join(runs, ["file_id", "line_no"], "left"), salt="block", how="left")
-    is_suspect = (F.col("shape") != "full") | (_odd_values(F.col("header")) > 0)
-    rows = checkpoint(rows.withColumn("run", F.when(is_suspect, F.col("run"))).drop("header"))
+    # Headers and layouts are far larger than a sparse row, so only the entries of its own cells may travel with it.
+    headed = F.transform("cells", lambda cell: cell.withField("in_header", F.get("header", cell["ordinal"] - 1)))
+    rows = rows.withColumn("cells", headed).drop("header")
+    is_suspect = (F.col("shape") != "full") | F.exists("cells", lambda cell: _is_odd(cell, cell["in_header"]))
+    rows = checkpoint(rows.withColumn("run", F.when(is_suspect, F.col("run"))))
 
     layouts = Lookup(_name_runs(_sum_up(rows.filter(F.isnotnull("run")), model), columns, model), _RUN)
-    return _apply(headers.join(layouts.join(rows, salt="block", how="left"), salt="block", how="left"))
+    return _apply(layouts.join(rows, salt="block", how="left"))
 
 
 def _runs(rows: DataFrame) -> DataFrame:
@@ -95,8 +101,11 @@ def _sum_up(suspects: DataFrame, model: FieldModel) -> DataFrame:
         F.max_by("number", F.struct(n, -F.col("first_line"))).alias("commonest"),
         field_model.per_shape(F.col("weight")).alias("by_shape"),
     )
+    # The join deals rows out by word. Summing there would hold nearly every joined row in memory, and merge few.
+    tasks = values.count() // _TASK_VALUES + 1
     bonuses = (
         values.join(model.words, "word")
+        .repartition(tasks, *column)
         .groupBy(*column, "field")
         .agg(F.sum(F.col("weight") * F.col("bonus")).alias("bonus"))
         .groupBy(*column)
@@ -148,28 +157,30 @@ def _name_runs(summed: DataFrame, columns: DataFrame, model: FieldModel) -> Data
 
 def _apply(rows: DataFrame) -> DataFrame:
     """A row that mostly contradicts the names of its run had that run's width only by chance."""
-    names = F.col("names")
+
+    def entry_of(cell: Column) -> Column:
+        return F.when(F.isnull("layout"), cell["in_header"]).otherwise(F.get("layout", cell["ordinal"] - 1))
 
     def renamed(cell: Column) -> Column:
-        entry = F.get(names, cell["ordinal"] - 1)
+        entry = entry_of(cell)
         return F.struct(
             cell["ordinal"].alias("ordinal"),
             entry["name"].alias("column_name"),
             cell["value"].alias("value"),
-            F.get("header", cell["ordinal"] - 1)["name"].alias("found_under"),
-            (entry["certain"] & ~_is_odd(cell, names)).alias("certain"),
+            cell["in_header"]["name"].alias("found_under"),
+            (entry["certain"] & ~_is_odd(cell, entry)).alias("certain"),
         )
 
+    odd_values = F.array_size(F.filter("cells", lambda cell: _is_odd(cell, entry_of(cell))))
     too_many = F.greatest(F.lit(layout_naming.TOO_MANY_DAMAGED), F.array_size("cells") / 5)
     status = (
-        F.when((F.array_size("layout") == 0) | (_odd_values(names) >= too_many), UNRESOLVED)
+        F.when((F.array_size("layout") == 0) | (odd_values >= too_many), UNRESOLVED)
         .when(F.isnotnull("layout"), REALIGNED)
         .when(is_kept(), ALIGNED)
         .otherwise(F.col("shape"))
     )
     loads = F.col("status").isin(ALIGNED, REALIGNED)
-    judged = rows.withColumn("names", F.coalesce("layout", "header")).withColumn("status", status)
-    return judged.select(
+    return rows.withColumn("status", status).select(
         "file_id",
         "block",
         "line_no",
@@ -179,9 +190,5 @@ def _apply(rows: DataFrame) -> DataFrame:
     )
 
 
-def _is_odd(cell: Column, names: Column) -> Column:
-    return F.getbit(F.get(names, cell["ordinal"] - 1)["odd_shapes"], cell["shape"]).eqNullSafe(1)
-
-
-def _odd_values(names: Column) -> Column:
-    return F.array_size(F.filter("cells", lambda cell: _is_odd(cell, names)))
+def _is_odd(cell: Column, entry: Column) -> Column:
+    return F.getbit(entry["odd_shapes"], cell["shape"]).eqNullSafe(1)
