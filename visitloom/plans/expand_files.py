@@ -23,7 +23,7 @@ from visitloom.operators.expansion import DEFAULT_EXPANSION, MAIN, OUTLIER, Expa
 from visitloom.operators.file_tables import to_schema
 from visitloom.operators.ordering import with_block
 from visitloom.operators.record_expansion import expand_records, find_nested_columns
-from visitloom.operators.wide_rows import indexed_headers, placed_cells
+from visitloom.operators.wide_rows import indexed_headers
 from visitloom.sinks.reports import write_hit_report
 from visitloom.sinks.tables import replace_table
 from visitloom.sinks.text_parts import write_wide_csv, written_bytes
@@ -94,7 +94,7 @@ def _write_csv(stored: StoredExpansion, path: str) -> DataFrame:
     """Write both routes of every file, and return the files' `output_columns` and `output_bytes`."""
     visits = with_block(stored.visits, "line_no")
     headers = checkpoint(indexed_headers(visits, _OUTPUT).join(stored.files.select("file_id", "encoding"), "file_id"))
-    write_wide_csv(visits, headers, path, _OUTPUT, "line_no", placed_cells(F.col("cells")))
+    write_wide_csv(visits, headers, path, _OUTPUT, "line_no", F.col("cells"))
     return (
         headers.join(written_bytes(visits, path, _OUTPUT), _OUTPUT)
         .groupBy("file_id")

@@ -11,7 +11,6 @@ from visitloom.functions.csv_text import TOLERANT
 from visitloom.functions.wide_names import hit_index
 from visitloom.operators.file_tables import repair_lines
 from visitloom.operators.realignment import REALIGNED, realign
-from visitloom.operators.wide_rows import placed_cells, with_name_index
 from visitloom.sinks.tables import replace_table
 from visitloom.sinks.text_parts import write_lines, write_wide_csv
 from visitloom.sources.csv_files import CsvFiles
@@ -37,16 +36,15 @@ def repair_alignment(lines: DataFrame, output: str) -> DataFrame:
     was_moved = F.col("status") == REALIGNED
     sure = F.filter("cells", lambda cell: cell["certain"] | ~was_moved)
     loadable = rows.filter(F.isnotnull("cells")).withColumn("cells", sure)
-    headers = with_name_index(_extended_headers(csv.files, loadable.filter(was_moved)))
+    headers = _extended_headers(csv.files, loadable.filter(was_moved))
     by_name = loadable.withColumn("cells", F.map_from_arrays("cells.column_name", "cells.value"))
-    placed = placed_cells(F.col("cells"))
 
     values = rows.select("file_id", "line_no", "status", F.inline_outer("cells"))
     values = values.drop("ordinal").withColumnRenamed("value", "cell_value")
     rejected = rows.filter(F.isnull("cells")).selectExpr("file_id", "line_no", "status AS reason", "text AS raw_text")
     run_together(
         lines.sparkSession,
-        lambda: write_wide_csv(by_name, headers, child(output, "csv"), ["file_id"], "line_no", placed),
+        lambda: write_wide_csv(by_name, headers, child(output, "csv"), ["file_id"], "line_no", F.col("cells")),
         lambda: replace_table(values.filter(was_moved & ~F.col("certain")), child(output, "uncertain")),
         lambda: replace_table(rejected, child(output, "quarantine")),
     )
