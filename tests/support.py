@@ -4,6 +4,7 @@ import csv
 import math
 from contextlib import contextmanager
 from functools import cache
+from itertools import takewhile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -39,6 +40,22 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stages_run(spark):
+    """A list that afterwards holds Spark's counters for each stage that has run in the meantime."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return iter(jvm.scala.jdk.javaapi.CollectionConverters.asJava(newest_first))
+
+    last, found = next((stage.stageId() for stage in stages()), -1), []
+    yield found
+    found += takewhile(lambda stage: stage.stageId() > last, stages())
+
+
 def arrow_table(rows, schema):
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(arrow_schema.names, row, strict=True)) for row in rows], arrow_schema)

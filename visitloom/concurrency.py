upsert_reexported_visits: stop shuffling stored visits and hits

Symptom: Loading and merging 0.04 GB of visits wrote and read 854 MB of shuffle, 22 times the input.
Evidence: The expanded tables were shuffled whole four times: for the first write (183 MB), the anti join (181), staging (190) and publishing (190).
Fix: Rows now stay in their range of ids. A load shuffles the raw records once, by id range. A merge rewrites each range against its own changed keys, broadcast because a range holds under a million, and shuffles stored rows only to split a range. The streaming upserts share this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1239 -> 1136 s, shuffle 6.80 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 2.20 GB, longest task 30 -> 38 s, peak JVM execution memory of a task 705 -> 403 MB; at 6 GB of input CPU 6178 -> 4843 s, shuffle 51.70 -> 7.84 GB, spill 0.48 -> 0.00 GB, read 10.65 -> 13.06 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 906 -> 336 MB; with hot keys, at 1 GB of input CPU 1136 -> 1101 s, shuffle 6.76 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 2.18 GB, longest task 31 -> 35 s, peak JVM execution memory of a task 705 -> 403 MB.

@@ -10,12 +10,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run the actions side by side, so that small outputs do not leave the cluster idle.
+def run_together(spark: SparkSession, *actions: Callable[[], Any], at_most: int | None = None) -> list[Any]:
+    """Run the actions side by side, all or `at_most` so many, so that small outputs do not leave the cluster idle.
 
     All actions end before the first failure, if there is one, is raised. They keep the caller's job group.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(at_most or len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
 

@@ -14,8 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitloom.functions.wide_names import HITS, HITS_COUNT
+from visitloom.operators.columns import column
 from visitloom.operators.expansion import DEFAULT_EXPANSION, ExpansionOptions, expand, to_long
+from visitloom.operators.lookup import Lookup
 from visitloom.operators.ordering import newest_per_key
+from visitloom.session import block_rows
 from visitloom.sinks.ranged_tables import RANGE_ROWS, RangedTables
 from visitloom.sinks.tables import replace_partitions, replace_table
 from visitloom.storage import checkpoint, child
@@ -38,7 +41,8 @@ class VisitStore:
 
     def load(self, visits: DataFrame) -> None:
         """Start the tables anew with the newest record of each visit."""
-        self._tables.start_anew(*self._expanded(_newest_records(visits).withColumn("outcome", F.lit(KEPT))))
+        winners = _newest_records(_clustered_by_id(visits)).withColumn("outcome", F.lit(KEPT))
+        self._tables.start_anew(*self._expanded(winners), clustered=True)
         replace_table(_unidentified(visits, "first_load"), self._quarantine, ["source"])
 
     def merge(self, reexports: DataFrame, name: str = "reexports") -> None:
@@ -76,6 +80,20 @@ def _unidentified(records: DataFrame, source: str) -> DataFrame:
     return records.filter(F.isnull("visit_id")).withColumn("source", F.lit(source))
 
 
+def _clustered_by_id(records: DataFrame) -> DataFrame:
+    """The records that may win, in ranges of visit ids. This one shuffle serves to choose them and to store them.
+
+    A visit with very many records would fill one task, so its older ones are dropped beforehand.
+    """
+    known = records.filter(F.isnotnull("visit_id"))
+    counts = known.groupBy("visit_id").count()
+    crowded = Lookup(counts.filter(F.col("count") > block_rows(records.sparkSession)).drop("count"), ["visit_id"])
+    if not crowded.frame.isEmpty():
+        reduced = _newest_records(crowded.join(known, "record_id", "semi"))
+        known = crowded.join(known, "record_id", "anti").unionByName(reduced).select(*map(column, known.columns))
+    return known.repartitionByRange("visit_id")
+
+
 def _newest_records(records: DataFrame) -> DataFrame:
     return newest_per_key(records.filter(F.isnotnull("visit_id")), ["visit_id"], F.struct("exported_at", "record_id"))
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +46,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return prepare(builder.getOrCreate())
 
 
+@contextmanager
+def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Hold a setting for a while. Other threads see it too, so it must be one that changes no result."""
+    before = spark.conf.get(key)
+    if before == value:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def block_rows(spark: SparkSession) -> int:
     """How many consecutive lines or ids form a block, the largest unit that one task must see whole."""
     return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))

@@ -1,7 +1,7 @@
 """Parquet tables that take upserts and stay right as they stand, for any reader.
 
     <name>/range_start=.../    the rows of one range of keys
-    _staging/                  the new content of the ranges that the last change touched, and its state
+    _staging/                  the last change, the new content of the ranges that it touched, and its state
 
 A change reads and rewrites only the ranges that it touches, and splits those that have grown too large. Their new
 content is staged in full before any of it is published, so a change that is stopped in between is completed by the
@@ -11,7 +11,9 @@ next one. While ranges are being published, a reader can see some old and some n
 from __future__ import annotations
 
 import json
+from bisect import bisect_right
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,14 +22,17 @@ from pyspark.sql.types import StructType
 
 from visitloom.concurrency import run_together
 from visitloom.functions.arrays import last_at_most
+from visitloom.session import temporary_setting
 from visitloom.sinks.tables import read_stored, replace_partitions, replace_table
-from visitloom.storage import child, partition_values, read_document, write_document
+from visitloom.storage import child, exists, partition_values, read_document, write_document
 
 RANGE_ROWS = 500_000
 
 _RANGE = "range_start"
 _LOWEST = -(2**63)
 _PUBLISHED = "published"
+_OPEN_FILES = 32
+_RANGES_AT_A_TIME = 4
 
 
 class RangedTables:
@@ -49,7 +54,7 @@ class RangedTables:
         self._spark, self._output, self._names, self._key, self._range_rows = spark, output, names, key, range_rows
         self._position = F.col(key) if position is None else position
         self._staging = child(output, "_staging")
-        self._state = child(self._staging, "state")
+        self._state, self._changes = child(self._staging, "state"), child(self._staging, "_changes")
 
     def exist(self) -> bool:
         """Whether any change has been made yet."""
@@ -63,11 +68,15 @@ class RangedTables:
         """The part of a table that lies in the ranges of `keys`."""
         return self._read_ranges(name, self._touched(keys, self._starts()))
 
-    def start_anew(self, *tables: DataFrame) -> None:
-        """Replace the tables whole. The rows are read more than once."""
+    def start_anew(self, *tables: DataFrame, clustered: bool = False) -> None:
+        """Replace the tables whole. The rows are read more than once.
+
+        Rows are `clustered` if each partition holds neighbouring positions. They are then not shuffled.
+        """
         write_document(self._spark, self._state, _PUBLISHED)
         starts = self._split(tables[0], [_LOWEST])
-        self._write_all(self._output, tables, starts)
+        with self._unsorted_writes():
+            self._write_all(self._output, tables, starts, clustered)
         for name, rows in zip(self._names, tables):
             self._empty_other_ranges(name, self._output, starts, rows.schema)
 
@@ -79,13 +88,12 @@ class RangedTables:
             return
         keys = changes[0].select(self._key)
         touched = self._touched(keys, starts or [_LOWEST])
-        tables = [
-            self._read_ranges(name, touched).join(keys, self._key, "anti").unionByName(rows, allowMissingColumns=True)
-            for name, rows in zip(self._names, changes)
-        ]
+        tables = [self._merge(self._read_ranges(name, touched), keys, rows) for name, rows in zip(self._names, changes)]
         # A cut that is rounded up to the start of an untouched range must not claim that range.
         starts = sorted({*touched, *set(self._split(tables[0], touched)) - set(starts)})
-        self._write_all(self._staging, tables, starts)
+        self._write_all(self._changes, changes, touched)
+        schemas = {name: rows.schema for name, rows in zip(self._names, changes)}
+        run_together(self._spark, *(partial(self._stage, name, schemas, touched, starts) for name in schemas))
         staged = {"starts": starts, "schemas": [rows.schema.jsonValue() for rows in tables]}
         write_document(self._spark, self._state, json.dumps(staged))
         self._publish()
@@ -116,12 +124,51 @@ class RangedTables:
         cuts = F.percentile_approx("position", [i / pieces for i in range(1, pieces)], 100 * pieces)
         return sorted({*starts, *ranged.filter(F.col(_RANGE).isin(list(large))).agg(cuts).first()[0]})
 
-    def _write_all(self, folder: str, tables: Sequence[DataFrame], starts: list[int]) -> None:
-        def write(name: str, rows: DataFrame) -> None:
-            ranged = rows.select("*", self._range_of(starts))
-            replace_table(ranged.hint("rebalance", _RANGE), child(folder, name), [_RANGE])
+    def _merge(self, stored: DataFrame, keys: DataFrame, new: DataFrame) -> DataFrame:
+        return stored.join(keys, self._key, "anti").unionByName(new, allowMissingColumns=True)
+
+    def _stage(self, name: str, schemas: dict[str, StructType], touched: list[int], starts: list[int]) -> None:
+        """Write the new content of a table's `touched` ranges, cut at `starts`. `schemas` are those of the changes.
+
+        Only ranges that are split are shuffled. Any other has fewer than twice `range_rows` keys, however large the
+        table and the change are, so its changed keys are broadcast and its stored rows stay where they are read.
+        """
+
+        def read(top: str, table: str, schema: StructType, ranges: list[int]) -> DataFrame:
+            folders = [child(top, table, f"{_RANGE}={start}") for start in ranges]
+            return self._spark.read.schema(schema).parquet(*[path for path in folders if exists(self._spark, path)])
+
+        def inputs(ranges: list[int]) -> tuple[DataFrame, DataFrame, DataFrame]:
+            keys = read(self._changes, self._names[0], schemas[self._names[0]], ranges).select(self._key)
+            stored = read(self._output, name, stored_schema, ranges)
+            return stored, keys, read(self._changes, name, schemas[name], ranges)
+
+        def rewrite(start: int) -> None:
+            stored, keys, new = inputs([start])
+            rows, new_splits = self._merge(stored, F.broadcast(keys), new), new.rdd.getNumPartitions()
+            if new_splits or not rows.isEmpty():
+                # The new rows get no files of their own, or each change would leave more small files.
+                files = max(stored.rdd.getNumPartitions(), new_splits)
+                replace_table(rows.coalesce(files), child(self._staging, name, f"{_RANGE}={start}"))
+
+        stored_schema = self._read_ranges(name, touched).schema
+        split = {touched[bisect_right(touched, cut) - 1] for cut in set(starts) - set(touched)}
+        self._write(child(self._staging, name), self._merge(*inputs(sorted(split))), starts)
+        rewrites = [partial(rewrite, start) for start in touched if start not in split]
+        run_together(self._spark, *rewrites, at_most=_RANGES_AT_A_TIME)
+
+    def _write(self, path: str, rows: DataFrame, starts: list[int], clustered: bool = False) -> None:
+        ranged = rows.select("*", self._range_of(starts))
+        replace_table(ranged if clustered else ranged.hint("rebalance", _RANGE), path, [_RANGE])
+
+    def _write_all(self, folder: str, tables: Sequence[DataFrame], starts: list[int], clustered: bool = False) -> None:
+        write = partial(self._write, starts=starts, clustered=clustered)
+        paths = [child(folder, name) for name in self._names]
+        run_together(self._spark, *(partial(write, path, rows) for path, rows in zip(paths, tables)))
 
-        run_together(self._spark, *(partial(write, name, rows) for name, rows in zip(self._names, tables)))
+    def _unsorted_writes(self) -> AbstractContextManager[None]:
+        """A task with rows of a few ranges keeps a file open for each. Spark would else sort all its rows by range."""
+        return temporary_setting(self._spark, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES))
 
     def _publish(self) -> None:
         state = read_document(self._spark, self._state)
@@ -130,7 +177,8 @@ class RangedTables:
         staged = json.loads(state)
         for name, schema in zip(self._names, map(StructType.fromJson, staged["schemas"])):
             rows = read_stored(self._spark, child(self._staging, name), StructType([*schema]).add(_RANGE, "long"))
-            replace_partitions(rows, child(self._output, name), [_RANGE])
+            with self._unsorted_writes():
+                replace_partitions(rows, child(self._output, name), [_RANGE], clustered=True)
             self._empty_other_ranges(name, self._staging, staged["starts"], schema)
         write_document(self._spark, self._state, _PUBLISHED)
 

@@ -28,9 +28,12 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions of a Parquet table that `rows` fall into. Each gets as many files as its size needs."""
-    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], clustered: bool = False) -> None:
+    """Replace the partitions of a Parquet table that `rows` fall into. Each gets as many files as its size needs.
+
+    Rows that are `clustered` by partition already are written as they lie, without a shuffle.
+    """
+    writer = (rows if clustered else rows.hint("rebalance", *partition_by)).write.partitionBy(*partition_by)
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
 
 
