@@ -4,12 +4,13 @@ import hashlib
 import os
 import random
 import re
+from string import ascii_letters
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, Writer, by_id, documents, stored_rows
-from tests.support import rows_of
+from tests.support import frame, rows_of, stages_run
 from visitloom.llm.collection_bwt import scratch_files, sort_suffixes
 from visitloom.llm.queries import deduplicated_substrings
 from visitloom.llm.substring_dedup import remove_repeated_substrings
@@ -59,6 +60,30 @@ def test_odd_rows_and_a_passage_in_many_surroundings(spark, large_scale, window,
     assert sorted(found) == list(brute_force(texts, window))
 
 
+def test_the_texts_are_shuffled_once(spark, large_scale):
+    # Made-up texts of random characters, which share nothing and do not compress.
+    luck = random.Random(5)
+    texts = [(i, "".join(luck.choices(ascii_letters, k=20_000))) for i in range(50)]
+    docs = frame(spark, texts, "doc_id bigint, text string")
+
+    with stages_run(spark) as stages:
+        found = rows_of(remove_repeated_substrings(docs).select("doc_id", "kept"))
+
+    assert sorted(found) == [(i, text.encode()) for i, text in texts]
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 2 * 50 * 20_000
+    assert not spark.catalog.listTables(pattern="visitloom_*")
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_null_repeated_and_no_documents(spark, large_scale, copies):
+    rows = [(None, "b" * 60), (1, None), (2, ""), (3, "a" * 60), (3, "b" * 60), (4, "b" * 60), (5, "c" + "b" * 50)]
+
+    result = remove_repeated_substrings(frame(spark, rows * copies, "doc_id bigint, text string"))
+
+    expected = [(1, 0, b""), (2, 0, b""), (3, 60, b"b" * 60), (4, 60, b""), (5, 51, b"c")] if copies else []
+    assert sorted(rows_of(result.drop("removed"))) == expected
+
+
 def test_the_query_on_stored_documents(spark, shop_dir):
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())

@@ -7,7 +7,8 @@ import threading
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitloom.storage import checkpoint
+from visitloom.session import temporary_setting
+from visitloom.storage import bucketed, checkpoint
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SETTING_LOCK = threading.Lock()
@@ -55,3 +56,9 @@ def end_phase(frame: DataFrame) -> DataFrame:
         finally:
             conf.set(_SHUFFLE_CLEANUP, before)
     return checkpoint(frame)
+
+
+def end_phase_by_id(frame: DataFrame, buckets: int) -> DataFrame:
+    """`end_phase` for rows that are later joined by `doc_id`. With equal `buckets`, that needs no shuffle."""
+    with temporary_setting(frame.sparkSession, _SHUFFLE_CLEANUP, "true"):
+        return bucketed(frame, "doc_id", buckets)

@@ -15,20 +15,24 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitloom.functions.numbers import total
 from visitloom.llm.anchors import shared_pieces
 from visitloom.llm.arrays import offsets_of, owners, ranges
-from visitloom.llm.batches import flat_bytes, flat_values, lengths_of, map_buckets, map_slices, to_binaries
+from visitloom.llm.batches import MEGABYTE, flat_bytes, flat_values, lengths_of, map_buckets, map_slices, to_binaries
 from visitloom.llm.collection_bwt import scratch_files, sort_suffixes
-from visitloom.llm.documents import end_phase, fingerprint, one_row_per_id, whole_text
+from visitloom.llm.documents import end_phase, end_phase_by_id, fingerprint, one_row_per_id, whole_text
 from visitloom.operators.lookup import Lookup
 from visitloom.storage import qualified, shared_folder
 
 _RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start:int,stop:int>>, kept binary"
 
+_BUCKET_BYTES = 8 * MEGABYTE
+# What a row takes in a task besides its text, so that very short texts fill a bucket too.
+_ROW_BYTES = 64
+
 
 def remove_repeated_substrings(docs: DataFrame, window: int = 50, collection_pieces: int = 12_000) -> DataFrame:
     """Remove each byte that lies in a string of `window` bytes which a document with a smaller `doc_id` also holds.
@@ -47,9 +51,15 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 50, collection_pie
 
     # A later copy of a whole text has no first window, so only the first of equal texts is cut into pieces.
     sizes = texts.select("doc_id", fingerprint(F.col("data")).alias("print"), F.length("data").alias("size"))
-    originals = end_phase(sizes.groupBy("print", "size").agg(F.min("doc_id").alias("doc_id")).drop("print"))
-    total_bytes = originals.agg(total(F.col("size"))).first()[0]
-    shared = end_phase(shared_pieces(_attach(texts, originals, "semi"), window, total_bytes))
+    equal_texts = sizes.groupBy("print", "size").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    counted = end_phase(equal_texts.drop("print"))
+    originals, size = counted.drop("copies"), F.col("size")
+    total_bytes, stored_bytes = counted.agg(total(size), total(F.col("copies") * (size + _ROW_BYTES))).first()
+
+    # The texts are joined three times. They are shuffled once, and what is found about them goes to the same buckets.
+    buckets = _bucket_count(docs.sparkSession, stored_bytes)
+    texts = end_phase_by_id(texts, buckets)
+    shared = end_phase_by_id(shared_pieces(_attach(texts, originals, "semi"), window, total_bytes), buckets)
 
     pieces = map_slices(
         _attach(texts, shared, "inner"),
@@ -60,12 +70,18 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 50, collection_pie
     first_holder = F.min("doc_id").alias("doc_id"), F.min_by("start", "doc_id").alias("start")
     distinct = end_phase(pieces.groupBy("anchor", "piece").agg(*first_holder))
     marks = F.collect_list(F.struct("start", "size", "mask")).alias("firsts")
-    firsts = end_phase(_first_windows(distinct, window, collection_pieces).groupBy("doc_id").agg(marks))
+    marked = _first_windows(distinct, window, collection_pieces).repartition(buckets, "doc_id")
+    firsts = end_phase_by_id(marked.groupBy("doc_id").agg(marks), buckets)
 
     findings = _attach(_attach(originals, shared.drop("anchors"), "left"), firsts, "left")
     return map_slices(_attach(texts, findings, "left"), partial(_remove, window=window), _RESULT, "data")
 
 
+def _bucket_count(spark: SparkSession, stored_bytes: int) -> int:
+    wanted = max(stored_bytes // _BUCKET_BYTES + 1, spark.sparkContext.defaultParallelism)
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
 def _attach(rows: DataFrame, facts: DataFrame, how: str) -> DataFrame:
     """Hashing the narrow side spares a sort of the texts."""
     return rows.join(facts.hint("shuffle_hash"), "doc_id", how)
