expand_then_clean: keep rows where they met their header

Symptom: Expanding and cleaning 8 MB of exports still wrote 216 MB of shuffle and read 225 MB.
Evidence: The rows were shuffled by file and block to meet their header (41 MB), and by the same keys again for the result (32 MB), because a checkpoint forgets how its rows are partitioned.
Fix: Where headers are too large to broadcast, the rows are stored in buckets by file and block, whose number grows with the rows. Nothing new is broadcast. The buckets need a short-lived catalog entry.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 931 -> 989 s, shuffle 1.96 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.06 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 185 -> 201 MB; at 6 GB of input CPU 3907 -> 3491 s, shuffle 24.05 -> 11.90 GB, spill 0.01 -> 0.00 GB, read 3.40 -> 6.14 GB, longest task 31 -> 34 s, peak JVM execution memory of a task 856 -> 638 MB; with hot keys, at 1 GB of input CPU 966 -> 968 s, shuffle 1.96 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.06 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 185 -> 201 MB.

@@ -61,4 +61,4 @@ def end_phase(frame: DataFrame) -> DataFrame:
 def end_phase_by_id(frame: DataFrame, buckets: int) -> DataFrame:
     """`end_phase` for rows that are later joined by `doc_id`. With equal `buckets`, that needs no shuffle."""
     with temporary_setting(frame.sparkSession, _SHUFFLE_CLEANUP, "true"):
-        return bucketed(frame, "doc_id", buckets)
+        return bucketed(frame, ["doc_id"], buckets)

@@ -24,10 +24,12 @@ from visitloom.operators.ordering import with_block
 from visitloom.operators.wide_rows import indexed_headers, placed_cells
 from visitloom.plans.clean_files import CleanedFiles, write_cleaned
 from visitloom.plans.expand_files import FILES_FOLDER, VISITS_FOLDER, report_hits, store_expanded
+from visitloom.session import block_rows, temporary_setting
 from visitloom.sinks.tables import read_stored
-from visitloom.storage import checkpoint, child, require_input
+from visitloom.storage import bucketed, checkpoint, child, require_input
 
 _VISIT_COLUMNS = "line_no bigint, plain_count int, cells map<string,string>, route string"
+_BLOCK = ["file_id", "block"]
 
 
 def expand_and_clean(
@@ -57,9 +59,6 @@ def clean_expansion(
     main = main_only(read_stored(spark, child(expanded, VISITS_FOLDER), schema))
 
     headers = Lookup(indexed_headers(main, ["file_id"]), ["file_id"])
-    present = F.map_filter("cells", lambda _, value: ~is_missing(value))
-    rows = headers.join(with_block(main, "line_no"), salt="block", how="left")
-    rows = rows.select("file_id", "block", "line_no", placed_cells(present).alias("cells"))
     columns = or_empty(F.col("columns"))
     files = (
         inputs.join(headers.frame, "file_id", "left")
@@ -72,6 +71,28 @@ def clean_expansion(
             F.struct(F.coalesce("count", F.lit(0)).alias("rows_processed")).alias("summary"),
         )
     )
-    rows, files = run_together(spark, partial(checkpoint, rows), partial(checkpoint, files))
+    rows, files = run_together(spark, partial(_store_placed, main, headers), partial(checkpoint, files))
     summary = files.select("file_id", "summary.*", F.array_size("columns").alias("column_count"))
     return CleanedFiles(summary, files, write_cleaned(rows, files, output, options))
+
+
+def _store_placed(visits: DataFrame, headers: Lookup) -> DataFrame:
+    """Store the visits as sparse cells under their file's header.
+
+    Headers that are not broadcast meet the rows in a shuffle by block. The rows then stay in these buckets, so that
+    joining rules and names to them later needs no second shuffle.
+    """
+
+    def place(rows: DataFrame) -> DataFrame:
+        present = F.map_filter("cells", lambda _, value: ~is_missing(value))
+        joined = headers.join(rows, salt="block", how="left")
+        return joined.select(*_BLOCK, "line_no", placed_cells(present).alias("cells"))
+
+    spark, blocked = visits.sparkSession, with_block(visits, "line_no")
+    if headers.is_small:
+        return checkpoint(place(blocked))
+    wanted = max(visits.count() // block_rows(spark) + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    buckets = min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    # Each task writes one bucket. Unless it may open a second file, Spark still sorts its rows by bucket.
+    with temporary_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "2"):
+        return bucketed(place(blocked.repartition(buckets, *_BLOCK)), _BLOCK, buckets)

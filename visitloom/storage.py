@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
@@ -52,14 +52,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return stored.coalesce(max(cores, file_system.getContentSummary(location).getLength() // _LEAST_TASK_BYTES))
 
 
-def bucketed(frame: DataFrame, key: str, buckets: int) -> DataFrame:
-    """Like `checkpoint`, but Spark remembers how the rows are dealt, so joins on `key` do not shuffle them again.
+def bucketed(frame: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Like `checkpoint`, but Spark remembers how the rows are dealt, so joins on `keys` do not shuffle them again.
 
     The files stay until the application ends. The catalog, without which Spark has no buckets, lists them only briefly.
     """
     spark, name = frame.sparkSession, f"visitloom_{uuid.uuid4().hex}"
     folder = unquote(qualified(spark, new_folder(spark, "buckets")))
-    frame.repartition(buckets, key).write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=folder)
+    frame.repartition(buckets, *keys).write.bucketBy(buckets, *keys).saveAsTable(name, "parquet", path=folder)
     try:
         file_system, location = _resolve(spark, folder)
         file_system.deleteOnExit(location)
